@@ -15,19 +15,20 @@ def split_pieces(line: Column | str, sep: str = " ") -> Column:
 
     Leading and inner empty pieces stay as empty strings, an empty line gives one
     empty piece and a line made only of separators gives no piece. Spark's
-    ``split`` keeps trailing empties, so they are stripped first with an
-    end-of-input anchor (``\\z``), which unlike ``$`` ignores line terminators.
+    ``split`` keeps trailing empties, so trailing separators are trimmed first.
     """
     if len(sep) != 1:
         raise ValueError("sep must be one character")
     line = _as_col(line)
-    quoted = "\\Q" + sep + "\\E"
-    stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
+    stripped = F.rtrim(line, F.lit(sep))
+    # A one-character pattern that is not a regex metacharacter takes Java's
+    # literal fast path in split; others are escaped.
+    pattern = sep if sep not in ".$|()[{^?*+\\" else "\\" + sep
     return (
         F.when(line.isNull(), F.lit(None))
         .when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, quoted, -1))
+        .otherwise(F.split(stripped, pattern, -1))
     )
 
 

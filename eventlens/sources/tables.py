@@ -76,16 +76,21 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-# Column that identifies a row; repeated deliveries of one id are copies.
+# Column that identifies a row in tables that may deliver a row more than once;
+# rows sharing the id are identical copies.
 ROW_IDS: dict[str, str] = {
     "readings": "reading_id",
     "smoke_samples": "sample_id",
     "switch_commands": "command_id",
-    "text_lines": "line_id",
-    "tick_lines": "line_id",
     "user_actions": "action_id",
     "login_events": "login_id",
     "order_events": "event_id",
+}
+
+# Tables whose id column never repeats.
+UNIQUE_IDS: dict[str, str] = {
+    "text_lines": "line_id",
+    "tick_lines": "line_id",
     "sensors": "sensor_id",
     "accounts": "user_id",
 }
@@ -107,11 +112,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 def distinct_rows(df: DataFrame, id_col: str) -> DataFrame:
     """Keep one row per id.
 
-    Rows sharing an id are copies of one delivery, so any of them will do.
-    ``dropDuplicates`` plans a partial aggregate before the shuffle, which
-    collapses a hot group of copies on the map side.
+    Rows sharing an id are identical copies of one delivery, so removing
+    duplicate rows keeps each id once. ``distinct`` plans a hash aggregate with
+    a map-side partial step, so a hot group of copies collapses before the
+    shuffle (``dropDuplicates([id])`` would keep ``first()`` of string columns
+    and fall back to a sort-based aggregate).
     """
-    return df.dropDuplicates([id_col])
+    if id_col not in df.columns:
+        raise ValueError(f"keep {id_col} among the columns to remove copies")
+    return df.distinct()
 
 
 def load(spark: SparkSession, base_dir: str, name: str,
@@ -119,6 +128,6 @@ def load(spark: SparkSession, base_dir: str, name: str,
     """Read a table and, for tables with repeated deliveries, keep each id once."""
     df = read_table(spark, base_dir, name, columns)
     id_col = ROW_IDS.get(name)
-    if dedup and id_col is not None and id_col in df.columns:
+    if dedup and id_col is not None:
         df = distinct_rows(df, id_col)
     return df
