@@ -14,6 +14,10 @@ Every one of them passes whole Arrow batches to pandas, never single rows:
   sends its rows to one task.
 * ``window_apply``: a function over key, window bounds and all rows of a window
   (``applyInPandas`` per key and tumbling window).
+* ``keyed_process``: per-key logic with state (and timers kept in that state)
+  over one input or a tagged union of two. Rows are hash-partitioned by key and
+  sorted; each task streams its batches through one processor per key, so a
+  key's rows are never gathered in memory at once.
 """
 
 from __future__ import annotations
@@ -131,3 +135,40 @@ def window_apply(df: DataFrame, key: str, clock: str, size_ms: int,
         return fn(pdf[key].iloc[0], pdf["window_start"].iloc[0], pdf["window_end"].iloc[0], pdf)
 
     return windowed.groupBy(key, "window_start", "window_end").applyInPandas(run, schema)
+
+
+def keyed_process(df: DataFrame, key: str, order: Sequence[str], processor: Callable[[], Any],
+                  schema: T.StructType | str) -> DataFrame:
+    """Run ``processor().process(rows)`` over each key's rows in ``order``.
+
+    ``processor`` builds a fresh object for every key; its ``process`` is called
+    with consecutive pandas slices of that key's rows (in order) and returns the
+    rows to emit. An optional ``finish()`` returns rows to emit after the key's
+    last row (pending timers firing at end of input).
+    """
+    ordered = df.repartition(key).sortWithinPartitions(key, *order)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current_key, current = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[key]
+            starts = (keys != keys.shift()).to_numpy().nonzero()[0].tolist() + [len(pdf)]
+            for s, e in zip(starts[:-1], starts[1:]):
+                k = keys.iloc[s]
+                if current is None or k != current_key:
+                    if current is not None and hasattr(current, "finish"):
+                        tail = current.finish()
+                        if tail is not None and len(tail):
+                            yield tail
+                    current_key, current = k, processor()
+                out = current.process(pdf.iloc[s:e])
+                if out is not None and len(out):
+                    yield out
+        if current is not None and hasattr(current, "finish"):
+            tail = current.finish()
+            if tail is not None and len(tail):
+                yield tail
+
+    return ordered.mapInPandas(run, schema)

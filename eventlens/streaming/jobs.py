@@ -48,6 +48,12 @@ def reading_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return read_batches(spark, f"{out}/clean", SCHEMAS["readings"]).select(*READING_COLUMNS)
 
 
+READING_INGEST_SQL = """
+SELECT DISTINCT ON (reading_id) reading_id, sensor_id, ts, temperature, arrival FROM readings
+WHERE sensor_id IS NOT NULL AND ts IS NOT NULL
+"""
+
+
 def tick_parse_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse tick lines arriving as a stream; good ticks to ``ticks``, bad lines to ``quarantine``."""
