@@ -42,11 +42,99 @@ def _micros(batch, col):
     return pc.cast(batch.column(batch.schema.get_field_index(col)), pa.int64()).to_numpy(zero_copy_only=False)
 
 
-def _emit(rows, key_type):
-    keys = [r[0] for r in rows]
-    times = pa.array([r[1] for r in rows], type=pa.int64()).cast(pa.timestamp("us", tz="UTC"))
-    arrays = [pa.array(keys, type=key_type), times]
-    return arrays
+def periodic_chain(t: np.ndarray, state, d: int):
+    """Advance a periodic-count timer chain over one key's sorted times ``t``.
+
+    ``state`` is ``(count, due)``: rows counted so far and the pending due time
+    (or ``None``). Returns ``([(due, count), ...] fired, new state)``.
+    """
+    count, due = state
+    n = len(t)
+    fired = []
+    i = None
+    if due is None:
+        i = 0 if n else None
+    else:
+        f = int(np.searchsorted(t, due, "left"))
+        if f < n:
+            fired.append((due, count + f))
+            i = f
+    while i is not None:
+        due = int(t[i]) + d
+        f = int(np.searchsorted(t, due, "left"))
+        if f < n:
+            fired.append((due, count + f))
+            i = f
+        else:
+            i = None
+    return fired, (count + n, due)
+
+
+def rising_chain(t: np.ndarray, v: np.ndarray, state, d: int, rearm: bool):
+    """Advance a rising-value alert chain over one key's sorted times ``t`` and values ``v``.
+
+    ``state`` is ``(previous value or None, pending due or None, marked)``.
+    Returns ``([due, ...] alerts, new state)``.
+    """
+    prev, due, marked = state
+    n = len(t)
+    alerts = []
+    if n == 0:
+        return alerts, state
+    before = np.empty(n)
+    before[0] = np.nan if prev is None else prev
+    before[1:] = v[:-1]
+    has_prev = ~np.isnan(before)
+    drop = has_prev & (v < before)
+    elig = has_prev & ~drop
+    idx = np.arange(n)
+    next_drop = np.r_[np.minimum.accumulate(np.where(drop, idx, n)[::-1])[::-1], n]
+    next_elig = np.r_[np.minimum.accumulate(np.where(elig, idx, n)[::-1])[::-1], n]
+
+    def after_drop(j):
+        return int(next_elig[j + 1]) if j < n else n
+
+    def after_fire(f):
+        """Next setter after a timer fired at row ``f``, and whether the chain stays marked."""
+        if rearm:
+            return (f if elig[f] else after_drop(f)), False
+        kk = int(next_drop[f])
+        return (after_drop(kk), False) if kk < n else (n, True)
+
+    if due is not None:
+        f = int(np.searchsorted(t, due, "left"))
+        kd = int(next_drop[0])
+        if f < n and f <= kd:
+            alerts.append(due)
+            due = None
+            setter, marked = after_fire(f)
+        elif kd < n:
+            due, marked = None, False
+            setter = after_drop(kd)
+        else:
+            setter = n
+    elif marked:
+        kd = int(next_drop[0])
+        setter = after_drop(kd) if kd < n else n
+        if kd < n:
+            marked = False
+    else:
+        setter = int(next_elig[0])
+    while setter < n:
+        due = int(t[setter]) + d
+        marked = not rearm
+        f = int(np.searchsorted(t, due, "left"))
+        kd = int(next_drop[setter + 1])
+        if f < n and f <= kd:
+            alerts.append(due)
+            due = None
+            setter, marked = after_fire(f)
+        elif kd < n:
+            due, marked = None, False
+            setter = after_drop(kd)
+        else:
+            setter = n
+    return alerts, (float(v[-1]), due, marked)
 
 
 def periodic_counts(df: DataFrame, key: str, ts: str, id_col: str, delay_ms: int) -> DataFrame:
@@ -64,40 +152,23 @@ def periodic_counts(df: DataFrame, key: str, ts: str, id_col: str, delay_ms: int
                                T.StructField("reading_count", T.LongType())])
 
     def run(batches):
-        current, count, due = None, 0, None
+        current, state = None, (0, None)
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             ts_all = _micros(batch, ts)
-            fired = []
+            out = []
             for k, s, e in _key_runs(batch, key):
                 if k != current:
-                    if current is not None and due is not None:
-                        fired.append((current, due, count))
-                    current, count, due = k, 0, None
-                t = ts_all[s:e]
-                n = len(t)
-                i = None
-                if due is None:
-                    i = 0
-                else:
-                    f = int(np.searchsorted(t, due, "left"))
-                    if f < n:
-                        fired.append((k, due, count + f))
-                        i = f
-                while i is not None:
-                    due = int(t[i]) + d
-                    f = int(np.searchsorted(t, due, "left"))
-                    if f < n:
-                        fired.append((k, due, count + f))
-                        i = f
-                    else:
-                        i = None
-                count += n
-            if fired:
-                yield _batch(fired, out_schema)
-        if current is not None and due is not None:
-            yield _batch([(current, due, count)], out_schema)
+                    if current is not None and state[1] is not None:
+                        out.append((current, state[1], state[0]))
+                    current, state = k, (0, None)
+                fired, state = periodic_chain(ts_all[s:e], state, d)
+                out.extend((k, due, c) for due, c in fired)
+            if out:
+                yield _batch(out, out_schema)
+        if current is not None and state[1] is not None:
+            yield _batch([(current, state[1], state[0])], out_schema)
 
     return _sorted_by_key(df, key, ts, id_col, []).mapInArrow(run, out_schema)
 
@@ -119,89 +190,24 @@ def rising_alerts(df: DataFrame, key: str, ts: str, id_col: str, value: str, del
     out_schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("alert_ts", T.TimestampType())])
 
     def run(batches):
-        current, prev, due, marked = None, None, None, False
+        current, state = None, (None, None, False)
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             ts_all = _micros(batch, ts)
             val_all = batch.column(batch.schema.get_field_index(value)).to_numpy(zero_copy_only=False)
-            alerts = []
+            out = []
             for k, s, e in _key_runs(batch, key):
                 if k != current:
-                    if current is not None and due is not None:
-                        alerts.append((current, due))
-                    current, prev, due, marked = k, None, None, False
-                t = ts_all[s:e]
-                v = val_all[s:e].astype(float)
-                n = len(t)
-                before = np.empty(n)
-                before[0] = np.nan if prev is None else prev
-                before[1:] = v[:-1]
-                has_prev = ~np.isnan(before)
-                drop = has_prev & (v < before)
-                elig = has_prev & ~drop
-                idx = np.arange(n)
-                next_drop = np.minimum.accumulate(np.where(drop, idx, n)[::-1])[::-1]
-                next_elig = np.minimum.accumulate(np.where(elig, idx, n)[::-1])[::-1]
-                next_drop = np.r_[next_drop, n]
-                next_elig = np.r_[next_elig, n]
-
-                def after_drop(j):
-                    return int(next_elig[j + 1]) if j < n else n
-
-                if due is not None:
-                    f = int(np.searchsorted(t, due, "left"))
-                    kd = int(next_drop[0])
-                    if f < n and f <= kd:
-                        alerts.append((k, due))
-                        due = None
-                        if rearm:
-                            setter = f if elig[f] else after_drop(f)
-                        else:
-                            marked = True
-                            kk = int(next_drop[f])
-                            setter = after_drop(kk) if kk < n else n
-                            if kk < n:
-                                marked = False
-                    elif kd < n:
-                        due = None
-                        marked = False
-                        setter = after_drop(kd)
-                    else:
-                        setter = n
-                elif marked:
-                    kd = int(next_drop[0])
-                    setter = after_drop(kd) if kd < n else n
-                    if kd < n:
-                        marked = False
-                else:
-                    setter = int(next_elig[0])
-                while setter < n:
-                    due = int(t[setter]) + d
-                    f = int(np.searchsorted(t, due, "left"))
-                    kd = int(next_drop[setter + 1])
-                    if f < n and f <= kd:
-                        alerts.append((k, due))
-                        due = None
-                        if rearm:
-                            setter = f if elig[f] else after_drop(f)
-                        else:
-                            kk = int(next_drop[f])
-                            if kk < n:
-                                setter = after_drop(kk)
-                            else:
-                                marked = True
-                                setter = n
-                    elif kd < n:
-                        due = None
-                        setter = after_drop(kd)
-                    else:
-                        setter = n
-                prev = float(v[-1])
-            if alerts:
-                yield _batch(alerts, out_schema)
-        if current is not None and due is not None:
-            yield _batch([(current, due)], out_schema)
+                    if current is not None and state[1] is not None:
+                        out.append((current, state[1]))
+                    current, state = k, (None, None, False)
+                alerts, state = rising_chain(ts_all[s:e], val_all[s:e].astype(float), state, d, rearm)
+                out.extend((k, due) for due in alerts)
+            if out:
+                yield _batch(out, out_schema)
+        if current is not None and state[1] is not None:
+            yield _batch([(current, state[1])], out_schema)
 
     return _sorted_by_key(df, key, ts, id_col, [value]).mapInArrow(run, out_schema)
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from eventlens.sources.tables import SCHEMAS
 
 # Clock value of the end-of-input marker: later than any real event.
-END_OF_INPUT = "3000-01-01 00:00:00"
+END_OF_INPUT = "2200-01-01 00:00:00"
 MARKER_KEY = "\u0000end-of-input"
 
 

@@ -18,7 +18,7 @@ from eventlens.plans.text import tokens
 from eventlens.plans.ticks import parse_ticks
 from eventlens.sources.sinks import run_folder
 from eventlens.sources.tables import SCHEMAS
-from eventlens.streaming.io import (MARKER_KEY, batch_writer, end_of_input, file_stream, prepare_folder,
+from eventlens.streaming.io import (END_OF_INPUT, MARKER_KEY, batch_writer, end_of_input, file_stream, prepare_folder,
                                     read_batches, run_to_end, table_stream)
 
 READING_COLUMNS = ["reading_id", "sensor_id", "ts", "temperature", "arrival"]
@@ -152,7 +152,7 @@ def tick_window_count_stream(spark: SparkSession, base_dir: str, out_dir: str |
     lines = table_stream(spark, base_dir, "tick_lines", max_files_per_trigger).unionByName(
         file_stream(spark, markers, SCHEMAS["tick_lines"]))
     parsed = parse_ticks(lines)
-    marker_ts = F.when(F.col("key") == F.lit(MARKER_KEY), F.to_timestamp(F.lit("3000-01-01 00:00:00")))
+    marker_ts = F.when(F.col("key") == F.lit(MARKER_KEY), F.to_timestamp(F.lit(END_OF_INPUT)))
     ticks = parsed.where("good").withColumn("ts", F.coalesce(marker_ts, F.col("ts")))
     counts = (ticks.withWatermark("ts", f"{int(delay_ms)} milliseconds")
               .groupBy("key", F.window("ts", f"{int(size_ms)} milliseconds"))
@@ -169,7 +169,7 @@ def tick_window_count_stream(spark: SparkSession, base_dir: str, out_dir: str |
 
 def _tick_marker(spark, folder):
     row = spark.createDataFrame([(-1, "marker", None, f"{MARKER_KEY} 0")], SCHEMAS["tick_lines"])
-    row = row.withColumn("arrival", F.to_timestamp(F.lit("3000-01-01 00:00:00")))
+    row = row.withColumn("arrival", F.to_timestamp(F.lit(END_OF_INPUT)))
     row.write.mode("append").parquet(folder)
 
 
