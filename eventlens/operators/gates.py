@@ -69,10 +69,10 @@ def gate_open_intervals(commands: DataFrame, key: str, ts: str, duration_ms: str
     later command does not extend an earlier one. At equal times closes come
     before opens. The gate is open from an open event until the key's next event.
     """
-    opens = commands.select(F.col(key), F.col(ts).alias("_t"), F.lit(1).alias("_rank"), F.col(id_col).alias("_id"))
-    closes = commands.select(F.col(key), plus_ms(ts, F.col(duration_ms)).alias("_t"), F.lit(0).alias("_rank"),
-                             F.col(id_col).alias("_id"))
-    events = opens.unionByName(closes)
+    both = F.array(F.struct(F.col(ts).alias("_t"), F.lit(1).alias("_rank")),
+                   F.struct(plus_ms(ts, F.col(duration_ms)).alias("_t"), F.lit(0).alias("_rank")))
+    events = commands.select(F.col(key), F.col(id_col).alias("_id"), F.explode(both).alias("_e")) \
+        .select(key, "_e._t", "_e._rank", "_id")
     scanned = ordered_scan(events, [F.col("_t").desc(), F.col("_rank").desc(), F.col("_id").desc()],
                            [Running("last", "_t", "_next_t", inclusive=False)], keys=[key])
     return (scanned.where((F.col("_rank") == 1) & (F.col("_next_t") > F.col("_t")))

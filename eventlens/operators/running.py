@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from eventlens.operators.scan import Running, ordered_scan
 
 # Field-by-field fold presets: column -> how it folds.
-FOLDS = ("first", "last", "max", "min", "count")
+FOLDS = ("first", "last", "max", "min", "count", "sum")
 
 
 def running_fold(df: DataFrame, key: str, order: Sequence[str], spec: dict[str, str],
                  suffix: str = "") -> DataFrame:
     """Fold each column of ``spec`` with its rule over the key's rows so far.
 
-    ``spec`` maps a column to ``first``, ``last``, ``max``, ``min`` or ``count``;
+    ``spec`` maps a column to ``first``, ``last``, ``max``, ``min``, ``count`` or ``sum``;
     outputs are named ``<rule>_<column><suffix>``.
     """
     runs = []
@@ -40,6 +40,11 @@ def running_argmax(df: DataFrame, key: str, order: Sequence[str], value: str,
     return ordered_scan(df, order, [Running("argmax", value, "_best", payload=payload)], keys=[key])
 
 
+def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str, alias: str = "running_sum") -> DataFrame:
+    """Total of ``value`` over the key's rows up to and including this one (the keyed ``sum`` a stream prints)."""
+    return ordered_scan(df, order, [Running("sum", value, alias)], keys=[key])
+
+
 def running_count(df: DataFrame, key: str, order: Sequence[str], alias: str = "running_count") -> DataFrame:
     """Rows of the same key up to and including this one."""
     return ordered_scan(df, order, [Running("count", None, alias)], keys=[key])

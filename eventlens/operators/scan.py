@@ -16,7 +16,8 @@ every row to one task, and ``partitionBy(key)`` puts a hot key in one task.
 5. scans each partition with Arrow batches, starting from the carried state.
 
 Supported running kinds: ``max``, ``min``, ``last`` (last non-null value),
-``first`` (value of the key's first row), ``count`` (rows) and ``argmax``
+``first`` (value of the key's first row), ``count`` (rows), ``sum`` (nulls
+count as nothing) and ``argmax``
 (columns of the row holding the largest value, earliest on ties). Each can be
 inclusive (this row counted) or exclusive (strictly earlier rows only), except
 ``argmax`` and ``first``, which are inclusive.
@@ -37,7 +38,7 @@ from pyspark.sql import types as T
 
 from eventlens.session import checkpoint_dir
 
-KINDS = ("max", "min", "last", "first", "count", "argmax")
+KINDS = ("max", "min", "last", "first", "count", "sum", "argmax")
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,7 @@ def _combine(kind: str, a, b):
         return a
     ha, va, pa_ = a
     hb, vb, pb = b
-    if kind == "count":
+    if kind in ("count", "sum"):
         return (True, (va or 0) + (vb or 0), ())
     if not ha:
         return b
@@ -176,6 +177,13 @@ def _scan_one(spec: Running, batch: pa.RecordBatch, seg: np.ndarray, in_first: n
     v = _to_series(batch.column(batch.schema.get_field_index(spec.column)))
     v.index = idx
 
+    if spec.kind == "sum":
+        inc = v.fillna(0).groupby(seg).cumsum()
+        if carry_state is not None and cval is not None:
+            inc = inc.where(~in_first, inc + cval)
+        out = inc if spec.inclusive else inc - v.fillna(0)
+        return {spec.alias: out}, (True, _scalar(inc.iloc[-1]), ())
+
     if spec.kind in ("max", "min"):
         run = v.groupby(seg).cummax() if spec.kind == "max" else v.groupby(seg).cummin()
         run = run.groupby(seg).ffill()

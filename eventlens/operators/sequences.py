@@ -40,11 +40,11 @@ def with_next_events(df: DataFrame, key: str, order: Sequence[str], ts_col: str,
     width_us = width_ms * MICROS_PER_MS
     us = F.unix_micros(F.col(ts_col))
     bucket = F.floor(us / F.lit(width_us)).cast("bigint")
-    home = df.withColumn("_bucket", bucket).withColumn("_halo", F.lit(False))
-    halo = (df.withColumn("_bucket", bucket - 1)
-            .where(us - (bucket * F.lit(width_us)) < F.lit(int(within_ms) * MICROS_PER_MS))
-            .withColumn("_halo", F.lit(True)))
-    both = home.unionByName(halo)
+    near_start = us - (bucket * F.lit(width_us)) < F.lit(int(within_ms) * MICROS_PER_MS)
+    # One pass: every row goes to its own bucket, and rows near a bucket start also to the previous one.
+    buckets = F.when(near_start, F.array(bucket, bucket - 1)).otherwise(F.array(bucket))
+    both = (df.withColumn("_home", bucket).withColumn("_bucket", F.explode(buckets))
+            .withColumn("_halo", F.col("_bucket") != F.col("_home")).drop("_home"))
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
     payload = F.struct(*[F.col(c) for c in columns])
     out = both

@@ -1,27 +1,29 @@
 """Per-key timer chains: rising-value alerts and periodic counts.
 
 Each deadline depends on the one before it, so no fixed window frame fits.
-Rows are hash-partitioned by key and sorted by ``(key, ts, id)``; each task
-then streams its rows in Arrow batches with a constant-size state per key. The
-chain is followed with ``searchsorted`` jumps from deadline to deadline, so the
-Python work is per timer, not per row. A timer due at ``t`` fires before a row
-at ``t``; timers still pending at the end of input fire then.
+Rows are range-partitioned and sorted on ``(key, ts, id)``, so a hot key is
+spread over several partitions, and each task streams its rows in Arrow batches
+with a constant-size state per key (see ``_keyed_chains`` for how a chain
+crosses partitions exactly). The chain is followed with ``searchsorted`` jumps
+from deadline to deadline, so the Python work is per timer, not per row. A
+timer due at ``t`` fires before a row at ``t``; timers still pending at the end
+of input fire then.
 """
 
 from __future__ import annotations
 
+import bisect
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventlens.functions.time import MICROS_PER_MS
-
-
-def _sorted_by_key(df: DataFrame, key: str, ts: str, id_col: str, cols):
-    return (df.select(key, ts, id_col, *cols).repartition(key)
-            .sortWithinPartitions(key, ts, id_col))
+from eventlens.session import checkpoint_dir
 
 
 def _key_runs(batch: pa.RecordBatch, key: str):
@@ -137,44 +139,243 @@ def rising_chain(t: np.ndarray, v: np.ndarray, state, d: int, rearm: bool):
     return alerts, (float(v[-1]), due, marked)
 
 
-def periodic_counts(df: DataFrame, key: str, ts: str, id_col: str, delay_ms: int) -> DataFrame:
-    """Counts reported by a timer set ``delay_ms`` after a row that finds none pending.
+class _PeriodicChain:
+    """Periodic-count chain for ``_keyed_chains``."""
 
-    At each row, a pending timer due at or before the row's time fires first and
-    reports how many of the key's rows came before this one. Then, if no timer
-    is pending, one is set at ``ts + delay``. The count is never reset. Result:
-    ``key, fire_ts, reading_count``.
+    def __init__(self, d: int):
+        self.d = d
+
+    def fresh(self):
+        return (0, None)
+
+    def step(self, key, t, v, state):
+        fired, state = periodic_chain(t, state, self.d)
+        return [(key, due, c) for due, c in fired], state
+
+    def end(self, key, state):
+        return [(key, state[1], state[0])] if state[1] is not None else []
+
+    def exit_map(self, t, v):
+        """Exit due of a single-key partition for every way a pending timer can enter it."""
+        n = len(t)
+        m = min(n - 1, int(np.searchsorted(t, t[0] + self.d, "left")))
+        on_ref, i = {}, 0
+        while True:
+            on_ref[i] = True
+            nxt = int(np.searchsorted(t, t[i] + self.d, "left"))
+            if nxt >= n:
+                ref_exit = int(t[i]) + self.d
+                break
+            i = nxt
+        exits = []
+        for f in range(m + 1):
+            i = f
+            while i not in on_ref:
+                nxt = int(np.searchsorted(t, t[i] + self.d, "left"))
+                if nxt >= n:
+                    break
+                i = nxt
+            exits.append(ref_exit if i in on_ref else int(t[i]) + self.d)
+        return {"n": n, "thresholds": t[: m + 1].tolist(), "exits": exits, "all_rows": m == n - 1}
+
+    def apply(self, summary, state):
+        count, due = state
+        if due is None:
+            return (count + summary["n"], summary["exits"][0])
+        f = bisect.bisect_left(summary["thresholds"], due)
+        if f < len(summary["thresholds"]):
+            return (count + summary["n"], summary["exits"][f])
+        if not summary["all_rows"]:
+            raise AssertionError("pending timer later than one delay after the partition start")
+        return (count + summary["n"], due)
+
+
+class _RisingChain:
+    """Rising-value alert chain for ``_keyed_chains``."""
+
+    def __init__(self, d: int, rearm: bool):
+        self.d, self.rearm = d, rearm
+
+    def fresh(self):
+        return (None, None, False)
+
+    def step(self, key, t, v, state):
+        alerts, state = rising_chain(t, v, state, self.d, self.rearm)
+        return [(key, due) for due in alerts], state
+
+    def end(self, key, state):
+        return [(key, state[1])] if state[1] is not None else []
+
+    def exit_map(self, t, v):
+        """Exit (due, marked) of a single-key partition for every way its chain can be entered."""
+        n = len(t)
+        m = min(n - 1, int(np.searchsorted(t, t[0] + self.d, "left")))
+        pending_marked = not self.rearm
+
+        def exit_of(state):
+            _, (_, due, marked) = rising_chain(t, v, state, self.d, self.rearm)
+            return (due, marked)
+
+        tables = {}
+        for drop0 in (False, True):
+            prev = float(v[0]) + (1.0 if drop0 else 0.0)
+            beyond = int(t[-1]) + 1
+            after_beyond = exit_of((prev, beyond, pending_marked))
+            tables[drop0] = {
+                "none": exit_of((prev, None, False)),
+                "none_marked": exit_of((prev, None, True)),
+                "due": [exit_of((prev, int(t[f]), pending_marked)) for f in range(m + 1)],
+                "pass": after_beyond[0] == beyond,
+                "beyond": after_beyond,
+            }
+        return {"thresholds": t[: m + 1].tolist(), "all_rows": m == n - 1, "v0": float(v[0]),
+                "v_last": float(v[-1]), "fresh": exit_of((None, None, False)), "tables": tables}
+
+    def apply(self, summary, state):
+        prev, due, marked = state
+        if prev is None:
+            return (summary["v_last"], *summary["fresh"])
+        table = summary["tables"][summary["v0"] < prev]
+        if due is None:
+            return (summary["v_last"], *table["none_marked" if marked else "none"])
+        f = bisect.bisect_left(summary["thresholds"], due)
+        if f < len(summary["thresholds"]):
+            return (summary["v_last"], *table["due"][f])
+        if not summary["all_rows"]:
+            raise AssertionError("pending timer later than one delay after the partition start")
+        if table["pass"]:
+            return (summary["v_last"], due, marked)
+        return (summary["v_last"], *table["beyond"])
+
+
+def _keyed_chains(df: DataFrame, key: str, ts: str, id_col: str, value: str | None, chain,
+                  out_schema: T.StructType, num_partitions: int | None = None) -> DataFrame:
+    """Run a per-key timer chain over rows range-partitioned on ``(key, ts, id)``.
+
+    A hot key spans several partitions. A chain's state where it enters a
+    partition is only known after the partitions before it, but a pending timer
+    can only land on one of the partition's first rows (those less than one
+    delay after its start). So each partition that holds a single key reports
+    its exit state for each of those few ways in; the driver chains these
+    reports (one per partition) and every partition then runs from its exact
+    entry state. Partitions holding several keys start their later keys fresh.
     """
-    d = int(delay_ms) * MICROS_PER_MS
-    if d <= 0:
-        raise ValueError("delay_ms must be positive")
-    out_schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("fire_ts", T.TimestampType()),
-                               T.StructField("reading_count", T.LongType())])
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n_parts = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [key, ts, id_col] + ([value] if value else [])
+    sort = [key, ts, id_col]
+    ordered = (df.select(*cols).repartitionByRange(n_parts, *sort).sortWithinPartitions(*sort)
+               .checkpoint(eager=True))
+    summary_schema = T.StructType([T.StructField("pid", T.IntegerType()), T.StructField("rows", T.LongType()),
+                                   T.StructField("single", T.BooleanType()),
+                                   T.StructField("first_key", T.StringType()),
+                                   T.StructField("last_key", T.StringType()),
+                                   T.StructField("blob", T.BinaryType())])
+
+    def arrays(batch):
+        t = _micros(batch, ts)
+        v = (batch.column(batch.schema.get_field_index(value)).to_numpy(zero_copy_only=False).astype(float)
+             if value else None)
+        return t, v
+
+    def summarize(batches):
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        first_key, single, rows = None, True, 0
+        held_t, held_v = [], []
+        current, state = None, None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            rows += batch.num_rows
+            t_all, v_all = arrays(batch)
+            for k, s, e in _key_runs(batch, key):
+                if first_key is None:
+                    first_key = k
+                if single and k == first_key:
+                    held_t.append(t_all[s:e])
+                    held_v.append(v_all[s:e] if v_all is not None else None)
+                    continue
+                single = False
+                if k != current:
+                    current, state = k, chain.fresh()
+                _, state = chain.step(k, t_all[s:e], v_all[s:e] if v_all is not None else None, state)
+        if first_key is None:
+            row = {"pid": pid, "rows": 0, "single": True, "first_key": None, "last_key": None, "blob": None}
+        elif single:
+            t = np.concatenate(held_t)
+            v = np.concatenate(held_v) if value else None
+            row = {"pid": pid, "rows": rows, "single": True, "first_key": first_key, "last_key": first_key,
+                   "blob": pickle.dumps(chain.exit_map(t, v))}
+        else:
+            row = {"pid": pid, "rows": rows, "single": False, "first_key": first_key, "last_key": current,
+                   "blob": pickle.dumps(state)}
+        yield pa.RecordBatch.from_pylist([row], schema=to_arrow_schema(summary_schema))
+
+    summary = sorted(ordered.mapInArrow(summarize, summary_schema).collect(), key=lambda r: r["pid"])
+    carries, prev = {}, None
+    for r in summary:
+        if not r["rows"]:
+            continue
+        entering = prev[1] if prev is not None and prev[0] == r["first_key"] else None
+        carries[r["pid"]] = entering
+        blob = pickle.loads(r["blob"])
+        exit_state = chain.apply(blob, entering if entering is not None else chain.fresh()) if r["single"] else blob
+        prev = (r["last_key"], exit_state)
+    filled = [r for r in summary if r["rows"]]
+    continues = {a["pid"]: a["last_key"] == b["first_key"] for a, b in zip(filled, filled[1:])}
 
     def run(batches):
-        current, state = None, (0, None)
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        entering, goes_on = carries.get(pid), continues.get(pid, False)
+        current, state, started = None, None, False
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            ts_all = _micros(batch, ts)
+            t_all, v_all = arrays(batch)
             out = []
             for k, s, e in _key_runs(batch, key):
                 if k != current:
-                    if current is not None and state[1] is not None:
-                        out.append((current, state[1], state[0]))
-                    current, state = k, (0, None)
-                fired, state = periodic_chain(ts_all[s:e], state, d)
-                out.extend((k, due, c) for due, c in fired)
+                    if current is not None:
+                        out.extend(chain.end(current, state))
+                    current = k
+                    state = entering if (not started and entering is not None) else chain.fresh()
+                    started = True
+                emitted, state = chain.step(k, t_all[s:e], v_all[s:e] if v_all is not None else None, state)
+                out.extend(emitted)
             if out:
                 yield _batch(out, out_schema)
-        if current is not None and state[1] is not None:
-            yield _batch([(current, state[1], state[0])], out_schema)
+        if current is not None and not goes_on:
+            tail = chain.end(current, state)
+            if tail:
+                yield _batch(tail, out_schema)
 
-    return _sorted_by_key(df, key, ts, id_col, []).mapInArrow(run, out_schema)
+    return ordered.mapInArrow(run, out_schema)
+
+
+def periodic_counts(df: DataFrame, key: str, ts: str, id_col: str, delay_ms: int,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Counts reported by a timer set ``delay_ms`` after a row that finds none pending.
+
+    At each row, a pending timer due at or before the row's time fires first and
+    reports how many of the key's rows came before this one. Then, if no timer
+    is pending, one is set at ``ts + delay``. The count is never reset. Result:
+    ``key, fire_ts, reading_count``.
+    """
+    d = int(delay_ms) * MICROS_PER_MS
+    if d <= 0:
+        raise ValueError("delay_ms must be positive")
+    out_schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("fire_ts", T.TimestampType()),
+                               T.StructField("reading_count", T.LongType())])
+    return _keyed_chains(df, key, ts, id_col, None, _PeriodicChain(d), out_schema, num_partitions)
 
 
 def rising_alerts(df: DataFrame, key: str, ts: str, id_col: str, value: str, delay_ms: int,
-                  rearm: bool = True) -> DataFrame:
+                  rearm: bool = True, num_partitions: int | None = None) -> DataFrame:
     """Alerts when a key's value has not dropped for ``delay_ms`` after it rose or held.
 
     Per key in ``(ts, id)`` order, at each row: a pending timer due at or before
@@ -188,28 +389,7 @@ def rising_alerts(df: DataFrame, key: str, ts: str, id_col: str, value: str, del
     if d <= 0:
         raise ValueError("delay_ms must be positive")
     out_schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("alert_ts", T.TimestampType())])
-
-    def run(batches):
-        current, state = None, (None, None, False)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            ts_all = _micros(batch, ts)
-            val_all = batch.column(batch.schema.get_field_index(value)).to_numpy(zero_copy_only=False)
-            out = []
-            for k, s, e in _key_runs(batch, key):
-                if k != current:
-                    if current is not None and state[1] is not None:
-                        out.append((current, state[1]))
-                    current, state = k, (None, None, False)
-                alerts, state = rising_chain(ts_all[s:e], val_all[s:e].astype(float), state, d, rearm)
-                out.extend((k, due) for due in alerts)
-            if out:
-                yield _batch(out, out_schema)
-        if current is not None and state[1] is not None:
-            yield _batch([(current, state[1])], out_schema)
-
-    return _sorted_by_key(df, key, ts, id_col, [value]).mapInArrow(run, out_schema)
+    return _keyed_chains(df, key, ts, id_col, value, _RisingChain(d, rearm), out_schema, num_partitions)
 
 
 def _batch(rows, schema: T.StructType) -> pa.RecordBatch:

@@ -46,6 +46,13 @@ def count_words(lines: DataFrame) -> DataFrame:
     return tokens(lines).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def count_words_in_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts over plain text files, one line per input line (no line ids needed)."""
+    lines = spark.read.text(folder)
+    return (lines.select(F.explode(split_pieces("value")).alias("word"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+
+
 def word_count(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count every word over all text lines and write the counts to a table."""
     counts = count_words(load(spark, base_dir, "text_lines"))

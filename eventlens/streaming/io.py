@@ -40,6 +40,14 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType | str, gl
     return reader.parquet(folder)
 
 
+def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of the text files arriving in ``folder``, one row per line (column ``value``)."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.text(folder)
+
+
 def table_stream(spark: SparkSession, base_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream one stored table (``<base_dir>/<table>.parquet``) as its files arrive."""

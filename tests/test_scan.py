@@ -36,7 +36,7 @@ def _expected(rows, keyed):
     for r in order:
         key = r[0] if keyed else None
         st = state.setdefault(key, {"max": None, "last": None, "count": 0, "first": r[4],
-                                    "best": None})
+                                    "best": None, "sum": 0.0})
         excl_max = st["max"]
         if r[4] is not None:
             st["max"] = r[4] if st["max"] is None else max(st["max"], r[4])
@@ -44,10 +44,11 @@ def _expected(rows, keyed):
         if r[3] is not None:
             st["last"] = r[3]
         st["count"] += 1
+        st["sum"] += r[3] or 0.0
         if r[3] is not None and (st["best"] is None or r[3] > st["best"][0]):
             st["best"] = (r[3], r[2])
         out[r[2]] = (excl_max, st["max"], excl_last, st["count"], st["first"],
-                     st["best"][1] if st["best"] else None)
+                     st["best"][1] if st["best"] else None, round(st["sum"], 6))
     return out
 
 
@@ -64,6 +65,7 @@ def test_scan_matches_sequential_loop(spark, keyed):
             Running("count", None, "n"),
             Running("first", "ts", "first_ts"),
             Running("argmax", "v", "best", payload={"best_id": "id"}),
+            Running("sum", "v", "total"),
         ]
         got = ordered_scan(df, ["t", "id"], specs, keys=["k"] if keyed else [],
                            num_partitions=6).collect()
@@ -72,4 +74,5 @@ def test_scan_matches_sequential_loop(spark, keyed):
     want = _expected(rows, keyed)
     assert len(got) == len(rows)
     for r in got:
-        assert (r.max_before, r.max_incl, r.last_before, r.n, r.first_ts, r.best_id) == want[r.id], r
+        got_row = (r.max_before, r.max_incl, r.last_before, r.n, r.first_ts, r.best_id, round(r.total, 6))
+        assert got_row == want[r.id], r

@@ -92,18 +92,21 @@ def small_batches(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+@pytest.mark.parametrize("parts", [1, 7, 40])
 @pytest.mark.parametrize("rearm", [True, False])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_rising_alerts_match_model(spark, small_batches, rearm, seed):
+def test_rising_alerts_match_model(spark, small_batches, rearm, seed, parts):
     rows = _random_rows(seed)
-    got = rising_alerts(_df(spark, rows), "sensor_id", "ts", "reading_id", "temperature", 1000, rearm).collect()
+    got = rising_alerts(_df(spark, rows), "sensor_id", "ts", "reading_id", "temperature", 1000, rearm,
+                        num_partitions=parts).collect()
     assert sorted((r.sensor_id, _ms(r.alert_ts)) for r in got) == _model_rising(rows, 1000, rearm)
 
 
+@pytest.mark.parametrize("parts", [1, 7, 40])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_periodic_counts_match_model(spark, small_batches, seed):
+def test_periodic_counts_match_model(spark, small_batches, seed, parts):
     rows = _random_rows(seed)
-    got = periodic_counts(_df(spark, rows), "sensor_id", "ts", "reading_id", 5000).collect()
+    got = periodic_counts(_df(spark, rows), "sensor_id", "ts", "reading_id", 5000, num_partitions=parts).collect()
     assert sorted((r.sensor_id, _ms(r.fire_ts), r.reading_count) for r in got) == _model_periodic(rows, 5000)
 
 
@@ -119,5 +122,5 @@ def test_rising_fixture(spark):
 
 def test_periodic_fixture(spark):
     rows = [("s", t, i, 0.0) for i, t in enumerate([0, 1000, 4000, 6000, 7000])]
-    got = periodic_counts(_df(spark, rows), "sensor_id", "ts", "reading_id", 5000).collect()
+    got = periodic_counts(_df(spark, rows), "sensor_id", "ts", "reading_id", 5000, num_partitions=3).collect()
     assert sorted((_ms(r.fire_ts), r.reading_count) for r in got) == [(5000, 3), (11000, 5)]
