@@ -8,12 +8,12 @@ Every one of them passes whole Arrow batches to pandas, never single rows:
 * ``flat_map``: zero or more output rows per input row (``mapInPandas``).
 * ``rich_map``: a map with set-up once per task before the first row and
   tear-down once per task after the last row (``mapInPandas`` + ``finally``).
-* ``fold``: an accumulator with create/add/merge/result per group. Each task
-  folds its rows into one partial per group (``mapInPandas``), and only the
-  partials are shuffled and merged (``applyInPandas``), so a hot group never
-  sends its rows to one task.
-* ``window_apply``: a function over key, window bounds and all rows of a window
-  (``applyInPandas`` per key and tumbling window).
+* ``fold``: an accumulator with add/merge/result per group. Each Arrow batch
+  is folded into one partial per group in pandas, and Spark's own aggregate
+  merges the partials (map-side first), so a hot group never sends its rows to
+  one task.
+* ``window_apply``: a function over key, window bounds and all rows of a window;
+  tasks slice their sorted batches into windows.
 * ``keyed_process``: per-key logic with state (and timers kept in that state)
   over one input or a tagged union of two. Rows are hash-partitioned by key and
   sorted; each task streams its batches through one processor per key, so a
@@ -22,7 +22,6 @@ Every one of them passes whole Arrow batches to pandas, never single rows:
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -84,57 +83,98 @@ def rich_map(df: DataFrame, fn: Callable[[pd.DataFrame, Any], pd.DataFrame],
 
 @dataclass(frozen=True)
 class Accumulator:
-    """A user fold: ``create() -> acc``, ``add(acc, row_frame) -> acc`` over a pandas frame of
-    one group's rows, ``merge(acc, acc) -> acc`` and ``result(acc) -> dict`` of output columns."""
+    """A user fold in three vectorised parts.
 
-    create: Callable[[], Any]
-    add: Callable[[Any, pd.DataFrame], Any]
-    merge: Callable[[Any, Any], Any]
-    result: Callable[[Any], dict]
+    ``add(rows, keys)`` turns a pandas batch into one partial row per key
+    present (the keys plus the ``state`` columns); ``merge`` names how Spark
+    combines partials of one key (``sum``, ``min`` or ``max`` per state
+    column); ``result(frame)`` turns merged rows into the output columns.
+    """
+
+    add: Callable[[pd.DataFrame, list], pd.DataFrame]
+    state: dict[str, str]
+    merge: dict[str, str]
+    result: Callable[[pd.DataFrame], pd.DataFrame]
+
+
+_MERGES = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
-def fold(df: DataFrame, keys: Sequence[str], acc: Accumulator, schema: T.StructType) -> DataFrame:
-    """Fold each group of ``keys`` with ``acc``; ``schema`` lists the keys then the result columns.
+def fold(df: DataFrame, keys: Sequence[str], acc: Accumulator, schema: T.StructType | str) -> DataFrame:
+    """Fold each group of ``keys`` with ``acc``; ``schema`` is that of ``acc.result``'s output.
 
-    Partial accumulators are pickled into a binary column between the two phases.
+    Partials are made per Arrow batch in Python, then merged by Spark's own
+    aggregate, which combines them on the map side before the shuffle, so a
+    hot group never sends its rows to one task.
     """
     keys = list(keys)
     key_fields = [df.schema[k] for k in keys]
-    partial_schema = T.StructType(key_fields + [T.StructField("_acc", T.BinaryType())])
+    partial_schema = T.StructType(key_fields + [T.StructField(n, T.DataType.fromDDL(t))
+                                                for n, t in acc.state.items()])
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict = {}
         for pdf in batches:
-            for k, part in pdf.groupby(keys, dropna=False, sort=False):
-                k = k if isinstance(k, tuple) else (k,)
-                state[k] = acc.add(state[k] if k in state else acc.create(), part)
-        if state:
-            rows = [list(k) + [pickle.dumps(v)] for k, v in state.items()]
-            yield pd.DataFrame(rows, columns=keys + ["_acc"])
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = None
-        for blob in pdf["_acc"]:
-            part = pickle.loads(blob)
-            total = part if total is None else acc.merge(total, part)
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        for name, value in acc.result(total).items():
-            out[name] = [value]
-        return pd.DataFrame(out)
-
-    return df.mapInPandas(partials, partial_schema).groupBy(*keys).applyInPandas(merge, schema)
+            if len(pdf):
+                yield acc.add(pdf, keys)[keys + list(acc.state)]
+
+    merged = df.mapInPandas(partials, partial_schema).groupBy(*keys).agg(
+        *[_MERGES[how](c).alias(c) for c, how in acc.merge.items()])
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                yield acc.result(pdf)
+
+    return merged.mapInPandas(finish, schema)
 
 
 def window_apply(df: DataFrame, key: str, clock: str, size_ms: int,
-                 fn: Callable[[Any, Any, Any, pd.DataFrame], pd.DataFrame],
+                 fn: Callable[[Any, Any, Any, pd.DataFrame], Any],
                  schema: T.StructType | str) -> DataFrame:
-    """Call ``fn(key, window_start, window_end, rows)`` once per key and tumbling window."""
+    """Call ``fn(key, window_start, window_end, rows)`` once per key and tumbling window.
+
+    ``fn`` returns a dict (one output row), a list of dicts, or ``None``. Rows
+    are partitioned and sorted by (key, window) and each task slices its own
+    batches into windows, so there is no Arrow round trip per window.
+    """
     windowed = with_window(df, clock, size_ms)
+    ordered = windowed.repartition(key, "window_start").sortWithinPartitions(key, "window_start")
+    names = T.DataType.fromDDL(schema).names if isinstance(schema, str) else schema.names
+
+    def emit(out, res):
+        if res is None:
+            return
+        if isinstance(res, dict):
+            out.append(res)
+        elif isinstance(res, pd.DataFrame):
+            out.extend(res.to_dict("records"))
+        else:
+            out.extend(res)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf[key].iloc[0], pdf["window_start"].iloc[0], pdf["window_end"].iloc[0], pdf)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            if held is not None:
+                pdf = pd.concat([held, pdf], ignore_index=True)
+            ks, ws = pdf[key], pdf["window_start"]
+            change = ((ks != ks.shift()) | (ws != ws.shift())).to_numpy()
+            starts = change.nonzero()[0].tolist() + [len(pdf)]
+            out: list = []
+            for s, e in zip(starts[:-2], starts[1:-1]):
+                part = pdf.iloc[s:e]
+                emit(out, fn(part[key].iat[0], part["window_start"].iat[0], part["window_end"].iat[0], part))
+            held = pdf.iloc[starts[-2]:].reset_index(drop=True)
+            if out:
+                yield pd.DataFrame(out, columns=names)
+        if held is not None and len(held):
+            out = []
+            emit(out, fn(held[key].iat[0], held["window_start"].iat[0], held["window_end"].iat[0], held))
+            if out:
+                yield pd.DataFrame(out, columns=names)
 
-    return windowed.groupBy(key, "window_start", "window_end").applyInPandas(run, schema)
+    return ordered.mapInPandas(run, schema)
 
 
 def keyed_process(df: DataFrame, key: str, order: Sequence[str], processor: Callable[[], Any],

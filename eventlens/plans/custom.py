@@ -64,24 +64,20 @@ def udtf_flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
 # Accumulator per key and window
 
 
-def _mean_create():
-    return [0.0, 0]
+def _mean_add(rows: pd.DataFrame, keys: list) -> pd.DataFrame:
+    """Partial (sum in hundredths of a degree, count) per key of one batch."""
+    hundredths = np.round(rows["temperature"] * 100).astype("int64")
+    part = rows.assign(_h=hundredths).groupby(keys, sort=False, dropna=False)["_h"].agg(["sum", "count"])
+    return part.reset_index().rename(columns={"sum": "total", "count": "n"})
 
 
-def _mean_add(acc, rows: pd.DataFrame):
-    vals = rows["temperature"].dropna()
-    return [acc[0] + float(np.round(vals * 100).sum()), acc[1] + int(len(vals))]
+def _mean_result(merged: pd.DataFrame) -> pd.DataFrame:
+    return merged.assign(avg_temperature=(merged["total"] / 100.0) / merged["n"],
+                         reading_count=merged["n"])[["sensor_id", "window_us", "avg_temperature", "reading_count"]]
 
 
-def _mean_merge(a, b):
-    return [a[0] + b[0], a[1] + b[1]]
-
-
-def _mean_result(acc):
-    return {"avg_temperature": (acc[0] / 100.0) / acc[1] if acc[1] else None, "reading_count": acc[1]}
-
-
-MEAN_ACCUMULATOR = udfs.Accumulator(_mean_create, _mean_add, _mean_merge, _mean_result)
+MEAN_ACCUMULATOR = udfs.Accumulator(_mean_add, {"total": "bigint", "n": "bigint"},
+                                    {"total": "sum", "n": "sum"}, _mean_result)
 
 
 def udaf_fold(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataFrame:
@@ -107,10 +103,10 @@ def udaf_fold(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataF
 # Function over all rows of a window
 
 
-def extremes(key, start, end, rows: pd.DataFrame) -> pd.DataFrame:
+def extremes(key, start, end, rows: pd.DataFrame) -> dict:
     t = rows["temperature"]
-    return pd.DataFrame({"sensor_id": [key], "window_start": [start], "window_end": [end],
-                         "min_temperature": [t.min()], "max_temperature": [t.max()]})
+    return {"sensor_id": key, "window_start": start, "window_end": end,
+            "min_temperature": t.min(), "max_temperature": t.max()}
 
 
 def window_apply(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataFrame:
