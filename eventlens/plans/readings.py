@@ -77,11 +77,12 @@ def cold_side_output(df: DataFrame, below: float = COLD_BELOW):
 def cold_reading_side_output(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all readings to a main table and cold-reading messages to a side table.
 
-    Returns the side table. Null temperature is not cold.
+    Returns the side table. Null temperature is not cold. The side table is
+    derived from the written main table, so the input is de-duplicated once.
     """
-    main, side = cold_side_output(readings(spark, base_dir))
     out = out_dir or run_folder(spark, "cold_reading_side_output")
-    write_table(main, f"{out}/main")
+    write_table(readings(spark, base_dir), f"{out}/main")
+    _, side = cold_side_output(spark.read.parquet(f"{out}/main"))
     return write_and_read(side, f"{out}/side")
 
 
@@ -313,16 +314,17 @@ def late_rows(spark: SparkSession, base_dir: str, delay_ms: int = 0) -> DataFram
 
 
 def late_row_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flag readings behind the watermark; write late ones to a side table and the rest to a main table."""
+    """Flag readings behind the watermark; late ones form a side table, the rest the main table.
+
+    The flagged readings are written once, partitioned by ``late``: the
+    ``late=false`` folder is the main table and ``late=true`` the side table.
+    """
     flagged = late_rows(spark, base_dir)
     out = out_dir or run_folder(spark, "late_row_split")
-    on_time, late = routing.split_by(flagged, "late")
-    cols = ["reading_id", "sensor_id", "ts", "temperature", "arrival"]
-    write_table(on_time.select(*cols), f"{out}/main")
-    write_table(late.select(*cols), f"{out}/late")
-    return spark.read.parquet(f"{out}/main").withColumn("late", F.lit(False)).unionByName(
-        spark.read.parquet(f"{out}/late").withColumn("late", F.lit(True))
-    ).select("reading_id", "sensor_id", "ts", "arrival", "late")
+    cols = ["reading_id", "sensor_id", "ts", "temperature", "arrival", "late"]
+    flagged.select(*cols).write.partitionBy("late").parquet(f"{out}/readings")
+    written = spark.read.parquet(f"{out}/readings").withColumn("late", F.col("late").cast("boolean"))
+    return written.select("reading_id", "sensor_id", "ts", "arrival", "late")
 
 
 LATE_ROW_SPLIT_SQL = _WATERMARK_BASE_SQL + """
@@ -362,13 +364,16 @@ def _window_lateness(spark, base_dir, size_ms=WINDOW_MS):
 def late_window_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """On-time readings counted per sensor and event-time window; readings of closed windows set aside.
 
-    Writes late readings unchanged to a side table and the counts to a table;
-    returns the counts.
+    The flagged readings are written once, partitioned by ``late`` (the
+    ``late=true`` folder is the side table of late readings, unchanged); the
+    window counts are built from the on-time folder and written as a table,
+    which is returned.
     """
     flagged = _window_lateness(spark, base_dir)
     out = out_dir or run_folder(spark, "late_window_split")
-    on_time, late = routing.split_by(flagged, "late")
-    write_table(late.select("reading_id", "sensor_id", "ts", "temperature", "arrival"), f"{out}/late")
+    flagged.select("reading_id", "sensor_id", "ts", "temperature", "arrival", "window_start", "window_end",
+                   "late").write.partitionBy("late").parquet(f"{out}/readings")
+    on_time = spark.read.parquet(f"{out}/readings").where(~F.col("late").cast("boolean"))
     counts = on_time.groupBy("sensor_id", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("reading_count"))
     return write_and_read(counts, f"{out}/counts")
