@@ -371,11 +371,10 @@ def late_window_split(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     flagged = _window_lateness(spark, base_dir)
     out = out_dir or run_folder(spark, "late_window_split")
-    flagged.select("reading_id", "sensor_id", "ts", "temperature", "arrival", "window_start", "window_end",
-                   "late").write.partitionBy("late").parquet(f"{out}/readings")
+    flagged.select("reading_id", "sensor_id", "ts", "temperature", "arrival", "late") \
+        .write.partitionBy("late").parquet(f"{out}/readings")
     on_time = spark.read.parquet(f"{out}/readings").where(~F.col("late").cast("boolean"))
-    counts = on_time.groupBy("sensor_id", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("reading_count"))
+    counts = windows.window_aggregate(on_time, "sensor_id", "ts", WINDOW_MS, F.count(F.lit(1)).alias("reading_count"))
     return write_and_read(counts, f"{out}/counts")
 
 
