@@ -53,10 +53,13 @@ def rows_inside(rows: DataFrame, intervals: DataFrame, ts: str, start: str = "st
     inside = probe.join(side, cond, "left_semi").drop("_bucket")
     open_ended = intervals.where(F.col(end).isNull())
     if key is None:
+        # Keyless intervals come from one ordered sequence, so at most one lasts to the end of input.
         opened = open_ended.select(F.col(start).alias("_ostart"))
-        if opened.limit(2).count():
-            extra = rows.join(F.broadcast(opened.agg(F.min("_ostart").alias("_ostart"))),
-                              F.col(ts) >= F.col("_ostart"), "left_semi")
+        n_open = opened.count()
+        if n_open > 1:
+            raise ValueError("more than one open-ended interval in a keyless interval table")
+        if n_open:
+            extra = rows.join(F.broadcast(opened), F.col(ts) >= F.col("_ostart"), "left_semi")
             inside = inside.unionByName(extra)
     return inside
 
