@@ -17,8 +17,8 @@ from eventlens.functions.time import MICROS_PER_MS, plus_ms
 from eventlens.operators.scan import Running, ordered_scan
 
 BUCKET_MS = 60_000
-# Largest bucketed interval table that is broadcast instead of shuffled.
-BROADCAST_ROWS = 2_000_000
+# Largest bucketed interval table broadcast instead of shuffled (about 50 bytes a row, so ~20 MB).
+BROADCAST_ROWS = 400_000
 
 
 def _bucket(ts: str, width_ms: int = BUCKET_MS):
