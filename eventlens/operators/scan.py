@@ -164,7 +164,6 @@ def _scan_one(spec: Running, batch: pa.RecordBatch, seg: np.ndarray, in_first: n
     segs = pd.Series(seg, index=idx)
     has_carry = carry_state is not None and carry_state[0]
     cval = carry_state[1] if carry_state is not None else None
-    last_rows = seg == seg[-1]
 
     if spec.kind == "count":
         inc = segs.groupby(seg).cumcount().astype("int64") + 1
@@ -268,7 +267,6 @@ def _scan_one(spec: Running, batch: pa.RecordBatch, seg: np.ndarray, in_first: n
             end = carry_state
         else:
             end = (False, None, tuple(None for _ in pays))
-        _ = last_rows
         return outs, end
 
     raise ValueError(spec.kind)
