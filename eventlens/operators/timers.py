@@ -72,17 +72,9 @@ def periodic_chain(t: np.ndarray, state, d: int):
     return fired, (count + n, due)
 
 
-def rising_chain(t: np.ndarray, v: np.ndarray, state, d: int, rearm: bool):
-    """Advance a rising-value alert chain over one key's sorted times ``t`` and values ``v``.
-
-    ``state`` is ``(previous value or None, pending due or None, marked)``.
-    Returns ``([due, ...] alerts, new state)``.
-    """
-    prev, due, marked = state
+def _rising_plan(t: np.ndarray, v: np.ndarray, prev):
+    """Per-row arrays of a rising chain: drops, eligible setters and the next of each."""
     n = len(t)
-    alerts = []
-    if n == 0:
-        return alerts, state
     before = np.empty(n)
     before[0] = np.nan if prev is None else prev
     before[1:] = v[:-1]
@@ -92,6 +84,26 @@ def rising_chain(t: np.ndarray, v: np.ndarray, state, d: int, rearm: bool):
     idx = np.arange(n)
     next_drop = np.r_[np.minimum.accumulate(np.where(drop, idx, n)[::-1])[::-1], n]
     next_elig = np.r_[np.minimum.accumulate(np.where(elig, idx, n)[::-1])[::-1], n]
+    return elig, next_drop, next_elig
+
+
+def rising_chain(t: np.ndarray, v: np.ndarray, state, d: int, rearm: bool, plan=None,
+                 visited: list | None = None, stop_at: set | None = None):
+    """Advance a rising-value alert chain over one key's sorted times ``t`` and values ``v``.
+
+    ``state`` is ``(previous value or None, pending due or None, marked)``.
+    Returns ``([due, ...] alerts, new state)``. Once a timer is set at row ``s``
+    the chain's state depends on ``s`` alone, so ``visited`` collects the rows
+    where timers were set and ``stop_at`` ends the run (new state ``None``) on
+    reaching one of them. ``plan`` reuses ``_rising_plan`` arrays for this
+    ``t``, ``v`` and previous value.
+    """
+    prev, due, marked = state
+    n = len(t)
+    alerts = []
+    if n == 0:
+        return alerts, state
+    elig, next_drop, next_elig = plan if plan is not None else _rising_plan(t, v, prev)
 
     def after_drop(j):
         return int(next_elig[j + 1]) if j < n else n
@@ -123,6 +135,10 @@ def rising_chain(t: np.ndarray, v: np.ndarray, state, d: int, rearm: bool):
     else:
         setter = int(next_elig[0])
     while setter < n:
+        if stop_at is not None and setter in stop_at:
+            return alerts, None
+        if visited is not None:
+            visited.append(setter)
         due = int(t[setter]) + d
         marked = not rearm
         f = int(np.searchsorted(t, due, "left"))
@@ -207,29 +223,40 @@ class _RisingChain:
         return [(key, state[1])] if state[1] is not None else []
 
     def exit_map(self, t, v):
-        """Exit (due, marked) of a single-key partition for every way its chain can be entered."""
+        """Exit (due, marked) of a single-key partition for every way its chain can be entered.
+
+        Entries differ only in the previous value's effect on the first row and in
+        which of the first rows a pending timer lands on. One reference chain per
+        case is run in full; other entries stop as soon as they reach a row where
+        the reference set a timer, since from there on the chains are the same.
+        """
         n = len(t)
         m = min(n - 1, int(np.searchsorted(t, t[0] + self.d, "left")))
         pending_marked = not self.rearm
-
-        def exit_of(state):
-            _, (_, due, marked) = rising_chain(t, v, state, self.d, self.rearm)
-            return (due, marked)
-
         tables = {}
         for drop0 in (False, True):
             prev = float(v[0]) + (1.0 if drop0 else 0.0)
+            plan = _rising_plan(t, v, prev)
+            visited = []
+            _, ref = rising_chain(t, v, (prev, None, False), self.d, self.rearm, plan=plan, visited=visited)
+            ref_exit, ref_rows = (ref[1], ref[2]), set(visited)
+
+            def exit_of(state):
+                _, out = rising_chain(t, v, state, self.d, self.rearm, plan=plan, stop_at=ref_rows)
+                return ref_exit if out is None else (out[1], out[2])
+
             beyond = int(t[-1]) + 1
             after_beyond = exit_of((prev, beyond, pending_marked))
             tables[drop0] = {
-                "none": exit_of((prev, None, False)),
+                "none": ref_exit,
                 "none_marked": exit_of((prev, None, True)),
                 "due": [exit_of((prev, int(t[f]), pending_marked)) for f in range(m + 1)],
                 "pass": after_beyond[0] == beyond,
                 "beyond": after_beyond,
             }
+        _, fresh = rising_chain(t, v, (None, None, False), self.d, self.rearm)
         return {"thresholds": t[: m + 1].tolist(), "all_rows": m == n - 1, "v0": float(v[0]),
-                "v_last": float(v[-1]), "fresh": exit_of((None, None, False)), "tables": tables}
+                "v_last": float(v[-1]), "fresh": (fresh[1], fresh[2]), "tables": tables}
 
     def apply(self, summary, state):
         prev, due, marked = state

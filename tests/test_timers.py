@@ -124,3 +124,14 @@ def test_periodic_fixture(spark):
     rows = [("s", t, i, 0.0) for i, t in enumerate([0, 1000, 4000, 6000, 7000])]
     got = periodic_counts(_df(spark, rows), "sensor_id", "ts", "reading_id", 5000, num_partitions=3).collect()
     assert sorted((_ms(r.fire_ts), r.reading_count) for r in got) == [(5000, 3), (11000, 5)]
+
+
+@pytest.mark.parametrize("rearm", [True, False])
+@pytest.mark.parametrize("seed", [4, 5])
+def test_long_timers_across_many_partitions(spark, small_batches, rearm, seed):
+    rows = _random_rows(seed, n=600)
+    got = rising_alerts(_df(spark, rows), "sensor_id", "ts", "reading_id", "temperature", 3000, rearm,
+                        num_partitions=40).collect()
+    assert sorted((r.sensor_id, _ms(r.alert_ts)) for r in got) == _model_rising(rows, 3000, rearm)
+    counts = periodic_counts(_df(spark, rows), "sensor_id", "ts", "reading_id", 2000, num_partitions=40).collect()
+    assert sorted((r.sensor_id, _ms(r.fire_ts), r.reading_count) for r in counts) == _model_periodic(rows, 2000)
