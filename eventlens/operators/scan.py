@@ -10,7 +10,8 @@ every row to one task, and ``partitionBy(key)`` puts a hot key in one task.
    sorts each partition;
 2. checkpoints that layout, so partition numbers stay fixed across the jobs
    below and after an executor is lost;
-3. reduces each partition to a one-row summary (state of its last key);
+3. reduces each partition to a one-row summary (state of its last key), an
+   Arrow-compute aggregate over that key's rows;
 4. chains the summaries in partition order on the driver; there is one row per
    partition, so this is bounded by the partition count, not by the data;
 5. scans each partition with Arrow batches, starting from the carried state.
@@ -272,6 +273,37 @@ def _scan_one(spec: Running, batch: pa.RecordBatch, seg: np.ndarray, in_first: n
     raise ValueError(spec.kind)
 
 
+def _slice_state(spec: Running, batch: pa.RecordBatch, start: int):
+    """Inclusive state of ``spec`` over rows ``start:`` of ``batch``, all of one key, with Arrow compute."""
+    n = batch.num_rows - start
+    if spec.kind == "count":
+        return (True, n, ())
+
+    def column(name):
+        arr = batch.column(batch.schema.get_field_index(name)).slice(start)
+        return pc.cast(arr, pa.int64()) if pa.types.is_timestamp(arr.type) else arr
+
+    arr = column(spec.column)
+    if spec.kind == "sum":
+        total = pc.sum(arr).as_py()
+        return (True, total or 0, ())
+    if spec.kind in ("max", "min"):
+        v = (pc.max(arr) if spec.kind == "max" else pc.min(arr)).as_py()
+        return (v is not None, v, ())
+    if spec.kind == "last":
+        valid = arr.drop_null()
+        return (True, valid[len(valid) - 1].as_py(), ()) if len(valid) else (False, None, ())
+    if spec.kind == "first":
+        return (True, arr[0].as_py(), ())
+    if spec.kind == "argmax":
+        top = pc.max(arr).as_py()
+        if top is None:
+            return (False, None, tuple(None for _ in spec.payload))
+        at = pc.index(arr, top).as_py()
+        return (True, top, tuple(column(c)[at].as_py() for c in spec.payload.values()))
+    raise ValueError(spec.kind)
+
+
 def _scan_batch(batch, keys, specs, carry):
     """Scan a batch given the carry (key tuple, states) of everything before it."""
     seg, first_key, last_key = _segments(batch, keys)
@@ -353,26 +385,30 @@ def ordered_scan(df: DataFrame, order_by: Sequence[Column | str], specs: Sequenc
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
-        carry = None
-        first_key = None
-        single = True
-        rows = 0
+        first_key, last_key, states = None, None, None
+        single, rows = True, 0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            _, carry_out, fk, one = _scan_batch(batch, keys, specs, carry)
+            seg, fk, lk = _segments(batch, keys)
+            continuing = last_key is not None and (not keys or fk == last_key)
             if first_key is None:
                 first_key = fk
-            if not one or (carry is not None and carry[0] != fk):
-                single = False
-            carry = carry_out
+            if seg[-1] == 0 and continuing:
+                states = [_combine(s.kind, old, _slice_state(s, batch, 0)) for s, old in zip(specs, states)]
+            else:
+                start = int(np.flatnonzero(seg == seg[-1])[0])
+                states = [_slice_state(s, batch, start) for s in specs]
+                if last_key is not None or seg[-1] > 0:
+                    single = False
+            last_key = lk
             rows += batch.num_rows
         row = {"pid": pid, "rows": rows, "single": single}
         for i in range(len(keys)):
             row[f"first_{i}"] = first_key[i] if first_key else None
-            row[f"last_{i}"] = carry[0][i] if carry else None
+            row[f"last_{i}"] = last_key[i] if last_key else None
         for i, s in enumerate(specs):
-            st = carry[1][i] if carry else None
+            st = states[i] if states else None
             row[f"s{i}_has"] = bool(st[0]) if st else False
             row[f"s{i}_v"] = st[1] if st else None
             for j in range(len(s.payload)):
