@@ -105,29 +105,30 @@ def cold_reading_side_output_stream(spark: SparkSession, base_dir: str, out_dir:
     return side.select("reading_id", "sensor_id", "ts", "temperature", "message")
 
 
-def window_avg_temperature_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                                  size_ms: int = 5_000, delay_ms: int = 0,
-                                  max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
-    """Per-sensor tumbling-window mean on the arrival clock, each window written once it is complete.
+def arrival_window_stream(spark: SparkSession, base_dir: str, job: str, aggs: dict, out_dir: str | None = None,
+                          size_ms: int = 5_000, delay_ms: int = 0, max_files_per_trigger: int | None = None,
+                          finish: bool = True) -> DataFrame:
+    """Per-sensor tumbling-window aggregates on the arrival clock, each window written once it is complete.
 
     Append mode with a watermark on ``arrival``; copies of a reading share its
     arrival, so de-duplicating on ``(reading_id, arrival)`` keeps bounded state.
-    With ``finish`` the end-of-input marker closes the last windows.
+    With ``finish`` the end-of-input marker closes the last windows. Returns
+    ``sensor_id, window_start, window_end`` and one column per entry of ``aggs``
+    (output name to aggregate Column).
     """
-    out = _folder(spark, "window_avg_temperature_stream", out_dir)
+    out = _folder(spark, job, out_dir)
     markers = f"{out}/_markers"
     prepare_folder(spark, markers, SCHEMAS["readings"])
     data = table_stream(spark, base_dir, "readings", max_files_per_trigger)
     stream = data.unionByName(file_stream(spark, markers, SCHEMAS["readings"]))
-    delay = f"{int(delay_ms)} milliseconds"
     kept = (stream.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
                          & F.col("temperature").isNotNull())
-            .withWatermark("arrival", delay)
+            .withWatermark("arrival", f"{int(delay_ms)} milliseconds")
             .dropDuplicates(["reading_id", "arrival"]))
     agg = (kept.groupBy("sensor_id", F.window("arrival", f"{int(size_ms)} milliseconds"))
-           .agg(windows.exact_mean("temperature").alias("avg_temperature"), F.count(F.lit(1)).alias("reading_count"))
+           .agg(*[col.alias(name) for name, col in aggs.items()])
            .select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                   "avg_temperature", "reading_count"))
+                   *aggs))
     writer = (agg.writeStream.outputMode("append").format("parquet").option("path", f"{out}/windows")
               .option("checkpointLocation", f"{out}/_checkpoint"))
     run_to_end(writer)
@@ -138,6 +139,37 @@ def window_avg_temperature_stream(spark: SparkSession, base_dir: str, out_dir: s
     return result.where(F.col("sensor_id") != F.lit(MARKER_KEY))
 
 
+def window_avg_temperature_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                  size_ms: int = 5_000, delay_ms: int = 0,
+                                  max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """The per-sensor 5 s mean and count on the arrival clock, from readings read as a stream."""
+    return arrival_window_stream(
+        spark, base_dir, "window_avg_temperature_stream",
+        {"avg_temperature": windows.exact_mean("temperature"), "reading_count": F.count(F.lit(1))},
+        out_dir, size_ms, delay_ms, max_files_per_trigger, finish)
+
+
+def window_min_max_temperature_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                      size_ms: int = 5_000, delay_ms: int = 0,
+                                      max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """Per-sensor 5 s arrival-window extremes from readings read as a stream."""
+    return arrival_window_stream(
+        spark, base_dir, "window_min_max_temperature_stream",
+        {"min_temperature": F.min("temperature"), "max_temperature": F.max("temperature")},
+        out_dir, size_ms, delay_ms, max_files_per_trigger, finish)
+
+
+def window_min_temperature_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                  size_ms: int = 5_000, delay_ms: int = 0,
+                                  max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """Per-sensor 5 s arrival-window minimum with the window's first reading's ts, from a reading stream."""
+    return arrival_window_stream(
+        spark, base_dir, "window_min_temperature_stream",
+        {"min_temperature": F.min("temperature"),
+         "first_ts": windows.first_in_order("ts", "arrival", "reading_id")},
+        out_dir, size_ms, delay_ms, max_files_per_trigger, finish)
+
+
 def tick_window_count_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              size_ms: int = 5_000, delay_ms: int = 5_000,
                              max_files_per_trigger: int | None = None) -> DataFrame:

@@ -121,3 +121,14 @@ def test_late_row_split_stream_single_batch_equals_batch_flags(spark, data_root,
     # one micro-batch: no earlier batch, so nothing is late yet
     assert got.where("late").count() == 0
     assert got.count() == rplans.readings(spark, base, "ts").count()
+
+
+@pytest.mark.parametrize("stream_job,batch_job", [
+    (jobs.window_min_max_temperature_stream, rplans.window_min_max_temperature),
+    (jobs.window_min_temperature_stream, rplans.window_min_temperature),
+], ids=["min_max", "min_first_ts"])
+def test_window_streams_restart(spark, data_root, scratch, stream_job, batch_job):
+    base, got = _stream_twice(spark, data_root, scratch, "readings", stream_job,
+                              first={"finish": False}, second={"finish": True})
+    want = batch_job(spark, base)
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), stream_job.__name__)
