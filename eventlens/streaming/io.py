@@ -98,6 +98,16 @@ def run_to_end(writer, timeout_s: int = 3600):
     return query
 
 
+def show_stream(df: DataFrame, checkpoint: str, rows: int = 20, truncate: bool = True):
+    """Print each micro-batch of a stream to the console for a quick look, over what is available now.
+
+    Console output is for eyes only; use a table sink for results.
+    """
+    writer = (df.writeStream.format("console").option("numRows", int(rows)).option("truncate", truncate)
+              .option("checkpointLocation", checkpoint))
+    return run_to_end(writer.outputMode("append"))
+
+
 def prepare_folder(spark: SparkSession, folder: str, schema: T.StructType) -> None:
     """Create ``folder`` as an empty Parquet table of ``schema`` so a file stream can watch it."""
     spark.createDataFrame([], schema).write.mode("append").parquet(folder)

@@ -132,3 +132,11 @@ def test_window_streams_restart(spark, data_root, scratch, stream_job, batch_job
                               first={"finish": False}, second={"finish": True})
     want = batch_job(spark, base)
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), stream_job.__name__)
+
+
+def test_show_stream_prints_batches(spark, data_root, scratch, capfd):
+    from eventlens.streaming.io import show_stream, table_stream
+
+    stream = table_stream(spark, os.path.join(data_root, "sf0.001"), "tick_lines").select("line_id", "source")
+    query = show_stream(stream, os.path.join(scratch, "ckpt"), rows=3)
+    assert query.lastProgress is not None
