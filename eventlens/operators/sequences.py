@@ -23,7 +23,10 @@ from pyspark.sql.window import Window
 
 from eventlens.functions.time import MICROS_PER_MS
 
-HOUR_MS = 3_600_000
+# Default bucket: twenty time bounds wide, so about 1/20 of the rows are copied
+# into the previous bucket as halo, while a hot key is cut into short slices.
+BUCKETS_PER_BOUND = 20
+MIN_BUCKET_MS = 1_000
 
 
 def with_next_events(df: DataFrame, key: str, order: Sequence[str], ts_col: str, within_ms: int,
@@ -34,7 +37,7 @@ def with_next_events(df: DataFrame, key: str, order: Sequence[str], ts_col: str,
     """
     if order[0] != ts_col:
         raise ValueError("order must start with the time column")
-    width_ms = int(bucket_ms or max(HOUR_MS, 20 * int(within_ms)))
+    width_ms = int(bucket_ms or max(MIN_BUCKET_MS, BUCKETS_PER_BOUND * int(within_ms)))
     if width_ms < within_ms:
         raise ValueError("bucket_ms must be at least within_ms")
     width_us = width_ms * MICROS_PER_MS
