@@ -91,9 +91,11 @@ def random_strings(count: int = 20_000, length: int = 32, seed: int = 5) -> list
 
 
 def _log_chances(counts: np.ndarray) -> np.ndarray:
+    """Log-probability of each next symbol; pairs that were never seen follow the single symbols."""
     n = len(SYMBOLS) + 1
-    counts = counts.reshape(n, n)[:-1, :-1] + 0.5
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    counts = counts.reshape(n, n)[:-1, :-1]
+    single = counts.sum(axis=0) + 0.5
+    return np.log((counts + 5 * single / single.sum()) / (counts.sum(axis=1, keepdims=True) + 5))
 
 
 def train(ordinary: DataFrame, random: list[str] | None = None) -> np.ndarray:
