@@ -25,6 +25,8 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_STRING = re.compile(r"[0-9a-f]{32,}")
 LONG_STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# What labels a string as ordinary: words in lower, upper or title case, numbers and separators
+ORDINARY = r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[+/_=-]++)++$"
 KINDS = ("assign", "access", "hex", "random")
 
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -144,7 +146,7 @@ def find_secrets(docs: DataFrame, least: float = LEAST_LOG_RATIO) -> DataFrame:
     """
     scanned = kept(docs.select("doc_id", "text").mapInArrow(
         _scan, f"doc_id bigint, known {SPANS}, others array<struct<start:int,string:string>>"))
-    ratios = train(scanned.select(F.explode("others.string").alias("string")))
+    ratios = train(scanned.select(F.explode("others.string").alias("string")).filter(F.col("string").rlike(ORDINARY)))
     return scanned.mapInArrow(_judge(ratios, least), f"doc_id bigint, spans {SPANS}")
 
 
