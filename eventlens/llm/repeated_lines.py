@@ -40,7 +40,8 @@ def line_bitmaps(docs: DataFrame, *, min_length: int = 20, min_documents: int =
         .sortWithinPartitions("hash_a", "hash_b", "doc_id", "position")
         .groupBy("hash_a", "hash_b", "doc_id").agg(F.collect_list("position").alias("positions"))
     )
-    keepers = (
+    # stored, so that the join below shuffles both sides itself and can split a very common line
+    keepers = kept(
         held.groupBy("hash_a", "hash_b").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
         .filter(F.col("documents") >= min_documents).drop("documents")
     )
