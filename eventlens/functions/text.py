@@ -33,7 +33,7 @@ def split_pieces(line: Column | str, sep: str = " ") -> Column:
 
 
 # Signed decimal digits only: no spaces, no fraction, no exponent.
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def strict_long(text: Column | str) -> Column:

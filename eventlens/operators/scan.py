@@ -39,6 +39,8 @@ from pyspark.sql import types as T
 
 from eventlens.session import checkpoint_dir
 
+# Column that holds the stored partition of each row while a scan runs
+PARTITION = "__partition"
 KINDS = ("max", "min", "last", "first", "count", "sum", "argmax")
 
 
@@ -349,6 +351,14 @@ def _state_fields(schema: T.StructType, specs: Sequence[Running]) -> list[T.Stru
     return fields
 
 
+def partition_of(batch: pa.RecordBatch) -> int:
+    """Number of the stored partition that a batch comes from.
+
+    The number of the running task would not do: a union or coalesce changes it.
+    """
+    return batch.column(PARTITION)[0].as_py()
+
+
 def _as_sort(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -368,8 +378,9 @@ def ordered_scan(df: DataFrame, order_by: Sequence[Column | str], specs: Sequenc
     sort_cols = [F.col(k) for k in keys] + [_as_sort(c) for c in order_by]
     ordered = (df.repartitionByRange(n_parts, *sort_cols)
                .sortWithinPartitions(*sort_cols)
+               .withColumn(PARTITION, F.spark_partition_id())
                .checkpoint(eager=True))
-    schema = ordered.schema
+    schema = T.StructType([f for f in ordered.schema if f.name != PARTITION])
 
     key_fields = [schema[k] for k in keys]
     summary_schema = T.StructType(
@@ -382,14 +393,12 @@ def ordered_scan(df: DataFrame, order_by: Sequence[Column | str], specs: Sequenc
     summary_arrow = _arrow_schema(summary_schema)
 
     def summarize(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        first_key, last_key, states = None, None, None
+        pid, first_key, last_key, states = -1, None, None, None
         single, rows = True, 0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
+            pid = partition_of(batch)
             seg, fk, lk = _segments(batch, keys)
             continuing = last_key is not None and (not keys or fk == last_key)
             if first_key is None:
@@ -421,13 +430,13 @@ def ordered_scan(df: DataFrame, order_by: Sequence[Column | str], specs: Sequenc
     out_schema = T.StructType(schema.fields + _output_fields(schema, specs))
 
     def scan(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        carry = carries.get(pid)
+        carry, started = None, False
         for batch in batches:
             if batch.num_rows == 0:
                 continue
+            if not started:
+                carry, started = carries.get(partition_of(batch)), True
+            batch = batch.drop_columns([PARTITION])
             outputs, carry, _, _ = _scan_batch(batch, keys, specs, carry)
             arrays = list(batch.columns)
             names = list(batch.schema.names)

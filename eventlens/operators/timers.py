@@ -19,10 +19,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventlens.functions.time import MICROS_PER_MS
+from eventlens.operators.scan import PARTITION, partition_of
 from eventlens.session import checkpoint_dir
 
 
@@ -293,6 +295,7 @@ def _keyed_chains(df: DataFrame, key: str, ts: str, id_col: str, value: str | No
     cols = [key, ts, id_col] + ([value] if value else [])
     sort = [key, ts, id_col]
     ordered = (df.select(*cols).repartitionByRange(n_parts, *sort).sortWithinPartitions(*sort)
+               .withColumn(PARTITION, F.spark_partition_id())
                .checkpoint(eager=True))
     summary_schema = T.StructType([T.StructField("pid", T.IntegerType()), T.StructField("rows", T.LongType()),
                                    T.StructField("single", T.BooleanType()),
@@ -307,15 +310,13 @@ def _keyed_chains(df: DataFrame, key: str, ts: str, id_col: str, value: str | No
         return t, v
 
     def summarize(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        first_key, single, rows = None, True, 0
+        pid, first_key, single, rows = -1, None, True, 0
         held_t, held_v = [], []
         current, state = None, None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
+            pid = partition_of(batch)
             rows += batch.num_rows
             t_all, v_all = arrays(batch)
             for k, s, e in _key_runs(batch, key):
@@ -355,14 +356,14 @@ def _keyed_chains(df: DataFrame, key: str, ts: str, id_col: str, value: str | No
     continues = {a["pid"]: a["last_key"] == b["first_key"] for a, b in zip(filled, filled[1:])}
 
     def run(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        entering, goes_on = carries.get(pid), continues.get(pid, False)
+        entering, goes_on = None, False
         current, state, started = None, None, False
         for batch in batches:
             if batch.num_rows == 0:
                 continue
+            if current is None:
+                pid = partition_of(batch)
+                entering, goes_on = carries.get(pid), continues.get(pid, False)
             t_all, v_all = arrays(batch)
             out = []
             for k, s, e in _key_runs(batch, key):

@@ -30,7 +30,7 @@ def parse_ticks(lines: DataFrame) -> DataFrame:
     parsed = (lines.withColumn("_pieces", pieces)
               .withColumn("key", F.get(F.col("_pieces"), 0))
               .withColumn("seconds", F.when(F.size("_pieces") >= 2, seconds)))
-    good = F.col("seconds").isNotNull() & (F.abs(F.col("seconds")) <= F.lit(MAX_ABS_SECONDS))
+    good = F.col("seconds").isNotNull() & F.col("seconds").between(-MAX_ABS_SECONDS, MAX_ABS_SECONDS)
     return (parsed.withColumn("good", F.coalesce(good, F.lit(False)))
             .withColumn("ts", F.when(F.col("good"), F.timestamp_seconds(F.col("seconds"))))
             .drop("_pieces"))

@@ -8,14 +8,14 @@
   sinks fed from one micro-batch stay consistent and no row is written twice.
 * ``run_to_end`` runs a query over everything available and stops it; the
   checkpoint keeps progress, so the next run continues where this one ended.
-* ``end_of_input`` writes a marker row with a far-future clock into a marker
-  folder the job owns. Unioned into the input, it moves the watermark past
-  every real window, which makes the last windows of a bounded replay close.
+* ``run_and_close`` also shows what would follow if the input ended now. A marker
+  row with a far-future clock moves the watermark past every real window, but
+  only in a copy of the checkpoint, so that later files are still on time.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,13 +51,38 @@ def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
 def table_stream(spark: SparkSession, base_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream one stored table (``<base_dir>/<table>.parquet``) as its files arrive."""
-    path = os.path.join(base_dir, f"{table}.parquet")
-    if os.path.isdir(path):
+    path = f"{base_dir.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, path):
         return file_stream(spark, path, SCHEMAS[table], max_files_per_trigger=max_files_per_trigger)
     return file_stream(spark, base_dir, SCHEMAS[table], glob=f"{table}.parquet",
                        max_files_per_trigger=max_files_per_trigger)
 
 
+def _located(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, the path itself, and the session's Hadoop settings."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(conf), located, conf
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, located, _ = _located(spark, path)
+    return fs.exists(located)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store Spark reads it from."""
+    fs, located, _ = _located(spark, path)
+    return fs.exists(located) and fs.getFileStatus(located).isDirectory()
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder of the job's own to a new place."""
+    fs, located, conf = _located(spark, source)
+    target_fs, target_path, _ = _located(spark, target)
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, located, target_fs, target_path, False, conf)
+
+
 def batch_writer(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]):
     """``foreachBatch`` function writing ``fn(batch)`` to ``path/batch_id=<n>`` for each output."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -73,22 +98,19 @@ def batch_writer(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """All micro-batch folders written by ``batch_writer`` under ``path`` (with ``batch_id``)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
-    try:
-        return reader.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+    if schema is None:
+        return spark.read.parquet(path)
+    schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    if not path_exists(spark, path):  # no micro-batch has written yet
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def run_to_end(writer, timeout_s: int = 3600):
-    """Start ``writer`` with an available-now trigger, wait for it, and stop it."""
+def run_to_end(writer):
+    """Run ``writer`` over everything available now; return when all of it is written."""
     query = writer.trigger(availableNow=True).start()
     try:
-        query.awaitTermination(timeout_s)
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
@@ -126,3 +148,33 @@ def end_of_input(spark: SparkSession, folder: str, table: str, clock: str) -> No
             values[f.name] = F.lit(-1).cast(f.dataType)
     row = spark.range(1).select(*[values[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     row.write.mode("append").parquet(folder)
+
+
+def run_and_close(spark: SparkSession, out: str, build: Callable[[DataFrame], DataFrame], table: str, clock: str,
+                  key: str, finish: bool = True,
+                  marker: Callable[[str], None] | None = None) -> DataFrame:
+    """Run a job over what is available and return its rows, with those still pending if ``finish``.
+
+    ``build(markers)`` gives the job's stream; its input includes ``markers``, a
+    stream with the schema of ``table``. The lasting checkpoint never sees a
+    marker. The pending rows come from a copy of it, whose input ends with a marker row
+    written by ``marker(folder)``, and are worked out anew on every run.
+    """
+    def run(folder: str, markers: str, checkpoint: str) -> DataFrame:
+        rows = build(file_stream(spark, markers, SCHEMAS[table]))
+        write = batch_writer({"out": (folder, lambda b: b.where(F.col(key) != MARKER_KEY))})
+        run_to_end(rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint))
+        return read_batches(spark, folder, rows.schema).drop("batch_id")
+
+    prepare_folder(spark, f"{out}/_markers", SCHEMAS[table])
+    result = run(f"{out}/out", f"{out}/_markers", f"{out}/_checkpoint")
+    if not finish:
+        return result
+    closing = f"{out}/_closing/{uuid.uuid4().hex}"
+    copy_folder(spark, f"{out}/_checkpoint", f"{closing}/checkpoint")
+    if marker:
+        marker(f"{closing}/markers")
+    else:
+        end_of_input(spark, f"{closing}/markers", table, clock)
+    run(f"{closing}/out", f"{closing}/markers", f"{closing}/checkpoint")
+    return result.unionByName(run(f"{closing}/out", f"{closing}/markers", f"{closing}/checkpoint"))

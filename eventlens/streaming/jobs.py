@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.operators import windows
 from eventlens.plans.readings import cold_side_output
@@ -18,8 +19,8 @@ from eventlens.plans.text import tokens
 from eventlens.plans.ticks import parse_ticks
 from eventlens.sources.sinks import run_folder
 from eventlens.sources.tables import SCHEMAS
-from eventlens.streaming.io import (END_OF_INPUT, MARKER_KEY, batch_writer, end_of_input, file_stream, prepare_folder,
-                                    read_batches, run_to_end, table_stream)
+from eventlens.streaming.io import (END_OF_INPUT, MARKER_KEY, batch_writer, read_batches, run_and_close, run_to_end,
+                                    table_stream)
 
 READING_COLUMNS = ["reading_id", "sensor_id", "ts", "temperature", "arrival"]
 
@@ -105,98 +106,81 @@ def cold_reading_side_output_stream(spark: SparkSession, base_dir: str, out_dir:
     return side.select("reading_id", "sensor_id", "ts", "temperature", "message")
 
 
-def arrival_window_stream(spark: SparkSession, base_dir: str, job: str, aggs: dict, out_dir: str | None = None,
-                          size_ms: int = 5_000, delay_ms: int = 0, max_files_per_trigger: int | None = None,
-                          finish: bool = True) -> DataFrame:
-    """Per-sensor tumbling-window aggregates on the arrival clock, each window written once it is complete.
+def arrival_window_stream(spark: SparkSession, base_dir: str, job: str, partial: dict, merged: dict,
+                          out_dir: str | None = None, size_ms: int = 5_000,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-sensor tumbling-window aggregates on the arrival clock, whatever the order of the files.
 
-    Append mode with a watermark on ``arrival``; copies of a reading share its
-    arrival, so de-duplicating on ``(reading_id, arrival)`` keeps bounded state.
-    With ``finish`` the end-of-input marker closes the last windows. Returns
-    ``sensor_id, window_start, window_end`` and one column per entry of ``aggs``
-    (output name to aggregate Column).
+    Each micro-batch stores its part of every window it touches (``partial``:
+    name to aggregate over readings), and reading the result merges the parts
+    (``merged``: name to aggregate over them). So no reading is ever too late.
+    Copies are recognised by ``reading_id`` across micro-batches; the ids seen stay in the state store.
     """
     out = _folder(spark, job, out_dir)
-    markers = f"{out}/_markers"
-    prepare_folder(spark, markers, SCHEMAS["readings"])
-    data = table_stream(spark, base_dir, "readings", max_files_per_trigger)
-    stream = data.unionByName(file_stream(spark, markers, SCHEMAS["readings"]))
-    kept = (stream.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
-                         & F.col("temperature").isNotNull())
-            .withWatermark("arrival", f"{int(delay_ms)} milliseconds")
-            .dropDuplicates(["reading_id", "arrival"]))
-    agg = (kept.groupBy("sensor_id", F.window("arrival", f"{int(size_ms)} milliseconds"))
-           .agg(*[col.alias(name) for name, col in aggs.items()])
-           .select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                   *aggs))
-    writer = (agg.writeStream.outputMode("append").format("parquet").option("path", f"{out}/windows")
-              .option("checkpointLocation", f"{out}/_checkpoint"))
-    run_to_end(writer)
-    if finish:
-        end_of_input(spark, markers, "readings", "arrival")
-        run_to_end(writer)
-    result = spark.read.parquet(f"{out}/windows")
-    return result.where(F.col("sensor_id") != F.lit(MARKER_KEY))
+    kept = (table_stream(spark, base_dir, "readings", max_files_per_trigger)
+            .where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("temperature").isNotNull())
+            .dropDuplicates(["reading_id"]))
+    parts = [column.alias(name) for name, column in partial.items()]
+    writer = batch_writer({
+        "parts": (f"{out}/parts", lambda b: windows.window_aggregate(b, "sensor_id", "arrival", size_ms, *parts))})
+    run_to_end(kept.writeStream.foreachBatch(writer).option("checkpointLocation", f"{out}/_checkpoint"))
+    return read_batches(spark, f"{out}/parts").groupBy("sensor_id", "window_start", "window_end").agg(
+        *[column.alias(name) for name, column in merged.items()])
 
 
 def window_avg_temperature_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                                  size_ms: int = 5_000, delay_ms: int = 0,
-                                  max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+                                  size_ms: int = 5_000, max_files_per_trigger: int | None = None) -> DataFrame:
     """The per-sensor 5 s mean and count on the arrival clock, from readings read as a stream."""
     return arrival_window_stream(
         spark, base_dir, "window_avg_temperature_stream",
-        {"avg_temperature": windows.exact_mean("temperature"), "reading_count": F.count(F.lit(1))},
-        out_dir, size_ms, delay_ms, max_files_per_trigger, finish)
+        {"total": F.sum(F.col("temperature").cast("decimal(38,10)")), "n": F.count(F.lit(1))},
+        {"avg_temperature": F.sum("total").cast("double") / F.sum("n"), "reading_count": F.sum("n")},
+        out_dir, size_ms, max_files_per_trigger)
 
 
 def window_min_max_temperature_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                                      size_ms: int = 5_000, delay_ms: int = 0,
-                                      max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+                                      size_ms: int = 5_000, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-sensor 5 s arrival-window extremes from readings read as a stream."""
     return arrival_window_stream(
         spark, base_dir, "window_min_max_temperature_stream",
-        {"min_temperature": F.min("temperature"), "max_temperature": F.max("temperature")},
-        out_dir, size_ms, delay_ms, max_files_per_trigger, finish)
+        {"low": F.min("temperature"), "high": F.max("temperature")},
+        {"min_temperature": F.min("low"), "max_temperature": F.max("high")},
+        out_dir, size_ms, max_files_per_trigger)
 
 
 def window_min_temperature_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                                  size_ms: int = 5_000, delay_ms: int = 0,
-                                  max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+                                  size_ms: int = 5_000, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-sensor 5 s arrival-window minimum with the window's first reading's ts, from a reading stream."""
     return arrival_window_stream(
         spark, base_dir, "window_min_temperature_stream",
-        {"min_temperature": F.min("temperature"),
-         "first_ts": windows.first_in_order("ts", "arrival", "reading_id")},
-        out_dir, size_ms, delay_ms, max_files_per_trigger, finish)
+        {"low": F.min("temperature"), "first": F.min(F.struct("arrival", "reading_id", "ts"))},
+        {"min_temperature": F.min("low"), "first_ts": F.min("first")["ts"]},
+        out_dir, size_ms, max_files_per_trigger)
 
 
 def tick_window_count_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              size_ms: int = 5_000, delay_ms: int = 5_000,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """Ticks per key and event-time window on a tick-line stream; rows of closed windows are dropped.
 
     Spark advances the watermark between micro-batches, so with larger batches
     fewer rows count as late than in the row-by-row batch definition.
     """
     out = _folder(spark, "tick_window_count_stream", out_dir)
-    markers = f"{out}/_markers"
-    prepare_folder(spark, markers, SCHEMAS["tick_lines"])
-    lines = table_stream(spark, base_dir, "tick_lines", max_files_per_trigger).unionByName(
-        file_stream(spark, markers, SCHEMAS["tick_lines"]))
-    parsed = parse_ticks(lines)
-    marker_ts = F.when(F.col("key") == F.lit(MARKER_KEY), F.to_timestamp(F.lit(END_OF_INPUT)))
-    ticks = parsed.where("good").withColumn("ts", F.coalesce(marker_ts, F.col("ts")))
-    counts = (ticks.withWatermark("ts", f"{int(delay_ms)} milliseconds")
-              .groupBy("key", F.window("ts", f"{int(size_ms)} milliseconds"))
-              .agg(F.count(F.lit(1)).alias("tick_count"))
-              .select("key", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                      "tick_count"))
-    writer = (counts.writeStream.outputMode("append").format("parquet").option("path", f"{out}/counts")
-              .option("checkpointLocation", f"{out}/_checkpoint"))
-    run_to_end(writer)
-    _tick_marker(spark, markers)
-    run_to_end(writer)
-    return spark.read.parquet(f"{out}/counts").where(F.col("key") != F.lit(MARKER_KEY))
+    arriving = table_stream(spark, base_dir, "tick_lines", max_files_per_trigger)
+
+    def build(markers: DataFrame) -> DataFrame:
+        parsed = parse_ticks(arriving.unionByName(markers))
+        marker_ts = F.when(F.col("key") == F.lit(MARKER_KEY), F.to_timestamp(F.lit(END_OF_INPUT)))
+        ticks = parsed.where("good").withColumn("ts", F.coalesce(marker_ts, F.col("ts")))
+        return (ticks.withWatermark("ts", f"{int(delay_ms)} milliseconds")
+                .groupBy("key", F.window("ts", f"{int(size_ms)} milliseconds"))
+                .agg(F.count(F.lit(1)).alias("tick_count"))
+                .select("key", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                        "tick_count"))
+
+    return run_and_close(spark, out, build, "tick_lines", "arrival", "key", finish,
+                         marker=lambda folder: _tick_marker(spark, folder))
 
 
 def _tick_marker(spark, folder):
@@ -289,13 +273,11 @@ def late_row_split_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     out = _folder(spark, "late_row_split_stream", out_dir)
     marks = f"{out}/_max_ts"
+    marks_schema = T.StructType([T.StructField("max_ts", T.TimestampType())])
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        try:
-            seen = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-            prior = seen.agg(F.max("max_ts")).first()[0]
-        except Exception:
-            prior = None
+        seen = read_batches(spark, marks, marks_schema).where(F.col("batch_id") < batch_id)
+        prior = seen.agg(F.max("max_ts")).first()[0]
         rows = batch.where(F.col("ts").isNotNull())
         if prior is None:
             flagged = rows.withColumn("late", F.lit(False))

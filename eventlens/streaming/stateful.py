@@ -28,8 +28,7 @@ from eventlens.functions.time import MICROS_PER_MS
 from eventlens.operators.timers import periodic_chain, rising_chain
 from eventlens.sources.sinks import run_folder
 from eventlens.sources.tables import SCHEMAS
-from eventlens.streaming.io import (MARKER_KEY, batch_writer, end_of_input, file_stream, prepare_folder,
-                                    read_batches, run_to_end, table_stream)
+from eventlens.streaming.io import batch_writer, read_batches, run_and_close, run_to_end, table_stream
 
 STATE_SCHEMA = T.StructType([T.StructField("buffer", T.BinaryType()), T.StructField("machine", T.BinaryType()),
                              T.StructField("last", T.BinaryType())])
@@ -221,19 +220,11 @@ class OrderAttemptMachine:
 
 def _run_keyed(spark, out, stream, key, ts, order, delay_ms, make_machine, out_schema, marker_table, marker_clock,
                finish=True):
-    markers = f"{out}/_markers"
-    prepare_folder(spark, markers, SCHEMAS[marker_table])
-    both = stream.unionByName(file_stream(spark, markers, SCHEMAS[marker_table]).select(*stream.columns))
-    result = ordered_by_key(both, key, ts, order, delay_ms, make_machine, out_schema)
-    writer = (result.writeStream.outputMode("append")
-              .foreachBatch(batch_writer({"out": (f"{out}/out", lambda b: b.where(F.col(key) != MARKER_KEY))}))
-              .option("checkpointLocation", f"{out}/_checkpoint"))
-    run_to_end(writer)
-    if finish:
-        end_of_input(spark, markers, marker_table, marker_clock)
-        run_to_end(writer)
-        run_to_end(writer)
-    return read_batches(spark, f"{out}/out", out_schema).drop("batch_id")
+    def build(markers):
+        both = stream.unionByName(markers.select(*stream.columns))
+        return ordered_by_key(both, key, ts, order, delay_ms, make_machine, out_schema)
+
+    return run_and_close(spark, out, build, marker_table, marker_clock, key, finish)
 
 
 def _readings_stream(spark, base_dir, max_files_per_trigger):
@@ -320,30 +311,23 @@ def sensor_switch_gate_stream(spark: SparkSession, base_dir: str, out_dir: str |
     ``(ts, commands first, id)`` order once the watermark passes them.
     """
     out = out_dir or run_folder(spark, "sensor_switch_gate_stream")
-    markers = f"{out}/_markers"
-    prepare_folder(spark, markers, SCHEMAS["readings"])
     commands = (table_stream(spark, base_dir, "switch_commands", max_files_per_trigger)
                 .where(F.col("duration_ms").isNotNull() & (F.col("duration_ms") > 0))
                 .select("sensor_id", "ts", F.lit(1).alias("_rank"), F.col("command_id").alias("_id"), "duration_ms",
                         F.lit(None).cast("long").alias("reading_id"), F.lit(None).cast("double").alias("temperature"),
                         F.lit(None).cast("timestamp").alias("arrival")))
-    readings = (table_stream(spark, base_dir, "readings", max_files_per_trigger)
-                .unionByName(file_stream(spark, markers, SCHEMAS["readings"]))
+    arriving = table_stream(spark, base_dir, "readings", max_files_per_trigger)
+
+    def build(markers):
+        readings = (
+                arriving.unionByName(markers)
                 .where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
                 .select("sensor_id", "ts", F.lit(2).alias("_rank"), F.col("reading_id").alias("_id"),
                         F.lit(None).cast("long").alias("duration_ms"), "reading_id", "temperature", "arrival"))
-    schema = SCHEMAS["readings"]
-    result = ordered_by_key(commands.unionByName(readings), "sensor_id", "ts", ["_rank", "_id"], delay_ms,
-                            GateMachine, schema)
-    writer = (result.writeStream.outputMode("append")
-              .foreachBatch(batch_writer({"out": (f"{out}/out", lambda b: b.where(F.col("sensor_id") != MARKER_KEY))}))
-              .option("checkpointLocation", f"{out}/_checkpoint"))
-    run_to_end(writer)
-    if finish:
-        end_of_input(spark, markers, "readings", "ts")
-        run_to_end(writer)
-        run_to_end(writer)
-    return read_batches(spark, f"{out}/out", schema).drop("batch_id")
+        return ordered_by_key(commands.unionByName(readings), "sensor_id", "ts", ["_rank", "_id"], delay_ms,
+                              GateMachine, SCHEMAS["readings"])
+
+    return run_and_close(spark, out, build, "readings", "ts", "sensor_id", finish)
 
 
 def smoke_alert_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,

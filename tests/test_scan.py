@@ -1,5 +1,6 @@
 """The ordered scan against a sequential loop, with tiny Arrow batches and many partitions."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -76,3 +77,20 @@ def test_scan_matches_sequential_loop(spark, keyed):
     for r in got:
         got_row = (r.max_before, r.max_incl, r.last_before, r.n, r.first_ts, r.best_id, round(r.total, 6))
         assert got_row == want[r.id], r
+
+
+def test_scan_results_survive_coalesce_and_union(spark, data_root):
+    from eventlens.plans import readings
+
+    trace = readings.watermark_trace(spark, os.path.join(data_root, "sf0.001"))
+    want = sorted(map(str, trace.collect()))
+    assert sorted(map(str, trace.coalesce(2).collect())) == want
+    assert sorted(map(str, trace.union(trace).collect())) == sorted(want + want)
+
+
+def test_odd_tick_lines_are_bad_and_do_no_harm(spark):
+    from eventlens.plans.ticks import parse_ticks
+
+    lines = ["k -9223372036854775808", "k 12\n", "k 12", "k 9223372036854775808", "k -12"]
+    rows = parse_ticks(spark.createDataFrame([(line,) for line in lines], "value string")).collect()
+    assert [r.good for r in rows] == [False, False, True, False, True]

@@ -34,7 +34,7 @@ def test_order_outcomes_equal_batch(spark, data_root, scratch):
 def test_rising_alerts_across_batches_and_restart(spark, data_root, scratch):
     # a watermark delay longer than the data's span keeps every row in order across micro-batches
     base, got = _stream_twice(spark, data_root, scratch, "readings", stateful.rising_alert_stream,
-                              first={"delay_ms": 10 ** 10, "finish": False},
+                              first={"delay_ms": 10 ** 10},
                               second={"delay_ms": 10 ** 10})
     want = alerts.rising_temperature_alert(spark, base)
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "rising_alert_stream")

@@ -33,9 +33,13 @@ def _deliver(files, dest, start_index):
         os.utime(target, (now + start_index + i, now + start_index + i))
 
 
-def _stream_twice(spark, data_root, scratch, table, job, **kwargs):
+def _stream_twice(spark, data_root, scratch, table, job, overlapping=False, **kwargs):
     src = os.path.join(data_root, "sf0.001")
     files = _split(spark, src, os.path.join(scratch, "staging"), table, 4)
+    if overlapping:  # rows of all times in every file
+        mixed = os.path.join(scratch, "mixed")
+        spark.read.parquet(*files).repartition(4).write.parquet(mixed)
+        files = sorted(glob.glob(os.path.join(mixed, "part-*.parquet")))
     base = os.path.join(scratch, "input")
     dest = os.path.join(base, f"{table}.parquet")
     out = os.path.join(scratch, "out")
@@ -77,8 +81,7 @@ def test_cold_side_output_stream_restart(spark, data_root, scratch):
 
 
 def test_window_avg_stream_restart(spark, data_root, scratch):
-    base, got = _stream_twice(spark, data_root, scratch, "readings", jobs.window_avg_temperature_stream,
-                              first={"finish": False}, second={"finish": True})
+    base, got = _stream_twice(spark, data_root, scratch, "readings", jobs.window_avg_temperature_stream)
     want = rplans.window_avg_temperature(spark, base)
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "window_avg_stream")
 
@@ -128,8 +131,7 @@ def test_late_row_split_stream_single_batch_equals_batch_flags(spark, data_root,
     (jobs.window_min_temperature_stream, rplans.window_min_temperature),
 ], ids=["min_max", "min_first_ts"])
 def test_window_streams_restart(spark, data_root, scratch, stream_job, batch_job):
-    base, got = _stream_twice(spark, data_root, scratch, "readings", stream_job,
-                              first={"finish": False}, second={"finish": True})
+    base, got = _stream_twice(spark, data_root, scratch, "readings", stream_job)
     want = batch_job(spark, base)
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), stream_job.__name__)
 
@@ -140,3 +142,28 @@ def test_show_stream_prints_batches(spark, data_root, scratch, capfd):
     stream = table_stream(spark, os.path.join(data_root, "sf0.001"), "tick_lines").select("line_id", "source")
     query = show_stream(stream, os.path.join(scratch, "ckpt"), rows=3)
     assert query.lastProgress is not None
+
+
+@pytest.mark.parametrize("stream_job,batch_job", [
+    (jobs.window_avg_temperature_stream, rplans.window_avg_temperature),
+    (jobs.window_min_temperature_stream, rplans.window_min_temperature),
+], ids=["avg", "min_first_ts"])
+def test_window_streams_do_not_depend_on_file_order(spark, data_root, scratch, stream_job, batch_job):
+    base, got = _stream_twice(spark, data_root, scratch, "readings", stream_job, overlapping=True)
+    want = batch_job(spark, base)
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), stream_job.__name__)
+
+
+def test_folder_tables_given_by_uri_are_streamed(spark, data_root, scratch):
+    base, _ = _stream_twice(spark, data_root, scratch, "readings", jobs.reading_ingest)
+    got = jobs.reading_ingest(spark, f"file://{base}", out_dir=os.path.join(scratch, "by_uri"))
+    assert got.count() == rplans.readings(spark, base, "sensor_id", "ts").count() > 0
+
+
+def test_tick_windows_survive_a_second_run(spark, data_root, scratch):
+    delay = {"delay_ms": 10 ** 10}
+    base, got = _stream_twice(spark, data_root, scratch, "tick_lines", jobs.tick_window_count_stream,
+                              first=delay, second=delay)
+    want = kplans.good_ticks(spark, base)
+    assert got.groupBy().sum("tick_count").first()[0] == want.count()
+    assert got.count() == got.select("key", "window_start").distinct().count()

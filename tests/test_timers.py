@@ -1,5 +1,6 @@
 """Timer chains against sequential models, on small made-up readings with ties and exact deadlines."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -135,3 +136,15 @@ def test_long_timers_across_many_partitions(spark, small_batches, rearm, seed):
     assert sorted((r.sensor_id, _ms(r.alert_ts)) for r in got) == _model_rising(rows, 3000, rearm)
     counts = periodic_counts(_df(spark, rows), "sensor_id", "ts", "reading_id", 2000, num_partitions=40).collect()
     assert sorted((r.sensor_id, _ms(r.fire_ts), r.reading_count) for r in counts) == _model_periodic(rows, 2000)
+
+
+def test_chains_do_not_depend_on_the_running_task(spark, data_root):
+    from eventlens.plans import alerts
+
+    base = os.path.join(data_root, "sf0.001")
+    rising = alerts.rising_temperature_alert(spark, base)
+    want = sorted(map(tuple, rising.collect()))
+    assert want and sorted(map(tuple, rising.coalesce(2).collect())) == want
+    assert sorted(map(tuple, rising.limit(0).union(rising).collect())) == want
+    twice = sorted(map(tuple, rising.union(rising).collect()))
+    assert twice == sorted(want + want)
