@@ -15,7 +15,7 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from eventlens.sources.tables import read_table
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-MOST_PARTS = 400_000
+MOST_PARTS = 600_000
 
 _PART = re.compile(f"\n[^\n{SPACE}]*|{SPACE}+[^\n{SPACE}]*")
 
@@ -41,7 +41,8 @@ class PieceCodec:
         library, pieces = self.library, range(self.library.get_piece_size())
         plain = [i for i in pieces if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
         self.ids = {library.id_to_piece(i): i for i in plain}
-        self.scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
+        self.costs = {piece: -library.get_score(i) for piece, i in self.ids.items()}
+        self.joints = {piece[k:k + 2] for piece in self.ids for k in range(len(piece) - 1)}
         self.bytes = {int(library.id_to_piece(i)[3:5], 16): i for i in pieces if library.is_byte(i)}
         if any("\n" in piece or SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("the vocabulary has pieces that reach across spaces or line breaks")
@@ -55,30 +56,50 @@ class PieceCodec:
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.known, self.known_at = array("i"), array("q", [0])
+        self.merged: dict[str, bytes] = {}  # bytes cost the garbage collector nothing
 
-    def merge(self, text: str) -> list[int]:
-        """Ids of ``text``, in which spaces are already written as ``SPACE``."""
-        symbols, scores, agenda = list(text), self.scores, []
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+    def ids_of(self, part: str) -> array:
+        """Ids of ``part``, in which spaces are already written as ``SPACE``.
 
-        def offer(left: int, right: int) -> None:
-            piece = symbols[left] + symbols[right]
-            if piece in scores:
-                heappush(agenda, (-scores[piece], left, right, piece))
+        Cuts it between characters that stand together in no piece, such as a
+        word and the comma after it, and merges each different run once.
+        """
+        pairs = map("".join, zip(part, part[1:]))
+        cuts = [k for k, pair in enumerate(pairs, 1) if pair not in self.joints]
+        out = array("i")
+        for start, stop in zip([0, *cuts], [*cuts, len(part)]):
+            run = part[start:stop]
+            ids = self.merged.get(run)
+            if ids is None:
+                ids = self.merged[run] = array("i", self.merge(run)).tobytes()
+            out.frombytes(ids)
+        return out
 
-        for left in range(len(symbols) - 1):
-            offer(left, left + 1)
+    def merge(self, run: str) -> list[int]:
+        """Join the best-scored adjacent pair, the leftmost of equals, until no pair makes a piece."""
+        symbols, costs = list(run), self.costs
+        size = len(symbols)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        agenda = [(costs[pair], left, left + 1, pair)
+                  for left, pair in enumerate(map("".join, zip(run, run[1:]))) if pair in costs]
+        heapify(agenda)
         while agenda:
             _, left, right, piece = heappop(agenda)
-            if not symbols[left] or not symbols[right] or len(symbols[left]) + len(symbols[right]) != len(piece):
+            first, second = symbols[left], symbols[right]
+            if not first or not second or len(first) + len(second) != len(piece):
                 continue  # one of the two has been joined to something else
             symbols[left], symbols[right] = piece, ""
-            after[left] = after[right]
-            if after[left] < len(symbols):
-                before[after[left]] = left
-                offer(left, after[left])
-            if before[left] >= 0:
-                offer(before[left], left)
+            following, previous = after[right], before[left]
+            after[left] = following
+            if following < size:
+                before[following] = left
+                pair = piece + symbols[following]
+                if pair in costs:
+                    heappush(agenda, (costs[pair], left, following, pair))
+            if previous >= 0:
+                pair = symbols[previous] + piece
+                if pair in costs:
+                    heappush(agenda, (costs[pair], previous, left, pair))
         out: list[int] = []
         for symbol in filter(None, symbols):
             if symbol in self.ids:
@@ -104,8 +125,8 @@ class PieceCodec:
         space = [self.ids[SPACE]]
         for part, theirs in zip(parts, expected):
             alone = part[:1] == "\n"
-            own = self.merge(part if alone or part[:1] == SPACE else SPACE + part)
-            if (space + own if alone else own) != (theirs or space):
+            own = self.ids_of(part if alone or part[:1] == SPACE else SPACE + part)
+            if (space if alone else []) + own.tolist() != (theirs or space):
                 raise ValueError(f"the sentencepiece library encodes {part!r} differently")
             self.numbers[part] = len(self.numbers)
             self.known.extend(own)
