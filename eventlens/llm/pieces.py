@@ -29,6 +29,7 @@ from eventlens.sources.tables import read_table
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 MOST_PARTS = 600_000
+CLOSING = ",.;:!?\")'"
 
 _PART = re.compile(f"\n[^\n{SPACE}]*|{SPACE}+[^\n{SPACE}]*")
 
@@ -61,14 +62,13 @@ class PieceCodec:
     def ids_of(self, part: str) -> array:
         """Ids of ``part``, in which spaces are already written as ``SPACE``.
 
-        Cuts it between characters that stand together in no piece, such as a
-        word and the comma after it, and merges each different run once.
+        Cuts off the closing punctuation where no piece holds it together with the
+        word, and merges each different run once.
         """
-        pairs = map("".join, zip(part, part[1:]))
-        cuts = [k for k, pair in enumerate(pairs, 1) if pair not in self.joints]
+        end = len(part.rstrip(CLOSING))
+        split = 0 < end < len(part) and part[end - 1:end + 1] not in self.joints
         out = array("i")
-        for start, stop in zip([0, *cuts], [*cuts, len(part)]):
-            run = part[start:stop]
+        for run in (part[:end], part[end:]) if split else (part,):
             ids = self.merged.get(run)
             if ids is None:
                 ids = self.merged[run] = array("i", self.merge(run)).tobytes()
