@@ -29,6 +29,8 @@ from eventlens.sources.tables import read_table
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 MOST_PARTS = 600_000
+SHORT = 64
+NEVER = float("inf")
 CLOSING = ",.;:!?\")'"
 
 _PART = re.compile(f"\n[^\n{SPACE}]*|{SPACE}+[^\n{SPACE}]*")
@@ -77,6 +79,31 @@ class PieceCodec:
 
     def merge(self, run: str) -> list[int]:
         """Join the best-scored adjacent pair, the leftmost of equals, until no pair makes a piece."""
+        symbols = self._merge_short(run) if len(run) <= SHORT else self._merge_long(run)
+        out: list[int] = []
+        for symbol in symbols:
+            if symbol in self.ids:
+                out.append(self.ids[symbol])
+            else:
+                out.extend(self.bytes[byte] for byte in symbol.encode())
+        return out
+
+    def _merge_short(self, run: str) -> list[str]:
+        """A plain list is the fastest agenda for a word: entry k is the cost of joining symbols k and k + 1."""
+        symbols, cost = list(run), self.costs.get
+        agenda = [cost(pair, NEVER) for pair in map("".join, zip(run, run[1:]))]
+        while agenda and (least := min(agenda)) != NEVER:
+            at = agenda.index(least)
+            piece = symbols[at] = symbols[at] + symbols.pop(at + 1)
+            del agenda[at]
+            if at:
+                agenda[at - 1] = cost(symbols[at - 1] + piece, NEVER)
+            if at < len(agenda):
+                agenda[at] = cost(piece + symbols[at + 1], NEVER)
+        return symbols
+
+    def _merge_long(self, run: str) -> list[str]:
+        """A heap as agenda, so that time grows little faster than the run."""
         symbols, costs = list(run), self.costs
         size = len(symbols)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
@@ -100,13 +127,7 @@ class PieceCodec:
                 pair = symbols[previous] + piece
                 if pair in costs:
                     heappush(agenda, (costs[pair], previous, left, pair))
-        out: list[int] = []
-        for symbol in filter(None, symbols):
-            if symbol in self.ids:
-                out.append(self.ids[symbol])
-            else:
-                out.extend(self.bytes[byte] for byte in symbol.encode())
-        return out
+        return [symbol for symbol in symbols if symbol]
 
     @staticmethod
     def parts(text: str) -> list[str]:
