@@ -76,8 +76,8 @@ def gate_open_intervals(commands: DataFrame, key: str, ts: str, duration_ms: str
                    F.struct(plus_ms(ts, F.col(duration_ms)).alias("_t"), F.lit(0).alias("_rank")))
     events = commands.select(F.col(key), F.col(id_col).alias("_id"), F.explode(both).alias("_e")) \
         .select(key, "_e._t", "_e._rank", "_id")
-    scanned = ordered_scan(events, [F.col("_t").desc(), F.col("_rank").desc(), F.col("_id").desc()],
-                           [Running("last", "_t", "_next_t", inclusive=False)], keys=[key])
+    scanned = ordered_scan(events, ["_t", "_rank", "_id"], [Running("min", "_t", "_next_t", inclusive=False)],
+                           keys=[key], descending=True)
     return (scanned.where((F.col("_rank") == 1) & (F.col("_next_t") > F.col("_t")))
             .select(key, F.col("_t").alias("start"), F.col("_next_t").alias("end")))
 
@@ -91,7 +91,7 @@ def merged_intervals(commands: DataFrame, key: str, ts: str, duration_ms: str, i
     flagged = first.withColumn(
         "_group_start", F.when(F.col("_prev_end").isNull() | (F.col("start") > F.col("_prev_end")), F.col("start")))
     second = ordered_scan(flagged.drop("_prev_end"), ["start", "end", "_id"],
-                          [Running("last", "_group_start", "_group")], keys=[key])
+                          [Running("max", "_group_start", "_group")], keys=[key])
     return second.groupBy(key, "_group").agg(F.max("end").alias("end")).withColumnRenamed("_group", "start")
 
 
@@ -104,8 +104,8 @@ def level_episodes(samples: DataFrame, ts: str, id_col: str, level: str, high: s
     """
     tagged = samples.select(F.col(ts).alias("_t"), F.col(id_col).alias("_id"), F.col(level).alias("_level"))
     tagged = tagged.withColumn("_low_t", F.when(F.col("_level") != high, F.col("_t")))
-    scanned = ordered_scan(tagged, [F.col("_t").desc(), F.col("_id").desc()],
-                           [Running("last", "_low_t", "_next_low", inclusive=False)])
+    scanned = ordered_scan(tagged, ["_t", "_id"], [Running("min", "_low_t", "_next_low", inclusive=False)],
+                           descending=True)
     return (scanned.where(F.col("_level") == high).groupBy("_next_low")
             .agg(F.min("_t").alias("start")).withColumnRenamed("_next_low", "end")
             .select("start", "end"))

@@ -1,47 +1,40 @@
 """Running aggregates over a global or per-key order, split across many tasks.
 
 A running value in arrival order (a watermark, a running maximum, a count so
-far) is a prefix scan. ``Window.orderBy`` without ``partitionBy`` would move
-every row to one task, and ``partitionBy(key)`` puts a hot key in one task.
-``ordered_scan`` instead:
+far) needs everything that came before. ``Window.orderBy`` without
+``partitionBy`` would move every row to one task, and ``partitionBy(key)`` puts a
+hot key in one task. ``ordered_scan`` cuts the order into slots instead:
 
-1. range-partitions the rows on ``keys + order`` (Spark samples the order, so a
-   hot key or a burst of equal times is spread over several partitions) and
-   sorts each partition;
-2. checkpoints that layout, so partition numbers stay fixed across the jobs
-   below and after an executor is lost;
-3. reduces each partition to a one-row summary (state of its last key), an
-   Arrow-compute aggregate over that key's rows;
-4. chains the summaries in partition order on the driver; there is one row per
-   partition, so this is bounded by the partition count, not by the data;
-5. scans each partition with Arrow batches, starting from the carried state.
+1. every slot is reduced to one row, with partial aggregates before the shuffle;
+2. a window over these few rows gives what precedes each slot;
+3. that row joins the slot as its first one, and a window per slot does the rest.
+
+The slots of a global order are many themselves, so they are cut into longer
+slots in the same way. All of it is one lazy plan of Spark's own operators.
 
 Supported running kinds: ``max``, ``min``, ``last`` (last non-null value),
 ``first`` (value of the key's first row), ``count`` (rows), ``sum`` (nulls
-count as nothing) and ``argmax``
-(columns of the row holding the largest value, earliest on ties). Each can be
-inclusive (this row counted) or exclusive (strictly earlier rows only), except
-``argmax`` and ``first``, which are inclusive.
+count as nothing) and ``argmax`` (columns of the row holding the largest value,
+earliest on ties). Each can be inclusive (this row counted) or exclusive
+(strictly earlier rows only), except ``argmax`` and ``first``, which are inclusive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.session import checkpoint_dir
-
-# Column that holds the stored partition of each row while a scan runs
-PARTITION = "__partition"
 KINDS = ("max", "min", "last", "first", "count", "sum", "argmax")
+MERGES = {"max": F.max, "min": F.min, "last": F.max, "first": F.min, "count": F.sum, "sum": F.sum, "argmax": F.max}
+
+# Slot lengths as powers of two: microseconds (about 1 s and 67 s) or values of an integer column
+TIME_SLOT_BITS, KEYED_TIME_SLOT_BITS, NUMBER_SLOT_BITS = 20, 26, 12
+LONGER_SLOT_BITS = 22
+CARRIED = "__carried"
 
 
 @dataclass(frozen=True)
@@ -67,421 +60,86 @@ class Running:
             raise ValueError(f"{self.kind} is inclusive only")
 
 
-# ---------------------------------------------------------------------------
-# Arrow <-> pandas value handling. Timestamps are scanned as int64 microseconds.
-
-_NULLABLE = {
-    pa.int64(): pd.Int64Dtype(),
-    pa.int32(): pd.Int32Dtype(),
-    pa.float64(): pd.Float64Dtype(),
-    pa.float32(): pd.Float32Dtype(),
-    pa.bool_(): pd.BooleanDtype(),
-}
-
-
-def _to_series(arr: pa.Array) -> pd.Series:
-    if pa.types.is_timestamp(arr.type):
-        arr = pc.cast(arr, pa.int64())
-    if isinstance(arr, pa.ChunkedArray):
-        arr = arr.combine_chunks()
-    return arr.to_pandas(types_mapper=_NULLABLE.get)
-
-
-def _to_arrow(values: pd.Series, typ: pa.DataType) -> pa.Array:
-    if pa.types.is_timestamp(typ):
-        ints = pa.array(values.astype("Int64"), type=pa.int64())
-        return ints.cast(typ)
-    if pa.types.is_string(typ) or pa.types.is_large_string(typ):
-        return pa.array(values.astype(object).where(values.notna(), None).tolist(), type=typ)
-    return pa.array(values, type=typ, from_pandas=True)
-
-
-def _scalar(v):
-    """Plain Python value (``None`` for missing) from a pandas cell."""
-    if v is None or v is pd.NA:
-        return None
-    if isinstance(v, float) and np.isnan(v):
-        return None
-    if isinstance(v, np.generic):
-        return v.item()
-    return v
-
-
-# ---------------------------------------------------------------------------
-# State of one running output for the current key: (has, value, payload tuple).
-
-def _combine(kind: str, a, b):
-    """State after rows summarised by ``a`` followed by rows summarised by ``b``."""
-    if a is None:
-        return b
-    if b is None:
-        return a
-    ha, va, pa_ = a
-    hb, vb, pb = b
-    if kind in ("count", "sum"):
-        return (True, (va or 0) + (vb or 0), ())
-    if not ha:
-        return b
-    if not hb:
-        return a
-    if kind == "max":
-        return (True, max(va, vb), ())
-    if kind == "min":
-        return (True, min(va, vb), ())
-    if kind == "last":
-        return b
-    if kind == "first":
-        return a
-    if kind == "argmax":
-        return b if vb > va else a
-    raise ValueError(kind)
-
+def _number(df: DataFrame, column: str) -> Column:
+    """A timestamp or integer column as a bigint in the same order."""
+    is_time = isinstance(df.schema[column].dataType, T.TimestampType)
+    return F.unix_micros(column) if is_time else F.col(column).cast("bigint")
 
-def _segments(batch: pa.RecordBatch, keys: Sequence[str]):
-    """Segment number of each row (a new one whenever the key changes) and the key values."""
-    n = batch.num_rows
-    new_seg = np.zeros(n, dtype=bool)
-    if n:
-        new_seg[0] = True
-    first_key, last_key = [], []
-    for k in keys:
-        arr = batch.column(batch.schema.get_field_index(k))
-        first_key.append(arr[0].as_py())
-        last_key.append(arr[n - 1].as_py())
-        if n > 1:
-            changed = pc.fill_null(pc.not_equal(arr.slice(1), arr.slice(0, n - 1)), True)
-            new_seg[1:] |= changed.to_numpy(zero_copy_only=False)
-    seg = np.cumsum(new_seg) - 1
-    return seg, tuple(first_key), tuple(last_key)
-
-
-def _scan_one(spec: Running, batch: pa.RecordBatch, seg: np.ndarray, in_first: np.ndarray,
-              carry_state):
-    """Scan one output over a batch.
-
-    Returns (outputs: dict name -> pd.Series, end state of the last segment).
-    ``in_first`` marks rows whose key continues the carried state.
-    """
-    n = batch.num_rows
-    idx = pd.RangeIndex(n)
-    segs = pd.Series(seg, index=idx)
-    has_carry = carry_state is not None and carry_state[0]
-    cval = carry_state[1] if carry_state is not None else None
 
+def _state(df: DataFrame, spec: Running, order_by: Sequence[str]) -> Column:
+    """What a row adds to ``spec``, in a form that ``MERGES`` can combine in any order."""
     if spec.kind == "count":
-        inc = segs.groupby(seg).cumcount().astype("int64") + 1
-        if carry_state is not None:
-            inc = inc + np.where(in_first, int(cval or 0), 0)
-        out = inc if spec.inclusive else inc - 1
-        end = (True, int(inc.iloc[-1]), ())
-        return {spec.alias: out.astype("Int64")}, end
-
-    v = _to_series(batch.column(batch.schema.get_field_index(spec.column)))
-    v.index = idx
-
-    if spec.kind == "sum":
-        inc = v.fillna(0).groupby(seg).cumsum()
-        if carry_state is not None and cval is not None:
-            inc = inc.where(~in_first, inc + cval)
-        out = inc if spec.inclusive else inc - v.fillna(0)
-        return {spec.alias: out}, (True, _scalar(inc.iloc[-1]), ())
-
-    if spec.kind in ("max", "min"):
-        run = v.groupby(seg).cummax() if spec.kind == "max" else v.groupby(seg).cummin()
-        run = run.groupby(seg).ffill()
-        if has_carry:
-            first_part = run[in_first]
-            if spec.kind == "max":
-                better = (first_part >= cval).fillna(False).astype(bool)
-            else:
-                better = (first_part <= cval).fillna(False).astype(bool)
-            run.loc[in_first] = first_part.where(better, cval)
-        if spec.inclusive:
-            out = run
-        else:
-            out = run.groupby(seg).shift(1)
-            if has_carry:
-                first_rows = np.zeros(n, dtype=bool)
-                first_rows[0] = True
-                out.loc[first_rows & in_first] = cval
-        end_v = _scalar(run.iloc[-1])
-        return {spec.alias: out}, (end_v is not None, end_v, ())
-
-    if spec.kind == "last":
-        run = v.groupby(seg).ffill()
-        if has_carry:
-            run.loc[in_first] = run[in_first].where(run[in_first].notna(), cval)
-        if spec.inclusive:
-            out = run
-        else:
-            out = run.groupby(seg).shift(1)
-            if has_carry:
-                first_rows = np.zeros(n, dtype=bool)
-                first_rows[0] = True
-                out.loc[first_rows & in_first] = cval
-        end_v = _scalar(run.iloc[-1])
-        return {spec.alias: out}, (end_v is not None, end_v, ())
-
+        return F.lit(1).cast("bigint")
+    value = F.col(spec.column)
     if spec.kind == "first":
-        starts = np.flatnonzero(np.r_[True, seg[1:] != seg[:-1]]) if n else np.array([], int)
-        start_of = starts[seg]
-        out = v.iloc[start_of].reset_index(drop=True)
-        out.index = idx
-        if carry_state is not None and carry_state[0]:
-            out = out.astype(object)
-            out.loc[in_first] = cval
-        end_v = _scalar(out.iloc[-1])
-        return {spec.alias: out}, (True, end_v, ())
-
-    if spec.kind == "argmax":
-        pay_cols = list(spec.payload.items())
-        pays = []
-        for _, col in pay_cols:
-            s = _to_series(batch.column(batch.schema.get_field_index(col)))
-            s.index = idx
-            pays.append(s)
-        run = v.groupby(seg).cummax().groupby(seg).ffill()
-        before = run.groupby(seg).shift(1)
-        if has_carry:
-            first_rows = np.zeros(n, dtype=bool)
-            first_rows[0] = True
-            bf = before[in_first]
-            bf = bf.where(~(bf.isna() | (bf < cval).fillna(False)), cval)
-            before.loc[in_first] = bf
-        record = v.notna() & (before.isna() | (v > before).fillna(False))
-        record = record.astype(bool)
-        rec_pos = pd.Series(np.where(record.to_numpy(), np.arange(n), -1), index=idx)
-        rec_pos = rec_pos.where(rec_pos >= 0).groupby(seg).ffill()
-        found = rec_pos.notna().to_numpy()
-        pos = rec_pos.fillna(0).astype("int64").to_numpy()
-        outs = {}
-        use_carry = (~found) & in_first & has_carry
-        for (name, _), s in zip(pay_cols, pays):
-            vals = s.iloc[pos].reset_index(drop=True).astype(object)
-            vals.index = idx
-            vals = vals.where(found, None)
-            if use_carry.any():
-                ci = [c for c, _ in pay_cols].index(name)
-                vals.loc[use_carry] = carry_state[2][ci]
-            outs[name] = vals
-        if found[-1]:
-            end = (True, _scalar(v.iloc[pos[-1]]), tuple(_scalar(s.iloc[pos[-1]]) for s in pays))
-        elif bool(use_carry[-1]):
-            end = carry_state
-        else:
-            end = (False, None, tuple(None for _ in pays))
-        return outs, end
-
-    raise ValueError(spec.kind)
-
-
-def _slice_state(spec: Running, batch: pa.RecordBatch, start: int):
-    """Inclusive state of ``spec`` over rows ``start:`` of ``batch``, all of one key, with Arrow compute."""
-    n = batch.num_rows - start
-    if spec.kind == "count":
-        return (True, n, ())
-
-    def column(name):
-        arr = batch.column(batch.schema.get_field_index(name)).slice(start)
-        return pc.cast(arr, pa.int64()) if pa.types.is_timestamp(arr.type) else arr
-
-    arr = column(spec.column)
-    if spec.kind == "sum":
-        total = pc.sum(arr).as_py()
-        return (True, total or 0, ())
-    if spec.kind in ("max", "min"):
-        v = (pc.max(arr) if spec.kind == "max" else pc.min(arr)).as_py()
-        return (v is not None, v, ())
+        return F.struct(*order_by, value.alias("value"))
     if spec.kind == "last":
-        valid = arr.drop_null()
-        return (True, valid[len(valid) - 1].as_py(), ()) if len(valid) else (False, None, ())
-    if spec.kind == "first":
-        return (True, arr[0].as_py(), ())
+        return F.when(value.isNotNull(), F.struct(*order_by, value.alias("value")))
     if spec.kind == "argmax":
-        top = pc.max(arr).as_py()
-        if top is None:
-            return (False, None, tuple(None for _ in spec.payload))
-        at = pc.index(arr, top).as_py()
-        return (True, top, tuple(column(c)[at].as_py() for c in spec.payload.values()))
-    raise ValueError(spec.kind)
-
+        earliest = [(-_number(df, c)).alias(f"order_{i}") for i, c in enumerate(order_by)]
+        return F.when(value.isNotNull(), F.struct(
+            value.alias("value"), *earliest, *(F.col(c).alias(name) for name, c in spec.payload.items())))
+    return value
 
-def _scan_batch(batch, keys, specs, carry):
-    """Scan a batch given the carry (key tuple, states) of everything before it."""
-    seg, first_key, last_key = _segments(batch, keys)
-    n = batch.num_rows
-    matches = carry is not None and (not keys or carry[0] == first_key)
-    in_first = (seg == 0) if matches else np.zeros(n, dtype=bool)
-    outputs = {}
-    ends = []
-    for i, spec in enumerate(specs):
-        state = carry[1][i] if matches else None
-        outs, end = _scan_one(spec, batch, seg, in_first, state)
-        outputs.update(outs)
-        ends.append(end)
-    single = bool(seg[-1] == 0)
-    return outputs, (last_key, ends), first_key, single
 
-
-def _output_fields(schema: T.StructType, specs: Sequence[Running]) -> list[T.StructField]:
-    fields = []
-    for s in specs:
-        if s.kind == "count":
-            fields.append(T.StructField(s.alias, T.LongType()))
-        elif s.kind == "argmax":
-            for name, col in s.payload.items():
-                fields.append(T.StructField(name, schema[col].dataType))
-        else:
-            fields.append(T.StructField(s.alias, schema[s.column].dataType))
-    return fields
-
-
-def _state_fields(schema: T.StructType, specs: Sequence[Running]) -> list[T.StructField]:
-    """Summary columns holding each output's state (timestamps as int64 micros)."""
-    def internal(dt):
-        return T.LongType() if isinstance(dt, (T.TimestampType, T.TimestampNTZType)) else dt
-
-    fields = []
-    for i, s in enumerate(specs):
-        fields.append(T.StructField(f"s{i}_has", T.BooleanType()))
-        vt = T.LongType() if s.kind == "count" else internal(schema[s.column].dataType)
-        fields.append(T.StructField(f"s{i}_v", vt))
-        for j, col in enumerate(s.payload.values()):
-            fields.append(T.StructField(f"s{i}_p{j}", internal(schema[col].dataType)))
-    return fields
+def _results(spec: Running, state: str) -> list[Column]:
+    if spec.kind == "argmax":
+        return [F.col(state)[name].alias(name) for name in spec.payload]
+    if spec.kind in ("first", "last"):
+        return [F.col(state)["value"].alias(spec.alias)]
+    if spec.kind in ("count", "sum"):
+        return [F.coalesce(state, F.lit(0)).alias(spec.alias)]
+    return [F.col(state).alias(spec.alias)]
 
 
-def partition_of(batch: pa.RecordBatch) -> int:
-    """Number of the stored partition that a batch comes from.
+def _run(rows: DataFrame, groups: list[list[str]], order: Sequence[str], merges: dict[str, Callable],
+         ends: dict[str, int], descending: bool) -> DataFrame:
+    """Replace each state by the merged states of the rows up to ``ends`` (0: this row, -1: the one before).
 
-    The number of the running task would not do: a union or coalesce changes it.
+    ``groups`` lists the grouping columns from the shortest slots to what the order runs over.
     """
-    return batch.column(PARTITION)[0].as_py()
-
-
-def _as_sort(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def ordered_scan(df: DataFrame, order_by: Sequence[Column | str], specs: Sequence[Running],
-                 keys: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+    group, *longer = groups
+    direction = F.desc if descending else F.asc
+    first = []
+    if longer:
+        totals = rows.groupBy(*dict.fromkeys(name for names in groups for name in names)).agg(
+            *(merge(state).alias(state) for state, merge in merges.items()))
+        before = _run(totals, longer, [group[-1]], merges, dict.fromkeys(merges, -1), descending)
+        rows = rows.withColumn(CARRIED, F.lit(False)).unionByName(
+            before.withColumn(CARRIED, F.lit(True)), allowMissingColumns=True)
+        first = [F.desc(CARRIED)]
+    window = Window.partitionBy(*group).orderBy(*first, *map(direction, order))
+    rows = rows.withColumns({
+        state: merge(state).over(window.rowsBetween(Window.unboundedPreceding, ends[state]))
+        for state, merge in merges.items()})
+    return rows.filter(~F.col(CARRIED)).drop(CARRIED) if longer else rows
+
+
+def ordered_scan(df: DataFrame, order_by: Sequence[str], specs: Sequence[Running], keys: Sequence[str] = (), *,
+                 descending: bool = False, slot_bits: int | None = None) -> DataFrame:
     """Add running columns over ``keys + order_by`` order; see the module docstring.
 
-    ``order_by`` must make the order total (end it with a unique id) for results
-    that do not depend on the partitioning. Key columns must not be null.
+    ``order_by`` must make the order total (end it with a unique id), and its
+    first column, a timestamp or an integer, decides the slot. ``descending``
+    turns the whole order round, for ``max``, ``min``, ``count`` and ``sum``. One
+    task holds the rows of a slot (of a key, if there are ``keys``), which is
+    2 ** ``slot_bits`` microseconds or values long.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    specs = list(specs)
-    keys = list(keys)
-    n_parts = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k) for k in keys] + [_as_sort(c) for c in order_by]
-    ordered = (df.repartitionByRange(n_parts, *sort_cols)
-               .sortWithinPartitions(*sort_cols)
-               .withColumn(PARTITION, F.spark_partition_id())
-               .checkpoint(eager=True))
-    schema = T.StructType([f for f in ordered.schema if f.name != PARTITION])
-
-    key_fields = [schema[k] for k in keys]
-    summary_schema = T.StructType(
-        [T.StructField("pid", T.IntegerType()), T.StructField("rows", T.LongType()),
-         T.StructField("single", T.BooleanType())]
-        + [T.StructField(f"first_{i}", f.dataType) for i, f in enumerate(key_fields)]
-        + [T.StructField(f"last_{i}", f.dataType) for i, f in enumerate(key_fields)]
-        + _state_fields(schema, specs)
-    )
-    summary_arrow = _arrow_schema(summary_schema)
-
-    def summarize(batches):
-        pid, first_key, last_key, states = -1, None, None, None
-        single, rows = True, 0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            pid = partition_of(batch)
-            seg, fk, lk = _segments(batch, keys)
-            continuing = last_key is not None and (not keys or fk == last_key)
-            if first_key is None:
-                first_key = fk
-            if seg[-1] == 0 and continuing:
-                states = [_combine(s.kind, old, _slice_state(s, batch, 0)) for s, old in zip(specs, states)]
-            else:
-                start = int(np.flatnonzero(seg == seg[-1])[0])
-                states = [_slice_state(s, batch, start) for s in specs]
-                if last_key is not None or seg[-1] > 0:
-                    single = False
-            last_key = lk
-            rows += batch.num_rows
-        row = {"pid": pid, "rows": rows, "single": single}
-        for i in range(len(keys)):
-            row[f"first_{i}"] = first_key[i] if first_key else None
-            row[f"last_{i}"] = last_key[i] if last_key else None
-        for i, s in enumerate(specs):
-            st = states[i] if states else None
-            row[f"s{i}_has"] = bool(st[0]) if st else False
-            row[f"s{i}_v"] = st[1] if st else None
-            for j in range(len(s.payload)):
-                row[f"s{i}_p{j}"] = st[2][j] if st and st[2] else None
-        yield pa.RecordBatch.from_pylist([row], schema=summary_arrow)
-
-    summary = ordered.mapInArrow(summarize, summary_schema).collect()
-    carries = _chain(summary, keys, specs)
-
-    out_schema = T.StructType(schema.fields + _output_fields(schema, specs))
-
-    def scan(batches):
-        carry, started = None, False
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if not started:
-                carry, started = carries.get(partition_of(batch)), True
-            batch = batch.drop_columns([PARTITION])
-            outputs, carry, _, _ = _scan_batch(batch, keys, specs, carry)
-            arrays = list(batch.columns)
-            names = list(batch.schema.names)
-            for s in specs:
-                if s.kind == "argmax":
-                    for name, col in s.payload.items():
-                        arrays.append(_to_arrow(outputs[name], batch.schema.field(col).type))
-                        names.append(name)
-                elif s.kind == "count":
-                    arrays.append(_to_arrow(outputs[s.alias], pa.int64()))
-                    names.append(s.alias)
-                else:
-                    arrays.append(_to_arrow(outputs[s.alias], batch.schema.field(s.column).type))
-                    names.append(s.alias)
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-    return ordered.mapInArrow(scan, out_schema)
-
-
-def _chain(summary, keys, specs):
-    """Carry-in (key tuple, states) for every partition, from the per-partition summaries."""
-    carries = {}
-    prev = None
-    for row in sorted(summary, key=lambda r: r["pid"]):
-        pid = row["pid"]
-        if not row["rows"]:
-            carries[pid] = prev
-            continue
-        first_key = tuple(row[f"first_{i}"] for i in range(len(keys)))
-        last_key = tuple(row[f"last_{i}"] for i in range(len(keys)))
-        incoming = prev if (prev is not None and (not keys or prev[0] == first_key)) else None
-        carries[pid] = incoming
-        own = []
-        for i, s in enumerate(specs):
-            pay = tuple(row[f"s{i}_p{j}"] for j in range(len(s.payload)))
-            own.append((bool(row[f"s{i}_has"]), row[f"s{i}_v"], pay))
-        if incoming is not None and (not keys or row["single"]):
-            states = [_combine(s.kind, incoming[1][i], own[i]) for i, s in enumerate(specs)]
-        else:
-            states = own
-        prev = (last_key, states)
-    return carries
-
-
-def _arrow_schema(schema: T.StructType) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(schema)
+    if descending and any(s.kind in ("first", "last", "argmax") for s in specs):
+        raise ValueError("first, last and argmax follow the ascending order only")
+    if slot_bits is None:
+        is_time = isinstance(df.schema[order_by[0]].dataType, T.TimestampType)
+        slot_bits = (KEYED_TIME_SLOT_BITS if keys else TIME_SLOT_BITS) if is_time else NUMBER_SLOT_BITS
+    # never negative, so that the longest slot of a global order holds everything; nulls come first
+    place = F.coalesce(_number(df, order_by[0]) + F.lit(1 << 62), F.lit(0))
+    lengths = [slot_bits] if keys else [slot_bits, slot_bits + LONGER_SLOT_BITS, 63]
+    slots = {f"__slot_{i}": F.shiftright(place, bits) for i, bits in enumerate(lengths)}
+    groups = [[*keys, "__slot_0"], [*keys]] if keys else [[name] for name in slots]
+
+    states = {f"__state_{i}": spec for i, spec in enumerate(specs)}
+    rows = df.select("*", *(slot.alias(name) for name, slot in slots.items()),
+                     *(_state(df, spec, order_by).alias(state) for state, spec in states.items()))
+    scanned = _run(
+        rows, groups, order_by, {state: MERGES[spec.kind] for state, spec in states.items()},
+        {state: 0 if spec.inclusive else -1 for state, spec in states.items()}, descending)
+    return scanned.select(*df.columns, *(c for state, spec in states.items() for c in _results(spec, state)))

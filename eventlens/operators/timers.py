@@ -24,9 +24,19 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventlens.functions.time import MICROS_PER_MS
-from eventlens.operators.scan import PARTITION, partition_of
 from eventlens.session import checkpoint_dir
 
+# Column that holds the stored partition of each row while the chains are followed
+PARTITION = "__partition"
+
+
+def partition_of(batch: pa.RecordBatch) -> int:
+    """Number of the stored partition that a batch comes from.
+
+    The number of the running task would not do: a union or coalesce changes it.
+    """
+    return batch.column(PARTITION)[0].as_py()
+
 
 def _key_runs(batch: pa.RecordBatch, key: str):
     keys = batch.column(batch.schema.get_field_index(key))

@@ -20,7 +20,7 @@ from eventlens.functions.time import plus_ms, window_end, window_start
 from eventlens.operators.scan import Running, ordered_scan
 
 
-def with_watermark(df: DataFrame, ts_col: str, arrival_order: Sequence[str | Column],
+def with_watermark(df: DataFrame, ts_col: str, arrival_order: Sequence[str],
                    delay_ms: int, out_col: str = "watermark") -> DataFrame:
     """Add the watermark each row meets, over all keys together."""
     scanned = ordered_scan(df, arrival_order, [Running("max", ts_col, "_max_before", inclusive=False)])
@@ -28,7 +28,7 @@ def with_watermark(df: DataFrame, ts_col: str, arrival_order: Sequence[str | Col
             .drop("_max_before"))
 
 
-def with_source_watermarks(df: DataFrame, ts_col: str, arrival_order: Sequence[str | Column],
+def with_source_watermarks(df: DataFrame, ts_col: str, arrival_order: Sequence[str],
                            source_col: str, sources: Sequence[str], delay_ms: int = 0,
                            out_col: str = "watermark") -> DataFrame:
     """Watermark of a union of inputs: the smallest of the inputs' own watermarks.

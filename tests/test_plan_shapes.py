@@ -13,17 +13,16 @@ COLUMN_ONLY = [
     actions.click_browse_interval_join, actions.action_window_join, logins.failed_login_triples,
     logins.failed_login_repeats, orders.order_paid_in_time, orders.order_payment_timeout,
     text.line_tokenize, ticks.tick_source_union, ticks.event_time_followup, alerts.smoke_level_classify,
-    alerts.name_co_flat_map,
+    alerts.name_co_flat_map, readings.watermark_trace, readings.reading_disorder_audit,
+    readings.sensor_window_report, readings.late_window_updates, readings.running_max_temperature,
+    readings.running_max_reading, ticks.tick_window_count, ticks.union_watermark_trace, text.word_running_count,
+    alerts.smoke_temperature_alert, alerts.sensor_switch_gate, alerts.sensor_switch_gate_extended,
 ]
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas",
                 "PythonUDF")
 
 ALL_BATCH = COLUMN_ONLY + [
-    readings.watermark_trace, readings.reading_disorder_audit, readings.sensor_window_report,
-    readings.late_window_updates, readings.running_max_temperature, readings.running_max_reading,
-    ticks.tick_window_count, ticks.union_watermark_trace, text.word_running_count,
-    alerts.smoke_temperature_alert, alerts.sensor_switch_gate, alerts.sensor_switch_gate_extended,
     alerts.rising_temperature_alert, alerts.periodic_reading_count,
 ]
 

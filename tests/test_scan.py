@@ -1,4 +1,4 @@
-"""The ordered scan against a sequential loop, with tiny Arrow batches and many partitions."""
+"""The ordered scan against a sequential loop, with slots of a few rows."""
 
 import os
 import random
@@ -56,22 +56,17 @@ def _expected(rows, keyed):
 @pytest.mark.parametrize("keyed", [False, True])
 def test_scan_matches_sequential_loop(spark, keyed):
     rows = _rows(7 if keyed else 11)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        df = spark.createDataFrame(rows, SCHEMA)
-        specs = [
-            Running("max", "ts", "max_before", inclusive=False),
-            Running("max", "ts", "max_incl"),
-            Running("last", "v", "last_before", inclusive=False),
-            Running("count", None, "n"),
-            Running("first", "ts", "first_ts"),
-            Running("argmax", "v", "best", payload={"best_id": "id"}),
-            Running("sum", "v", "total"),
-        ]
-        got = ordered_scan(df, ["t", "id"], specs, keys=["k"] if keyed else [],
-                           num_partitions=6).collect()
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    df = spark.createDataFrame(rows, SCHEMA)
+    specs = [
+        Running("max", "ts", "max_before", inclusive=False),
+        Running("max", "ts", "max_incl"),
+        Running("last", "v", "last_before", inclusive=False),
+        Running("count", None, "n"),
+        Running("first", "ts", "first_ts"),
+        Running("argmax", "v", "best", payload={"best_id": "id"}),
+        Running("sum", "v", "total"),
+    ]
+    got = ordered_scan(df, ["t", "id"], specs, keys=["k"] if keyed else [], slot_bits=2).collect()
     want = _expected(rows, keyed)
     assert len(got) == len(rows)
     for r in got:
@@ -79,6 +74,15 @@ def test_scan_matches_sequential_loop(spark, keyed):
         assert got_row == want[r.id], r
 
 
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_descending_scan_sees_later_rows_only(spark, keys):
+    rows = [("a", t, i, None, None) for i, t in enumerate([5, -9, 5, 1 << 40, -(1 << 40), 0, None])]
+    later = Running("min", "t", "next_t", inclusive=False)
+    got = ordered_scan(spark.createDataFrame(rows, SCHEMA), ["t", "id"], [later], keys, descending=True, slot_bits=1)
+    assert {r.id: r.next_t for r in got.collect()} == {
+        3: None, 2: 1 << 40, 0: 5, 5: 5, 1: 0, 4: -9, 6: -(1 << 40)}
+
+
 def test_scan_results_survive_coalesce_and_union(spark, data_root):
     from eventlens.plans import readings
 
