@@ -33,7 +33,7 @@ def line_bitmaps(docs: DataFrame, *, min_length: int = 20, min_documents: int =
         .select("doc_id", F.posexplode(F.split(ascii_lower(F.col("text")), "\n", -1)).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(STRIPPED)))
         .filter(F.char_length("line") >= min_length)
-        .select(F.xxhash64("line").alias("hash_a"), F.xxhash64("line", F.lit(1)).alias("hash_b"), "doc_id", "position")
+        .select(F.xxhash64("line").alias("hash_a"), F.xxhash64(F.lit(1), "line").alias("hash_b"), "doc_id", "position")
     )
     held = kept(
         lines.repartitionByRange("hash_a", "hash_b", "doc_id")
