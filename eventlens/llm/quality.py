@@ -140,7 +140,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, settings: Settings = Set
         .select("doc_id", F.col("quality").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(settings.sample_rows)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # the order decides what is learned, and ids that repeat in docs must not lift the bound
+    return texts.orderBy(F.xxhash64("text"), "doc_id", "label").limit(settings.sample_rows).select("text", "label")
 
 
 def held_out(doc_id):
