@@ -334,11 +334,10 @@ def smoke_alert_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Smoke-level temperature alerts with the level as keyless control state from a second stream.
 
-    A stream cannot be broadcast, so each micro-batch takes its smoke samples
-    plus the latest sample of all earlier micro-batches (a one-row control
-    table written per batch id), turns them into HIGH intervals and matches its
-    readings against them. A reading that arrives before the samples of its
-    time is judged with the samples seen so far and is not revised later.
+    Samples and readings may arrive in any order and any cut. A micro-batch
+    stores what it brings, then judges its own readings and again those that
+    its samples may change, which are the ones at or after its earliest sample.
+    The result takes the last decision on each reading.
     """
     from eventlens.operators import gates, routing
 
@@ -351,32 +350,51 @@ def smoke_alert_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
                 .where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("temperature").isNotNull())
                 .select(F.lit("reading").alias("_kind"), F.col("reading_id").alias("_id"), "ts",
                         F.lit(None).cast("double").alias("smoke"), "sensor_id", "temperature"))
-    control = f"{out}/_control"
-    control_schema = T.StructType([T.StructField("sample_id", T.LongType()), T.StructField("ts", T.TimestampType()),
-                                   T.StructField("level", T.StringType())])
 
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["_kind", "_id"]).persist()
+    def stored(batch: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Add the batch to what earlier ones stored under ``name`` and return all of it."""
+        batch.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+        return read_batches(spark, f"{out}/{name}", batch.schema).where(F.col("batch_id") <= batch_id)
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         try:
-            prior = read_batches(spark, control, control_schema).where(F.col("batch_id") < batch_id) \
-                .orderBy(F.col("ts").desc(), F.col("sample_id").desc()).limit(1).drop("batch_id")
-            levels = (batch.where(F.col("_kind") == "sample")
-                      .select(F.col("_id").alias("sample_id"), "ts", routing.level_of("smoke", 0.8).alias("level"))
-                      .unionByName(prior))
-            episodes = gates.level_episodes(levels, "ts", "sample_id", "level")
-            warm = batch.where((F.col("_kind") == "reading") & (F.col("temperature") > 0)) \
-                .select(F.col("_id").alias("reading_id"), "sensor_id", "ts", "temperature")
-            hits = gates.rows_inside(warm, episodes, "ts").withColumn(
-                "message", F.concat(F.lit("smoke is high at sensor "), F.col("sensor_id")))
-            hits.write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
-            levels.orderBy(F.col("ts").desc(), F.col("sample_id").desc()).limit(1) \
-                .write.mode("overwrite").parquet(f"{control}/batch_id={batch_id}")
+            levels = stored(
+                batch.where(F.col("_kind") == "sample")
+                .select(F.col("_id").alias("sample_id"), "ts", routing.level_of("smoke", 0.8).alias("level")),
+                "samples", batch_id)
+            warm = stored(
+                batch.where((F.col("_kind") == "reading") & (F.col("temperature") > 0))
+                .select(F.col("_id").alias("reading_id"), "sensor_id", "ts", "temperature"),
+                "readings", batch_id)
         finally:
             batch.unpersist()
-
-    run_to_end(samples.unionByName(readings).writeStream.foreachBatch(alert)
+        is_new = F.col("batch_id") == batch_id
+        changed_from = levels.where(is_new).agg(F.min("ts")).first()[0]
+        open_again = F.lit(False) if changed_from is None else F.col("ts") >= F.lit(changed_from)
+        affected = warm.where(is_new | open_again).drop("batch_id").distinct()
+        earliest = affected.agg(F.min("ts")).first()[0]
+        if earliest is None:
+            return
+        levels = levels.drop("batch_id").distinct()
+        before = levels.where(F.col("ts") < F.lit(earliest)).orderBy(F.desc("ts"), F.desc("sample_id")).limit(1)
+        episodes = gates.level_episodes(
+            levels.where(F.col("ts") >= F.lit(earliest)).unionByName(before), "ts", "sample_id", "level")
+        smoky = gates.rows_inside(affected, episodes, "ts").select("reading_id", F.lit(True).alias("alert"))
+        affected.join(smoky, "reading_id", "left").write.mode("overwrite").parquet(
+            f"{out}/decisions/batch_id={batch_id}")
+
+    run_to_end(samples.unionByName(readings).writeStream.foreachBatch(judge)
                .option("checkpointLocation", f"{out}/_checkpoint"))
-    return read_batches(spark, f"{out}/alerts").drop("batch_id")
+    decisions = read_batches(spark, f"{out}/decisions", T.StructType(
+        [T.StructField("reading_id", T.LongType()), *(f for f in SCHEMAS["readings"]
+                                                      if f.name in ("sensor_id", "ts", "temperature")),
+         T.StructField("alert", T.BooleanType())]))
+    last = decisions.groupBy("reading_id").agg(
+        F.max(F.struct("batch_id", "alert", "sensor_id", "ts", "temperature")).alias("last"))
+    return last.where("last.alert").select(
+        "reading_id", "last.sensor_id", "last.ts", "last.temperature",
+        F.concat(F.lit("smoke is high at sensor "), F.col("last.sensor_id")).alias("message"))
 
 
 def late_window_updates_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -41,16 +41,21 @@ def test_rising_alerts_across_batches_and_restart(spark, data_root, scratch):
 
 
 def test_switch_gate_stream_equals_batch(spark, data_root, scratch):
-    base = os.path.join(data_root, "sf0.001")
+    base = os.path.join(data_root, "sf0.01")
     got = stateful.sensor_switch_gate_stream(spark, base, out_dir=os.path.join(scratch, "out"))
     want = alerts.sensor_switch_gate(spark, base)
+    assert want.count() > 0
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "sensor_switch_gate_stream")
 
 
-def test_smoke_alert_stream_single_batch_equals_batch(spark, data_root, scratch):
-    base = os.path.join(data_root, "sf0.001")
-    got = stateful.smoke_alert_stream(spark, base, out_dir=os.path.join(scratch, "out"))
-    want = alerts.smoke_temperature_alert(spark, base)
+@pytest.mark.parametrize("files", [1, 4])
+def test_smoke_alerts_do_not_depend_on_the_files(spark, data_root, scratch, files):
+    for table in ("readings", "smoke_samples"):
+        spark.read.parquet(os.path.join(data_root, "sf0.01", f"{table}.parquet")).repartition(files) \
+            .write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    got = stateful.smoke_alert_stream(spark, scratch, out_dir=os.path.join(scratch, "out"), max_files_per_trigger=1)
+    want = alerts.smoke_temperature_alert(spark, scratch)
+    assert want.count() > 0
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "smoke_alert_stream")
 
 
