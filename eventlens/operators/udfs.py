@@ -9,9 +9,8 @@ Every one of them passes whole Arrow batches to pandas, never single rows:
 * ``rich_map``: a map with set-up once per task before the first row and
   tear-down once per task after the last row (``mapInPandas`` + ``finally``).
 * ``fold``: an accumulator with add/merge/result per group. Each Arrow batch
-  is folded into one partial per group in pandas, and Spark's own aggregate
-  merges the partials (map-side first), so a hot group never sends its rows to
-  one task.
+  is folded into one partial per group before the shuffle, so a hot group sends
+  a row per batch and not its rows to the task that merges it.
 * ``window_apply``: a function over key, window bounds and all rows of a window;
   tasks slice their sorted batches into windows.
 * ``keyed_process``: per-key logic with state (and timers kept in that state)
@@ -85,47 +84,50 @@ def rich_map(df: DataFrame, fn: Callable[[pd.DataFrame, Any], pd.DataFrame],
 class Accumulator:
     """A user fold in three vectorised parts.
 
-    ``add(rows, keys)`` turns a pandas batch into one partial row per key
-    present (the keys plus the ``state`` columns); ``merge`` names how Spark
-    combines partials of one key (``sum``, ``min`` or ``max`` per state
-    column); ``result(frame)`` turns merged rows into the output columns.
+    ``add(rows, keys)`` creates one partial row per key of a pandas batch (the
+    keys plus the ``state`` columns); ``merge(partials, keys)`` joins the partials
+    of each key into one and keeps the keys in order of appearance
+    (``groupby(keys, sort=False, dropna=False)`` does); ``result(frame)`` turns
+    merged rows into the output columns. Rows and partials come in any order, so
+    ``merge`` must not depend on it.
     """
 
     add: Callable[[pd.DataFrame, list], pd.DataFrame]
     state: dict[str, str]
-    merge: dict[str, str]
+    merge: Callable[[pd.DataFrame, list], pd.DataFrame]
     result: Callable[[pd.DataFrame], pd.DataFrame]
 
 
-_MERGES = {"sum": F.sum, "min": F.min, "max": F.max}
-
-
 def fold(df: DataFrame, keys: Sequence[str], acc: Accumulator, schema: T.StructType | str) -> DataFrame:
     """Fold each group of ``keys`` with ``acc``; ``schema`` is that of ``acc.result``'s output.
 
-    Partials are made per Arrow batch in Python, then merged by Spark's own
-    aggregate, which combines them on the map side before the shuffle, so a
-    hot group never sends its rows to one task.
+    Partials are made per Arrow batch where the rows are read. Those of a key then
+    stand together in one task, which merges them batch by batch and holds only
+    the last key's partial in between.
     """
     keys = list(keys)
-    key_fields = [df.schema[k] for k in keys]
-    partial_schema = T.StructType(key_fields + [T.StructField(n, T.DataType.fromDDL(t))
-                                                for n, t in acc.state.items()])
+    columns = keys + list(acc.state)
+    partial_schema = T.StructType([df.schema[k] for k in keys] + [T.StructField(n, T.DataType.fromDDL(t))
+                                                                  for n, t in acc.state.items()])
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if len(pdf):
-                yield acc.add(pdf, keys)[keys + list(acc.state)]
-
-    merged = df.mapInPandas(partials, partial_schema).groupBy(*keys).agg(
-        *[_MERGES[how](c).alias(c) for c, how in acc.merge.items()])
+                yield acc.add(pdf, keys)[columns]
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None  # more partials of this key may follow
         for pdf in batches:
             if len(pdf):
-                yield acc.result(pdf)
-
-    return merged.mapInPandas(finish, schema)
+                merged = acc.merge(pdf if last is None else pd.concat([last, pdf], ignore_index=True), keys)[columns]
+                last = merged.iloc[-1:]
+                if len(merged) > 1:
+                    yield acc.result(merged.iloc[:-1])
+        if last is not None:
+            yield acc.result(last)
+
+    return (df.mapInPandas(partials, partial_schema).repartition(*keys).sortWithinPartitions(*keys)
+            .mapInPandas(finish, schema))
 
 
 def window_apply(df: DataFrame, key: str, clock: str, size_ms: int,

@@ -65,26 +65,25 @@ def udtf_flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _mean_add(rows: pd.DataFrame, keys: list) -> pd.DataFrame:
-    """Partial (sum in hundredths of a degree, count) per key of one batch."""
-    hundredths = np.round(rows["temperature"] * 100).astype("int64")
-    part = rows.assign(_h=hundredths).groupby(keys, sort=False, dropna=False)["_h"].agg(["sum", "count"])
+    """Partial (sum, count) per key of one batch."""
+    part = rows.groupby(keys, sort=False, dropna=False)["temperature"].agg(["sum", "count"])
     return part.reset_index().rename(columns={"sum": "total", "count": "n"})
 
 
+def _mean_merge(partials: pd.DataFrame, keys: list) -> pd.DataFrame:
+    return partials.groupby(keys, sort=False, dropna=False, as_index=False)[["total", "n"]].sum()
+
+
 def _mean_result(merged: pd.DataFrame) -> pd.DataFrame:
-    return merged.assign(avg_temperature=(merged["total"] / 100.0) / merged["n"],
+    return merged.assign(avg_temperature=merged["total"] / merged["n"],
                          reading_count=merged["n"])[["sensor_id", "window_us", "avg_temperature", "reading_count"]]
 
 
-MEAN_ACCUMULATOR = udfs.Accumulator(_mean_add, {"total": "bigint", "n": "bigint"},
-                                    {"total": "sum", "n": "sum"}, _mean_result)
+MEAN_ACCUMULATOR = udfs.Accumulator(_mean_add, {"total": "double", "n": "bigint"}, _mean_merge, _mean_result)
 
 
 def udaf_fold(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataFrame:
-    """Mean temperature per sensor and arrival window from a (sum, count) accumulator.
-
-    Sums are kept in hundredths of a degree, so partial sums merge exactly.
-    """
+    """Mean temperature per sensor and arrival window from a (sum, count) accumulator."""
     df = load(spark, base_dir, "readings").where(
         F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("temperature").isNotNull())
     us = F.unix_micros("arrival")

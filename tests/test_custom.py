@@ -2,9 +2,11 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators.udfs import Accumulator, fold
 from eventlens.plans import actions, alerts, custom, readings
 from tests.oracle import assert_same_rows, spark_rows
 
@@ -39,6 +41,37 @@ def test_udaf_fold_equals_window_avg(spark, base):
     assert_same_rows(spark_rows(got), spark_rows(want), "udaf_fold")
 
 
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_fold_with_a_merge_of_its_own(spark, batch_rows):
+    """Mean and squared deviation merge by a formula that no built-in aggregate has."""
+    def add(rows, keys):
+        groups = rows.groupby(keys, sort=False, dropna=False)["v"]
+        return groups.agg(n="count", mean="mean", m2=lambda v: ((v - v.mean()) ** 2).sum()).reset_index()
+
+    def merge(partials, keys):
+        def joined(p):
+            mean = (p["n"] * p["mean"]).sum() / p["n"].sum()
+            return pd.Series({"n": p["n"].sum(), "mean": mean, "m2": (p["m2"] + p["n"] * (p["mean"] - mean) ** 2).sum()})
+        return partials.groupby(keys, sort=False, dropna=False)[["n", "mean", "m2"]].apply(joined).reset_index()
+
+    acc = Accumulator(add, {"n": "double", "mean": "double", "m2": "double"}, merge,
+                      lambda merged: merged.assign(variance=merged["m2"] / merged["n"])[["k", "mean", "variance"]])
+    df = spark.range(0, 500, 1, 7).select(
+        F.when(F.col("id") % 10 == 0, F.lit(None)).when(F.col("id") % 10 < 7, "hot").otherwise(
+            F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("k"),
+        (F.col("id") / 7 + 1e-9 * F.col("id")).alias("v"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    try:
+        got = {r.k: (r.mean, r.variance) for r in fold(df, ["k"], acc, "k string, mean double, variance double").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {r.k: (r.mean, r.variance) for r in df.groupBy("k").agg(
+        F.avg("v").alias("mean"), F.var_pop("v").alias("variance")).collect()}
+    assert got.keys() == want.keys() and len(want) > 10
+    for key, values in want.items():
+        assert got[key] == pytest.approx(values, rel=1e-12)
+
+
 def test_window_apply_equals_window_min_max(spark, base):
     got = custom.window_apply(spark, base)
     want = readings.window_min_max_temperature(spark, base)
