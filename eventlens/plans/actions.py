@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import MICROS_PER_MS
 from eventlens.operators import joins, routing
+from eventlens.operators.periods import active_periods
 from eventlens.sources.tables import load
 
 CHOSEN_ACTIONS = ("click", "browse")
@@ -72,3 +74,33 @@ SELECT c.user_id,
 FROM a c JOIN a b ON c.user_id = b.user_id AND c.wus = b.wus
 WHERE c.action = 'click' AND b.action = 'browse'
 """
+
+
+def user_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 600_000) -> DataFrame:
+    """Each user's sessions with the number of actions of each kind.
+
+    An action up to ``gap_ms`` after the user's previous one belongs to the same session.
+    """
+    kinds = {f"{kind}_count": F.col("action") == kind for kind in ("browse", "click", "cart", "share")}
+    sessions = active_periods(actions(spark, base_dir), "user_id", "ts", int(gap_ms) * MICROS_PER_MS + 1,
+                              {"action_count": F.lit(True), **kinds})
+    return sessions.withColumnsRenamed({"period_start": "session_start", "period_end": "session_end"})
+
+
+USER_SESSIONS_SQL = """
+WITH a AS (
+  SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY user_id ORDER BY ts, action_id))
+                     > 600000000, true) AS opens
+  FROM (SELECT DISTINCT ON (action_id) * FROM user_actions)
+), s AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY ts, action_id
+                                                ROWS UNBOUNDED PRECEDING) AS session
+  FROM a
+)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS action_count,
+       count(*) FILTER (WHERE action = 'browse') AS browse_count,
+       count(*) FILTER (WHERE action = 'click') AS click_count,
+       count(*) FILTER (WHERE action = 'cart') AS cart_count,
+       count(*) FILTER (WHERE action = 'share') AS share_count
+FROM s GROUP BY user_id, session
+"""

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import MICROS_PER_MS
+from eventlens.operators.scan import Running, ordered_scan
 from eventlens.operators.sequences import with_next_events
-from eventlens.sources.tables import load
+from eventlens.sources.tables import load, read_table
 
 WITHIN_MS = 5_000
 ORDER = ["ts", "login_id"]
@@ -79,3 +80,63 @@ s AS (
 SELECT user_id, login_id AS first_id, [login_id, id2, id3] AS login_ids, ts AS first_ts, ts3 AS last_ts
 FROM s WHERE id3 IS NOT NULL AND epoch_us(ts3) - epoch_us(ts) < 5000000
 """
+
+
+def login_incidents(spark: SparkSession, base_dir: str, within_ms: int = WITHIN_MS) -> DataFrame:
+    """Failed-login triples that share events, merged into incidents with the account's name.
+
+    ``breached`` tells whether the user's next event is a success less than ``within_ms`` after the incident.
+    """
+    event = ["login_id", "ip", "event_type", "ts"]
+    # the event after a triple comes less than two time bounds after its first one, if it is to count
+    seq = with_next_events(load(spark, base_dir, "login_events"), "user_id", ORDER, "ts", 2 * within_ms, 3, event)
+    second, third, after = F.col("next_1"), F.col("next_2"), F.col("next_3")
+    triples = seq.where(
+        (F.col("event_type") == "fail") & (second["event_type"] == "fail") & (third["event_type"] == "fail")
+        & _within("ts", third["ts"], within_ms)
+    ).select(
+        "user_id", "ts", "login_id", F.struct("ts", "login_id").alias("first"),
+        F.struct(third["ts"].alias("ts"), third["login_id"].alias("login_id")).alias("last"),
+        F.array(*(F.struct(e["login_id"].alias("login_id"), e["ip"].alias("ip"))
+                  for e in (F.struct("login_id", "ip"), second, third))).alias("fails"),
+        F.coalesce((after["event_type"] == "success")
+                   & (F.unix_micros(after["ts"]) - F.unix_micros(third["ts"]) < within_ms * MICROS_PER_MS),
+                   F.lit(False)).alias("breached"))
+    # a triple that begins after the end of all earlier ones opens an incident
+    reach = ordered_scan(triples, ORDER, [Running("max", "last", "reach", inclusive=False)], keys=["user_id"])
+    opening = reach.withColumn("opening", F.when(F.col("reach").isNull() | (F.col("first") > F.col("reach")), F.col("first")))
+    members = ordered_scan(opening, ORDER, [Running("max", "opening", "incident")], keys=["user_id"])
+    incidents = members.withColumn("fail", F.explode("fails")).groupBy("user_id", "incident").agg(
+        F.max("last")["ts"].alias("last_ts"), F.count_distinct("fail.login_id").alias("fail_count"),
+        F.count_distinct("fail.ip").alias("ip_count"), F.max_by("breached", "last").alias("breached"))
+    accounts = read_table(spark, base_dir, "accounts", ["user_id", "name"])
+    return incidents.join(accounts, "user_id", "left").select(
+        F.col("incident.login_id").alias("first_id"), "user_id", "name", F.col("incident.ts").alias("first_ts"),
+        "last_ts", "fail_count", "ip_count", "breached")
+
+
+LOGIN_INCIDENTS_SQL = """
+WITH e AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, login_id) AS place
+  FROM (SELECT DISTINCT ON (login_id) * FROM login_events)
+), s AS (
+  SELECT *, coalesce(event_type = 'fail' AND lead(event_type, 1) OVER w = 'fail' AND lead(event_type, 2) OVER w = 'fail'
+                     AND epoch_us(lead(ts, 2) OVER w) - epoch_us(ts) < 5000000, false) AS opens
+  FROM e WINDOW w AS (PARTITION BY user_id ORDER BY place)
+), m AS (
+  SELECT *, coalesce(lag(opens, 1) OVER w, false) AS opened_1, coalesce(lag(opens, 2) OVER w, false) AS opened_2,
+         lead(event_type) OVER w AS next_type, lead(ts) OVER w AS next_ts
+  FROM s WINDOW w AS (PARTITION BY user_id ORDER BY place)
+), g AS (
+  SELECT *, count(*) FILTER (WHERE opens AND NOT opened_1 AND NOT opened_2)
+              OVER (PARTITION BY user_id ORDER BY place ROWS UNBOUNDED PRECEDING) AS incident
+  FROM m WHERE opens OR opened_1 OR opened_2
+), i AS (
+  SELECT user_id, arg_min(login_id, place) AS first_id, min(ts) AS first_ts, max(ts) AS last_ts,
+         count(*) AS fail_count, count(DISTINCT ip) AS ip_count,
+         arg_max(coalesce(next_type = 'success' AND epoch_us(next_ts) - epoch_us(ts) < 5000000, false), place) AS breached
+  FROM g GROUP BY user_id, incident
+)
+SELECT first_id, user_id, name, first_ts, last_ts, fail_count, ip_count, breached
+FROM i LEFT JOIN accounts USING (user_id)
+"""

@@ -7,7 +7,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
 
-MODULES = ["readings", "ticks", "text", "actions", "logins", "orders", "alerts"]
+MODULES = ["readings", "ticks", "text", "actions", "logins", "orders", "alerts", "sites"]
 
 
 def _pairs():
