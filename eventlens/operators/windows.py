@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import window_end, window_start, window_label
 
+# Holds the digits of a double between 0.01 and 10 ** 19 in size
+EXACT = "decimal(38,18)"
+
 
 def with_window(df: DataFrame, clock: str, size_ms: int) -> DataFrame:
     return (df.withColumn("window_start", window_start(clock, size_ms))
@@ -22,8 +25,7 @@ def with_window(df: DataFrame, clock: str, size_ms: int) -> DataFrame:
 def exact_mean(value: Column | str) -> Column:
     """Mean with an exact decimal sum, so the result does not depend on row order."""
     v = F.col(value) if isinstance(value, str) else value
-    total = F.sum(v.cast("decimal(38,10)"))
-    return (total.cast("double") / F.count(v)).alias("mean")
+    return (F.sum(v.cast(EXACT)).cast("double") / F.count(v)).alias("mean")
 
 
 def window_aggregate(df: DataFrame, key: str, clock: str, size_ms: int,

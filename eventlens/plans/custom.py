@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from eventlens.functions.time import MICROS_PER_MS
 from eventlens.operators import udfs
+from eventlens.operators.ordered_folds import fold_in_order, smoothing
 from eventlens.sources.tables import load
 
 # ---------------------------------------------------------------------------
@@ -168,3 +169,14 @@ def keyed_process(spark: SparkSession, base_dir: str) -> DataFrame:
              "temperature double, arrival timestamp"
     out = udfs.keyed_process(tagged, "sensor_id", ["_t", "_rank", "_id"], SwitchGate, schema)
     return out.select("reading_id", "sensor_id", "ts", "temperature", "arrival")
+
+
+# ---------------------------------------------------------------------------
+# Fold that depends on the order of the rows
+
+
+def smoothed_temperature(spark: SparkSession, base_dir: str, weight: float = 0.2) -> DataFrame:
+    """Exponentially smoothed temperature after each reading of a sensor, in order of time."""
+    df = load(spark, base_dir, "readings", ["reading_id", "sensor_id", "ts", "temperature"]).where(
+        F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("temperature").isNotNull())
+    return fold_in_order(df, "sensor_id", ["ts", "reading_id"], smoothing("temperature", weight), "smoothed_temperature")

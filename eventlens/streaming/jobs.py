@@ -133,7 +133,7 @@ def window_avg_temperature_stream(spark: SparkSession, base_dir: str, out_dir: s
     """The per-sensor 5 s mean and count on the arrival clock, from readings read as a stream."""
     return arrival_window_stream(
         spark, base_dir, "window_avg_temperature_stream",
-        {"total": F.sum(F.col("temperature").cast("decimal(38,10)")), "n": F.count(F.lit(1))},
+        {"total": F.sum(F.col("temperature").cast(windows.EXACT)), "n": F.count(F.lit(1))},
         {"avg_temperature": F.sum("total").cast("double") / F.sum("n"), "reading_count": F.sum("n")},
         out_dir, size_ms, max_files_per_trigger)
 
