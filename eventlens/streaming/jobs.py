@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.operators import windows
 from eventlens.plans.readings import cold_side_output
@@ -241,57 +240,3 @@ def window_join_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
               .option("checkpointLocation", f"{out}/_checkpoint"))
     run_to_end(writer)
     return read_batches(spark, f"{out}/pairs").drop("batch_id")
-
-
-def event_time_followup_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                               offset_ms: int = 10_000, delay_ms: int = 60_000,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-key follow-ups ``ts + offset`` on a tick-line stream; equal (key, time) requests merge.
-
-    Merging keeps the pending follow-ups in state until the watermark passes them.
-    """
-    out = _folder(spark, "event_time_followup_stream", out_dir)
-    ticks = parse_ticks(table_stream(spark, base_dir, "tick_lines", max_files_per_trigger)).where("good")
-    follow = (ticks.select("key", (F.col("ts") + F.expr(f"INTERVAL {int(offset_ms)} MILLISECONDS")).alias("fire_ts"))
-              .withWatermark("fire_ts", f"{int(delay_ms)} milliseconds")
-              .dropDuplicates(["key", "fire_ts"]))
-    writer = (follow.writeStream.outputMode("append")
-              .foreachBatch(batch_writer({"followups": (f"{out}/followups", lambda b: b)}))
-              .option("checkpointLocation", f"{out}/_checkpoint"))
-    run_to_end(writer)
-    return read_batches(spark, f"{out}/followups").select("key", "fire_ts")
-
-
-def late_row_split_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Route readings behind the stream's watermark to a late table, the rest to the main table.
-
-    The watermark is the largest event time of all earlier micro-batches minus
-    1 ms (row order inside a micro-batch is not known to a stream). The
-    running maximum is kept in a small state table keyed by micro-batch, so a
-    re-run micro-batch sees the same watermark and rewrites the same rows.
-    """
-    out = _folder(spark, "late_row_split_stream", out_dir)
-    marks = f"{out}/_max_ts"
-    marks_schema = T.StructType([T.StructField("max_ts", T.TimestampType())])
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, marks, marks_schema).where(F.col("batch_id") < batch_id)
-        prior = seen.agg(F.max("max_ts")).first()[0]
-        rows = batch.where(F.col("ts").isNotNull())
-        if prior is None:
-            flagged = rows.withColumn("late", F.lit(False))
-        else:
-            wm = F.lit(prior) - F.expr("INTERVAL 1 MILLISECOND")
-            flagged = rows.withColumn("late", F.col("ts") < wm)
-        flagged = flagged.persist()
-        flagged.where(~F.col("late")).drop("late").write.mode("overwrite").parquet(f"{out}/main/batch_id={batch_id}")
-        flagged.where("late").drop("late").write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
-        flagged.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
-        flagged.unpersist()
-
-    stream = table_stream(spark, base_dir, "readings", max_files_per_trigger).dropDuplicates(["reading_id"])
-    run_to_end(stream.writeStream.foreachBatch(route).option("checkpointLocation", f"{out}/_checkpoint"))
-    main = read_batches(spark, f"{out}/main").withColumn("late", F.lit(False))
-    late = read_batches(spark, f"{out}/late", SCHEMAS["readings"]).withColumn("late", F.lit(True))
-    return main.unionByName(late).select("reading_id", "sensor_id", "ts", "arrival", "late")

@@ -256,18 +256,36 @@ def periodic_reading_count_stream(spark: SparkSession, base_dir: str, out_dir: s
                       lambda k: PeriodicMachine(k, period_ms), schema, "readings", "ts", finish)
 
 
+TRIPLE_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("first_id", T.LongType()),
+                              T.StructField("second_id", T.LongType()), T.StructField("third_id", T.LongType()),
+                              T.StructField("ip1", T.StringType()), T.StructField("ip2", T.StringType()),
+                              T.StructField("ip3", T.StringType()), T.StructField("first_ts", T.TimestampType()),
+                              T.StructField("third_ts", T.TimestampType())])
+
+
 def failed_login_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, within_ms: int = 5_000,
                         delay_ms: int = 600_000, max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """Three adjacent failed logins within ``within_ms`` on a login-event stream."""
     out = out_dir or run_folder(spark, "failed_login_stream")
     stream = table_stream(spark, base_dir, "login_events", max_files_per_trigger)
-    schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("first_id", T.LongType()),
-                           T.StructField("second_id", T.LongType()), T.StructField("third_id", T.LongType()),
-                           T.StructField("ip1", T.StringType()), T.StructField("ip2", T.StringType()),
-                           T.StructField("ip3", T.StringType()), T.StructField("first_ts", T.TimestampType()),
-                           T.StructField("third_ts", T.TimestampType())])
     return _run_keyed(spark, out, stream, "user_id", "ts", ["login_id"], delay_ms,
-                      lambda k: TripleFailMachine(k, within_ms), schema, "login_events", "ts", finish)
+                      lambda k: TripleFailMachine(k, within_ms), TRIPLE_SCHEMA, "login_events", "ts", finish)
+
+
+def failed_login_repeats_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, within_ms: int = 5_000,
+                                delay_ms: int = 30 * 86_400_000, max_files_per_trigger: int | None = None,
+                                finish: bool = True) -> DataFrame:
+    """Three successive failures of a user within ``within_ms``, whatever else lies between them, on a stream.
+
+    ``delay_ms`` must cover the disorder of the events. The default takes up to a month, and a user's failures
+    stay in the state for as long.
+    """
+    out = out_dir or run_folder(spark, "failed_login_repeats_stream")
+    stream = table_stream(spark, base_dir, "login_events", max_files_per_trigger).where("event_type = 'fail'")
+    matches = _run_keyed(spark, out, stream, "user_id", "ts", ["login_id"], delay_ms,
+                         lambda k: TripleFailMachine(k, within_ms), TRIPLE_SCHEMA, "login_events", "ts", finish)
+    return matches.select("user_id", "first_id", F.array("first_id", "second_id", "third_id").alias("login_ids"),
+                          "first_ts", F.col("third_ts").alias("last_ts"))
 
 
 def order_timeout_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, within_ms: int = 5_000,
@@ -395,35 +413,3 @@ def smoke_alert_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
     return last.where("last.alert").select(
         "reading_id", "last.sensor_id", "last.ts", "last.temperature",
         F.concat(F.lit("smoke is high at sensor "), F.col("last.sensor_id")).alias("message"))
-
-
-def late_window_updates_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                               size_ms: int = 5_000, delay_ms: int = 5_000, lateness_ms: int = 5_000,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-sensor event-time window counts that are written again whenever allowed late readings arrive.
-
-    The watermark allows ``delay + lateness``, so a window's state lives until
-    late readings can no longer join it; update mode writes a window's new
-    count in every micro-batch that changed it. Each write is one firing,
-    numbered in micro-batch order; the first is labelled ``first``.
-    """
-    out = out_dir or run_folder(spark, "late_window_updates_stream")
-    readings = (table_stream(spark, base_dir, "readings", max_files_per_trigger)
-                .where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
-                .withWatermark("ts", f"{int(delay_ms) + int(lateness_ms)} milliseconds")
-                .dropDuplicates(["reading_id", "ts"]))
-    counts = (readings.groupBy("sensor_id", F.window("ts", f"{int(size_ms)} milliseconds"))
-              .agg(F.count(F.lit(1)).alias("reading_count"))
-              .select("sensor_id", F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "reading_count"))
-    run_to_end(counts.writeStream.outputMode("update")
-               .foreachBatch(batch_writer({"firings": (f"{out}/firings", lambda b: b)}))
-               .option("checkpointLocation", f"{out}/_checkpoint"))
-    from pyspark.sql.window import Window
-
-    log = read_batches(spark, f"{out}/firings")
-    w = Window.partitionBy("sensor_id", "window_start").orderBy("batch_id")
-    fired = log.withColumn("firing", F.row_number().over(w))
-    return fired.select("sensor_id", "window_start", "window_end", "firing",
-                        F.when(F.col("firing") == 1, "first").otherwise("update result").alias("label"),
-                        "reading_count")

@@ -59,16 +59,8 @@ def test_smoke_alerts_do_not_depend_on_the_files(spark, data_root, scratch, file
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "smoke_alert_stream")
 
 
-def test_late_window_updates_stream_final_counts(spark, data_root, scratch):
-    from pyspark.sql import functions as F
-
-    from eventlens.plans import readings
-
-    base = os.path.join(data_root, "sf0.001")
-    got = stateful.late_window_updates_stream(spark, base, out_dir=os.path.join(scratch, "out"))
-    final = got.groupBy("sensor_id", "window_start").agg(F.max("reading_count").alias("n"))
-    # one micro-batch holds every reading, so each window's final count is its full count
-    want = readings.readings(spark, base, "sensor_id", "ts").groupBy(
-        "sensor_id", (F.unix_micros("ts") - F.unix_micros("ts") % 5000000).alias("w")).count()
-    assert final.count() == want.count()
-    assert final.agg(F.sum("n")).first()[0] == want.agg(F.sum("count")).first()[0]
+def test_failed_login_repeats_in_any_order_and_after_a_restart(spark, data_root, scratch):
+    base, got = _stream_twice(spark, data_root, scratch, "login_events", stateful.failed_login_repeats_stream)
+    want = logins.failed_login_repeats(spark, base)
+    assert want.count() > 0
+    assert_same_rows(spark_rows(got), spark_rows(want), "failed_login_repeats_stream")

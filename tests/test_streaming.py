@@ -13,7 +13,7 @@ from eventlens.plans import ticks as kplans
 from eventlens.streaming import jobs
 from tests.oracle import assert_same_rows, spark_rows
 
-ORDER = {"readings": "arrival", "text_lines": "line_id", "tick_lines": "arrival"}
+ORDER = {"readings": "arrival", "text_lines": "line_id", "tick_lines": "arrival", "login_events": "ip"}
 
 
 def _split(spark, src_base, staging, table, parts):
@@ -86,20 +86,12 @@ def test_window_avg_stream_restart(spark, data_root, scratch):
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "window_avg_stream")
 
 
-@pytest.mark.parametrize("job", [jobs.tick_window_count_stream, jobs.event_time_followup_stream])
-def test_tick_streams_run(spark, data_root, scratch, job):
+def test_tick_window_count_stream_runs(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
-    got = job(spark, base, out_dir=os.path.join(scratch, "out"))
+    got = jobs.tick_window_count_stream(spark, base, out_dir=os.path.join(scratch, "out"))
     assert got.count() > 0
 
 
-def test_event_time_followup_stream_equals_batch(spark, data_root, scratch):
-    base = os.path.join(data_root, "sf0.001")
-    got = jobs.event_time_followup_stream(spark, base, out_dir=os.path.join(scratch, "out"), delay_ms=10**9)
-    want = kplans.event_time_followup(spark, base)
-    assert_same_rows(spark_rows(got), spark_rows(want), "event_time_followup_stream")
-
-
 def test_interval_join_stream_equals_batch(spark, data_root, scratch):
     from eventlens.plans import actions
 
@@ -118,14 +110,6 @@ def test_window_join_stream_equals_batch(spark, data_root, scratch):
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "window_join_stream")
 
 
-def test_late_row_split_stream_single_batch_equals_batch_flags(spark, data_root, scratch):
-    base = os.path.join(data_root, "sf0.001")
-    got = jobs.late_row_split_stream(spark, base, out_dir=os.path.join(scratch, "out"))
-    # one micro-batch: no earlier batch, so nothing is late yet
-    assert got.where("late").count() == 0
-    assert got.count() == rplans.readings(spark, base, "ts").count()
-
-
 @pytest.mark.parametrize("stream_job,batch_job", [
     (jobs.window_min_max_temperature_stream, rplans.window_min_max_temperature),
     (jobs.window_min_temperature_stream, rplans.window_min_temperature),
