@@ -4,8 +4,8 @@ The control side (commands, smoke samples) is turned into disjoint or merged
 time intervals with ordered scans over that side only. The large side (the
 readings) is then matched against the intervals with an equi-join on
 ``(key, minute bucket)`` plus a range test, so it is never sorted and never
-compared with intervals outside its own bucket. When the bucketed interval
-table is small enough it is broadcast, after counting it.
+compared with intervals outside its own bucket. Spark broadcasts the intervals
+if they turn out to be small, and splits crowded buckets if not.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from eventlens.functions.time import MICROS_PER_MS, plus_ms
 from eventlens.operators.scan import Running, ordered_scan
 
 BUCKET_MS = 60_000
-# Largest bucketed interval table broadcast instead of shuffled (about 50 bytes a row, so ~20 MB).
-BROADCAST_ROWS = 400_000
 
 
 def _bucket(ts: str, width_ms: int = BUCKET_MS):
@@ -40,11 +38,9 @@ def rows_inside(rows: DataFrame, intervals: DataFrame, ts: str, start: str = "st
     Intervals with a null ``end`` are open-ended and there may be at most a few.
     """
     closed = intervals.where(F.col(end).isNotNull() & (F.col(end) > F.col(start)))
-    bucketed = _bucketed(closed, start, end, width_ms).select(
+    side = _bucketed(closed, start, end, width_ms).select(
         *([F.col(key).alias("_ikey")] if key else []), "_bucket",
         F.col(start).alias("_istart"), F.col(end).alias("_iend"))
-    n = bucketed.count()
-    side = F.broadcast(bucketed) if n <= BROADCAST_ROWS else bucketed
     probe = rows.withColumn("_bucket", _bucket(ts, width_ms))
     cond = ((probe["_bucket"] == side["_bucket"]) & (probe[ts] >= side["_istart"])
             & (probe[ts] < side["_iend"]))
