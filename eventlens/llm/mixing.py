@@ -8,7 +8,7 @@ so that a second run takes the same ones.
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Mapping
 
 import numpy as np
@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.storage import kept
+from eventlens.session import checkpoint_dir
 from eventlens.sources.tables import read_table
 
 DIMENSIONS = ("source", "lang", "form")
 TEMPER = {"source": 0.5, "lang": 0.7, "form": 0.8}
 KEPT_TOKENS = 0.7
-LEAST_SHARE = 0.002
+# More cells than this are fitted by Spark jobs, which take longer but have no limit
+CELLS_IN_MEMORY = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -53,19 +55,74 @@ def rake(tokens: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], share
     return chances
 
 
-def _common_values(cells: DataFrame, dimension: str, total: int) -> dict[str, float]:
-    """Share of each value that has ``LEAST_SHARE`` of the tokens, so 1 / ``LEAST_SHARE`` values at most."""
-    rows = cells.groupBy(dimension).agg(F.sum("tokens").alias("tokens")).filter(
-        F.col(dimension).isNotNull() & (F.col("tokens") >= max(total * LEAST_SHARE, 1))).collect()
-    return {row[dimension]: row["tokens"] / total for row in rows}
+def _fitted_here(cells: DataFrame, temper: Mapping[str, float], share: float) -> DataFrame:
+    """``cells`` with their ``chance``, fitted in memory."""
+    rows = cells.collect()
+    tokens = np.array([row["tokens"] for row in rows], dtype=float)
+    codes = np.empty((len(rows), len(DIMENSIONS)), dtype=np.int64)
+    targets = []
+    for place, d in enumerate(DIMENSIONS):
+        values: dict[str | None, int] = {}
+        codes[:, place] = [values.setdefault(row[d], len(values)) for row in rows]
+        sums = np.bincount(codes[:, place], tokens, len(values))
+        tempered = np.where(sums > 0, sums / max(tokens.sum(), 1), 0) ** temper[d]
+        targets.append(tempered / max(tempered.sum(), 1e-300))
+    chances = rake(tokens, codes, targets, share)
+    return cells.sparkSession.createDataFrame(
+        [(*(row[d] for d in DIMENSIONS), float(chance)) for row, chance in zip(rows, chances)],
+        ", ".join(f"{d} string" for d in DIMENSIONS) + ", chance double")
+
+
+def _with_sums(cells: DataFrame, dimension: str, amount: Column, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all cells that have the same value in ``dimension``."""
+    sums = cells.groupBy(F.col(dimension).alias("value")).agg(F.sum(amount).alias(name))
+    return cells.join(sums, F.col(dimension).eqNullSafe(F.col("value"))).drop("value")
+
+
+def fitted_in_tables(cells: DataFrame, temper: Mapping[str, float], share: float,
+                     rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """``cells`` with their ``chance``, by the steps of ``rake`` on any number of cells.
+
+    Each step reads the cells from one folder and writes them to another, both
+    made here beside the checkpoints. Unlike checkpoints, files tell Spark their real size, by which it
+    plans the next step's join.
+    """
+    spark = cells.sparkSession
+    folder = f"{checkpoint_dir(spark)}/mixing-{uuid.uuid4().hex}"
+    steps = 0
+
+    def stored(df: DataFrame) -> DataFrame:
+        nonlocal steps
+        steps += 1
+        path = f"{folder}/{steps % 2}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    cells = stored(cells.withColumns({"chance": F.lit(float(share)), "before": F.lit(float(share))}))
+    for d in DIMENSIONS:
+        tempered = F.pow(F.col("tokens") / F.lit(float(max(total, 1))), F.lit(temper[d]))
+        whole = cells.groupBy(d).agg(F.sum("tokens").alias("tokens")).agg(F.sum(tempered)).first()[0] or 1.0
+        goal = F.pow(F.col("sum") / F.lit(float(max(total, 1))), F.lit(temper[d])) * F.lit(share * total / whole)
+        cells = stored(_with_sums(cells, d, F.col("tokens"), "sum").withColumn(f"{d}_goal", goal).drop("sum"))
+    for _ in range(rounds):
+        for d in DIMENSIONS:
+            factor = F.when(F.col("now") > 0, F.col(f"{d}_goal") / F.col("now")).otherwise(1.0)
+            changed = {"chance": F.least(F.col("chance") * factor, F.lit(1.0))}
+            if d == DIMENSIONS[0]:
+                changed["before"] = F.col("chance")
+            cells = stored(_with_sums(cells, d, F.col("tokens") * F.col("chance"), "now").withColumns(changed).drop("now"))
+        if (cells.agg(F.max(F.abs(F.col("chance") - F.col("before")))).first()[0] or 0) < tolerance:
+            break
+    return cells.select(*DIMENSIONS, "chance")
 
 
 def sampling_chances(docs: DataFrame, temper: Mapping[str, float] = TEMPER, share: float = KEPT_TOKENS) -> DataFrame:
     """One row per document: ``doc`` (all its columns), ``form``, ``tokens``, ``chance`` and ``kept``.
 
     The target share of a value is its present share to the power ``temper``,
-    which lifts rare values and lowers common ones. Null values and those with less than
-    ``LEAST_SHARE`` of the tokens are treated as one value. A text without words
+    which lifts rare values and lowers common ones. Every source and language has
+    a target of its own, however rare; null counts as a value. A text without words
     has no tokens and is sampled as its cell is. Rows without an id have a
     chance but are left out. Repeated rows are decided alike; ``docs`` may have
     columns of any other name.
@@ -74,26 +131,14 @@ def sampling_chances(docs: DataFrame, temper: Mapping[str, float] = TEMPER, shar
         F.struct("*").alias("doc"), "doc_id", "source", "lang", word_count(F.col("text")).alias("tokens"),
     ).withColumn("form", form(F.col("tokens")))
     cells = kept(counted.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    common = {d: _common_values(cells, d, total) for d in DIMENSIONS}
-    pooled = {f"{d}_value": F.when(F.col(d).isin(list(common[d])), F.col(d)) for d in DIMENSIONS}
-
-    rows = cells.withColumns(pooled).groupBy(*pooled).agg(F.sum("tokens").alias("tokens")).collect()
-    values = {d: [*common[d], None] for d in DIMENSIONS}
-    codes = np.array([[values[d].index(row[f"{d}_value"]) for d in DIMENSIONS] for row in rows], dtype=np.int64)
-    targets = []
-    for d in DIMENSIONS:
-        shares = np.array([*common[d].values(), max(1 - math.fsum(common[d].values()), 0)]) ** temper[d]
-        targets.append(shares / max(shares.sum(), 1e-300))
-    chances = rake(np.array([row["tokens"] for row in rows], dtype=float), codes.reshape(-1, len(DIMENSIONS)), targets, share)
-
-    spark = docs.sparkSession
-    table = spark.createDataFrame(
-        [(*(row[name] for name in pooled), float(chance)) for row, chance in zip(rows, chances)],
-        ", ".join(f"{name}_cell string" for name in pooled) + ", chance double")
-    same = [F.col(name).eqNullSafe(F.col(f"{name}_cell")) for name in pooled]
+    if cells.count() <= CELLS_IN_MEMORY:
+        table = F.broadcast(_fitted_here(cells, temper, share))
+    else:
+        table = fitted_in_tables(cells, temper, share)
+    table = table.withColumnsRenamed({d: f"{d}_cell" for d in DIMENSIONS})
+    same = [F.col(d).eqNullSafe(F.col(f"{d}_cell")) for d in DIMENSIONS]
     number = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) / float(1 << 53)
-    return counted.withColumns(pooled).join(F.broadcast(table), same).select(
+    return counted.join(table, same).select(
         "doc", "form", "tokens", "chance",
         (F.col("doc_id").isNotNull() & (number < F.col("chance"))).alias("kept"))
 

@@ -157,6 +157,30 @@ def test_sampling_follows_the_chances(spark):
     assert mixing.sampling_chances(docs.limit(0)).collect() == []
 
 
+def test_every_source_has_its_own_target(spark):
+    rows = [(i, "word " * 100, "en", "hot" if i % 3 == 0 else f"small {i % 1000}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    chances = {r.source: r.chance for r in mixing.sampling_chances(docs).select("doc.source", "chance").collect()}
+    assert len(chances) == 1001 and 0.03 < chances.pop("hot") < 0.07
+    assert min(chances.values()) > 0.99
+
+
+def test_fitting_in_tables_equals_fitting_in_memory(spark, monkeypatch):
+    rnd = random.Random(3)
+    rows = [(i, "word " * rnd.choice((20, 200, 1500)), rnd.choice(("en", "en", "de", None)), rnd.choice("aaab") + rnd.choice(("", "c")))
+            for i in range(300)] + [(300, "", "en", "empty"), (301, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    chances = lambda: {r.doc_id: r.chance for r in mixing.sampling_chances(docs).select("doc.doc_id", "chance").collect()}
+    rake, tables = mixing.rake, mixing.fitted_in_tables
+    monkeypatch.setattr(mixing, "rake", lambda *given: rake(*given, rounds=3))
+    monkeypatch.setattr(mixing, "fitted_in_tables", lambda *given: tables(*given, rounds=3))
+    here = chances()
+    monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+    there = chances()
+    assert len(here) == len(there) == 302
+    assert np.allclose([here[i] for i in range(302)], [there[i] for i in range(302)], rtol=1e-9)
+
+
 # SentencePiece
 
 def test_pieces_equal_the_library_and_decode_back(spark):
