@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import sentencepiece
@@ -138,6 +139,15 @@ def test_licences_match_whatever_their_layout(spark):
     assert found == [(2, 0, "MIT"), (3, 2, "MIT")]
 
 
+def test_whole_licences_match_at_any_width_and_under_a_title(spark):
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(" ".join(part.split()), width) for part in text.strip().split("\n\n"))
+    heads = ["", "MIT License\n\nCopyright (c) 2001 A. Nobody\n\n", "The BSD 3-Clause License\n\n© A. Nobody\nAll rights reserved.\n\n",
+             "Copyright A. Nobody\n"]
+    cases = [(name, head + wrap(text, width)) for name, text in TEXTS.items() for head in heads for width in (*range(60, 81), 10_000)]
+    found = licenses.find_licenses(documents(spark, [text for _, text in cases])).filter("line = 0").collect()
+    assert {r.doc_id: r.license for r in found} == {i: name for i, (name, _) in enumerate(cases)}
+
+
 # mixing
 
 def test_raking_meets_all_marginals():
