@@ -93,3 +93,55 @@ def known_wordings() -> list[tuple[str, str]]:
         (license, subject + notice.format(name))
         for license, names in NAMES.items() for name in names for notice in NOTICES for subject in SUBJECTS
     ]
+
+# Digests of the canonical words of longer licences: whole, and for some also without what follows their terms
+DIGESTS = {
+    "Apache-2.0": [
+        "eb3febaea38a198a2f7e414a0fc71ba571445737e1305fa4b14eecab3f2bcbca",
+        "411624fc6b9071d41d6d636b67532a496ae5de62f758c80c1cc501c8e71fa6af",
+        "5ec18d4a694d77ae3abc16d2bb5534983b77a7b2804d734536b79177fa75ccfa",
+    ],
+    "CC0-1.0": [
+        "f75535fb4e31444d2378110b0a3c612e1e0c167e0c3da47458c276d8d1da63fc",
+    ],
+    "GFDL-1.2": [
+        "2bbbe3ce14a4ac560b8869177a31ba55bc013becab7b5de232929251bf608a94",
+    ],
+    "GFDL-1.3": [
+        "c3443334d8bafafea29f2d80d2d300de0483b6edab205cb846fe2a85111c2cdb",
+    ],
+    "GPL-1.0": [
+        "2880228a5def330e703d7a8cc5d177347c7b3f6f2919e4562c4a9102cd7929dd",
+        "4bcd677ebf338a769e2913557ebd17d24159e35c3bbce813e0cd5051be9cca85",
+        "2ca18734e6575a3ef4a7c6c8cb18313b7a83bfc187050b47212d186a16017475",
+    ],
+    "GPL-2.0": [
+        "375e442d6a038693186183164cfcbb9e1ff138622b00370043c3e59111f85b2d",
+        "f805ad5b33f446e53da333e8e4b5c88dd4e3dc0e2d59c46cdb36a04c010e9103",
+        "421b4cb0322a98728f90463c4b1cbb2c3fd19eeeb55ec25163970bf10feabfbd",
+    ],
+    "GPL-3.0": [
+        "d07c68ba18947907a110f2e0efc031eeed46ac5199e0b46ea348ae241c12ff67",
+        "efeb7267ba317a72bbc66b073591f822b0eba0406993ad73489072c1b5a1e394",
+        "5b156372a0c0ff18ac6b0aa0361cd4557877bb5b9093dff55c5fe25be6fcb942",
+    ],
+    "LGPL-2.0": [
+        "467064b51d628eb73216fe2263b23fb69c727d1895463a963dfc5fe89348d77f",
+        "ccfcf8dc50802bf0c159068cb78b794826f0c932029a25a5875420aafca3022d",
+        "e89b8ca04f7db87ef9051d22a7f393e82b8b656b9559d683fb220c8497371191",
+    ],
+    "LGPL-2.1": [
+        "a3f859cbc963582021808ada5b2fe67a527640065d11c8efbd2ffa26f97b53f1",
+        "da36578e5613255b2e2d1bd16903af058d08d833ba7a9731b6f2fc58aa0986c5",
+        "f1a79e5268f630b3885be3d7b9945cfbd9c47e50f45984101737609f95dc80f5",
+    ],
+    "LGPL-3.0": [
+        "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+    ],
+    "MPL-1.1": [
+        "06b06f4cb07a20c56ae5759093ad54c364812d1c04667365f0e295d0bd4a5b0d",
+    ],
+    "MPL-2.0": [
+        "f89964885b4672073f7aadb9c51a5af306651aa6f82f77713836765b70d0a24d",
+    ],
+}

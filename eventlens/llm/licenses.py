@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.license_texts import known_wordings
+from eventlens.llm.license_texts import DIGESTS, known_wordings
 from eventlens.sources.tables import read_table
 
 # The rest is matched against canonical words. Licences speak of copyright themselves, and any of their words can
@@ -20,7 +20,7 @@ OPENING_LINE = rf"(?m)\G\s*+(?:(?:copyright|c|all rights reserved)\b.*|(?:(?:{TI
 # What differs between editions of the GNU licences, and the line to fill in that they end with
 GNU_DETAILS = (
     r"\bcopyright\s+c\s+(?:(?:\d{4}\s+){1,9}free\s+software\s+foundation\s+inc\b(?:\s+http\s+fsf\s+org\b)?"
-    r"|(?:year|19yy|yyyy)\s+name\s+of\s+author\b)"
+    r"|(?:year|19yy|yyyy)\s+(?:name\s+of\s+author|your\s+name)\b)"
     r"|\b(?:51\s+franklin|59\s+temple|675\s+mass)\s[\w\s]{1,60}?\susa\b")
 # Spellings that mean the same, each with the one that stands for it. Words are split rather than joined,
 # because a line can end at a hyphen
@@ -73,7 +73,11 @@ def find_licenses(docs: DataFrame, wordings: Sequence[tuple[str, str]] | None =
     do titles, copyright statements and line breaks in a whole text. Null and empty texts match nothing. Repeated rows match alike;
     other columns are ignored. ``wordings`` are pairs of a licence and its text.
     """
-    known = known_digests(docs.sparkSession, wordings or known_wordings())
+    spark = docs.sparkSession
+    known = known_digests(spark, wordings or known_wordings())
+    if not wordings:
+        longer = [(digest, license) for license, digests in DIGESTS.items() for digest in digests]
+        known = known.unionByName(spark.createDataFrame(longer, "digest string, license string"))
     text = canonical(F.col("text"))
     passages = docs.select("doc_id", text.alias("wording")).select(
         "doc_id", F.posexplode(F.concat(F.array(body(F.col("wording"))), F.split("wording", "\n", -1))).alias("line", "passage"))

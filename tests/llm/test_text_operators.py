@@ -5,8 +5,10 @@ import os
 import random
 import re
 import textwrap
+from pathlib import Path
 
 import numpy as np
+import pytest
 import sentencepiece
 
 from eventlens.llm import exact_copies, licenses, mixing, pieces, quality, repeated_lines, secrets
@@ -148,6 +150,19 @@ def test_whole_licences_match_at_any_width_and_under_a_title(spark):
     assert {r.doc_id: r.license for r in found} == {i: name for i, (name, _) in enumerate(cases)}
 
 
+LICENSE_FILES = Path("/usr/share/common-licenses")
+
+
+@pytest.mark.skipif(not LICENSE_FILES.is_dir(), reason="needs the licence files of Debian")
+def test_longer_licences_are_found_whole(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0",
+             "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    texts = [(LICENSE_FILES / name).read_text(encoding="utf-8") for name in names]
+    texts += ["\n\n".join(textwrap.fill(part, 76) for part in re.split(r"\n\s*\n", text)) for text in texts]
+    found = licenses.find_licenses(documents(spark, texts)).filter("line = 0").collect()
+    assert {r.doc_id: r.license for r in found} == dict(enumerate([*names.values()] * 2))
+
+
 # mixing
 
 def test_raking_meets_all_marginals():
