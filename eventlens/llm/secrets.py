@@ -2,21 +2,22 @@
 
 Three patterns find assignments, access keys and long hexadecimal strings. Every
 other long string is judged by two character Markov models, one of random
-strings and one of the ordinary strings of the corpus itself. It counts as a
-secret if the random model explains it much better.
+strings and one of words, names and numbers. It counts as a secret if the random
+model explains it much better. Both models learn from fixed examples, so a text
+is judged alike in any corpus.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.storage import kept
+from eventlens.llm.ordinary_strings import STRINGS
 from eventlens.sources.tables import read_table
 
 ASSIGNMENT = re.compile(
@@ -25,11 +26,10 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_STRING = re.compile(r"[0-9a-f]{32,}")
 LONG_STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# What labels a string as ordinary: words in lower, upper or title case, numbers and separators
-ORDINARY = r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[+/_=-]++)++$"
 KINDS = ("assign", "access", "hex", "random")
 
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+SEPARATORS = "+/_=-"
 LEAST_LOG_RATIO = 15.0
 
 _CODES = np.full(128, len(SYMBOLS), dtype=np.int64)
@@ -48,26 +48,6 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans, others = [], []
-        for text in batch.column("text").to_pylist():
-            text = text or ""
-            known, rest = known_secrets(text), []
-            for match in LONG_STRING.finditer(text):  # every long hexadecimal string lies in one of these
-                known += [(match.start() + m.start(), 2, match.start() + m.end()) for m in HEX_STRING.finditer(match[0])]
-                rest.append((match.start(), match[0]))
-            known.sort()
-            spans.append([{"start": a, "kind": k, "end": b} for a, k, b in known])
-            others.append([{"start": a, "string": s} for a, s in rest
-                           if not any(x < a + len(s) and a < y for x, _, y in known)])
-        yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"),
-            pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))),
-            pa.array(others, pa.list_(pa.struct([("start", pa.int32()), ("string", pa.string())]))),
-        ], ["doc_id", "known", "others"])
-
-
 def transitions(strings: list[str]) -> np.ndarray:
     """How often each symbol follows each other one in ``strings``."""
     n = len(SYMBOLS) + 1
@@ -76,14 +56,6 @@ def transitions(strings: list[str]) -> np.ndarray:
     return np.bincount(pairs[(codes[:-1] < n - 1) & (codes[1:] < n - 1)], minlength=n * n)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((len(SYMBOLS) + 1) ** 2, dtype=np.int64)
-    for batch in batches:
-        total += transitions(batch.column("string").to_pylist())
-    pairs = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
-
-
 def random_strings(count: int = 20_000, length: int = 32, seed: int = 5) -> list[str]:
     """Labelled examples of random strings, in the alphabets that keys and tokens use."""
     random = np.random.default_rng(seed)
@@ -100,17 +72,19 @@ def _log_chances(counts: np.ndarray) -> np.ndarray:
     return np.log((counts + 5 * single / single.sum()) / (counts.sum(axis=1, keepdims=True) + 5))
 
 
-def train(ordinary: DataFrame, random: list[str] | None = None) -> np.ndarray:
+def train(ordinary: Iterable[str] | None = None, random: list[str] | None = None) -> np.ndarray:
     """Log-likelihood ratio, random to ordinary, of every pair of adjacent symbols.
 
-    Counts all rows of ``ordinary`` (``string``); only a table of symbol pairs
-    leaves the executors. ``random`` are the labelled random strings.
+    ``ordinary`` and ``random`` are labelled examples; each different ordinary string
+    counts once. Pairs with a separator say nothing, and a repeated symbol never
+    speaks for a random string, so that rules, paths and fillers do not look random.
     """
-    n = len(SYMBOLS) + 1
-    counts = np.zeros(n * n, dtype=np.int64)
-    for row in ordinary.mapInArrow(_count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        counts[row["pair"]] = row["n"]
-    return _log_chances(transitions(random or random_strings())) - _log_chances(counts)
+    ordinary = sorted(set(ordinary or [*STRINGS, *map(str, range(1000))]))
+    ratios = _log_chances(transitions(random or random_strings())) - _log_chances(transitions(ordinary))
+    separators = [SYMBOLS.index(c) for c in SEPARATORS]
+    ratios[separators, :] = ratios[:, separators] = 0
+    np.fill_diagonal(ratios, np.minimum(ratios.diagonal(), 0))
+    return ratios
 
 
 def log_ratio(string: str, ratios: np.ndarray) -> float:
@@ -119,17 +93,21 @@ def log_ratio(string: str, ratios: np.ndarray) -> float:
 
 
 def _judge(ratios: np.ndarray, least: float):
-    def judge(strings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in strings:
-            found = [
-                sorted([*((s["start"], s["kind"], s["end"]) for s in known),
-                        *((s["start"], 3, s["start"] + len(s["string"])) for s in others
-                          if log_ratio(s["string"], ratios) >= least)])
-                for known, others in zip(batch.column("known").to_pylist(), batch.column("others").to_pylist())
-            ]
+    def spans(text: str) -> list[tuple[int, int, int]]:
+        known, others = known_secrets(text), []
+        for match in LONG_STRING.finditer(text):  # every long hexadecimal string lies in one of these
+            known += [(match.start() + m.start(), 2, match.start() + m.end()) for m in HEX_STRING.finditer(match[0])]
+            others.append(match)
+        return sorted(known + [
+            (m.start(), 3, m.end()) for m in others
+            if not any(a < m.end() and m.start() < b for a, _, b in known) and log_ratio(m[0], ratios) >= least])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"),
-                pa.array([[{"start": a, "kind": k, "end": b} for a, k, b in spans] for spans in found],
+                pa.array([[{"start": a, "kind": k, "end": b} for a, k, b in spans(text or "")]
+                          for text in batch.column("text").to_pylist()],
                          pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))),
             ], ["doc_id", "spans"])
 
@@ -144,10 +122,7 @@ def find_secrets(docs: DataFrame, least: float = LEAST_LOG_RATIO) -> DataFrame:
     their statistics overlap nothing else. A null or empty text has no spans.
     Repeated rows are judged alike; other columns are ignored.
     """
-    scanned = kept(docs.select("doc_id", "text").mapInArrow(
-        _scan, f"doc_id bigint, known {SPANS}, others array<struct<start:int,string:string>>"))
-    ratios = train(scanned.select(F.explode("others.string").alias("string")).filter(F.col("string").rlike(ORDINARY)))
-    return scanned.mapInArrow(_judge(ratios, least), f"doc_id bigint, spans {SPANS}")
+    return docs.select("doc_id", "text").mapInArrow(_judge(train(), least), f"doc_id bigint, spans {SPANS}")
 
 
 def _joined(spans: Column) -> Column:

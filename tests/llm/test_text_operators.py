@@ -82,6 +82,16 @@ def test_secrets_by_pattern_and_by_statistics(spark):
     assert not any(s[1] == 3 for i in range(10, 15) for s in found[i])
 
 
+def test_random_strings_are_judged_alike_in_any_corpus(spark):
+    rnd = random.Random(8)  # the keys are made up for the test
+    keys = ["".join(rnd.choices(secrets.SYMBOLS[:62], k=k)) for k in (24, 40) * 20]
+    clean = ["getUserAccountInformationFromStore", "Donaudampfschifffahrtsgesellschaft", "-" * 40, "/" * 40, "x" * 40,
+             "usr/local/share/documentation/index", "2024-01-15-10-30-00-123456"]
+    for others in ([], ["-" * 40 + "\n"] * 5000):
+        found = secrets.find_secrets(documents(spark, keys + clean + others)).filter("size(spans) > 0").collect()
+        assert {r.doc_id: [tuple(s) for s in r.spans] for r in found} == {i: [(0, 3, len(key))] for i, key in enumerate(keys)}
+
+
 # identical texts
 
 def test_exact_copies_with_small_buckets(spark):
