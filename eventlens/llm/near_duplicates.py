@@ -174,8 +174,8 @@ def near_duplicate_classes(
     ``n_links`` counts the other documents whose similarity is ``threshold`` or
     more. Documents tied by a chain of links share a class, named after its
     smallest id. Words are separated by white space and compared exactly. A
-    text of fewer than ``words`` words is compared as a whole; a null text or
-    one without words has no links and a class of its own. Every row counts as a
+    text of fewer than ``words`` words is compared as a whole; null texts and
+    those without words are equal and form one class. Every row counts as a
     document, also one that repeats an id, and texts under one id share its
     class and links. Other columns are ignored; rows without an id are left out.
     """
@@ -221,10 +221,11 @@ def near_duplicate_classes(
         .select("set_a", "set_b", F.coalesce("component", "id").alias("class_id"),
                 (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"))
     )
+    wordless = sketches.filter("keys is null").select(F.col("id").alias("doc_id"))
+    wordless_class = wordless.agg(F.min("doc_id").alias("class_id"), (F.count("*") - 1).alias("n_links"))
     return (
         worded.join(classes, ["set_a", "set_b"]).select(F.col("id").alias("doc_id"), "class_id", "n_links")
-        .unionByName(sketches.filter("keys is null").select(
-            F.col("id").alias("doc_id"), F.col("id").alias("class_id"), F.lit(0).cast("bigint").alias("n_links")))
+        .unionByName(wordless.crossJoin(F.broadcast(wordless_class)))
     )
 
 

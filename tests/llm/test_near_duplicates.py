@@ -33,7 +33,7 @@ def brute_force(rows):
     for n, a in enumerate(ids):
         for b in ids[n + 1:]:
             union = len(sets[a] | sets[b])
-            if union and sets[a] and len(sets[a] & sets[b]) / union >= 0.8:
+            if not union or len(sets[a] & sets[b]) / union >= 0.8:
                 links[a] += 1
                 links[b] += 1
                 x, y = sorted((find(a), find(b)))
