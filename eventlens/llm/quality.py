@@ -3,7 +3,8 @@
 The model gives every hashed word, pair of adjacent words and short character
 sequence a vector, averages the vectors of a text and puts a softmax over the
 labels on top. It is trained by stochastic gradient descent on a bounded sample
-of labelled texts and then scores every text in its own task.
+of labelled texts, in one task that returns only the weights, and then scores
+every text where it is read.
 """
 
 from __future__ import annotations
@@ -72,20 +73,21 @@ def _counter(settings: Settings):
     return count
 
 
-def train(labelled: DataFrame, settings: Settings = Settings()) -> np.ndarray:
-    """Learn from ``labelled`` (``text``, ``label``: 0 or 1) and return a weight per bucket.
+def _learner(settings: Settings):
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels, features = [], []
+        for counted in _counter(settings)(batches):
+            labels += counted.column("label").to_pylist()
+            for buckets, counts in zip(counted.column("buckets"), counted.column("counts")):
+                counts = np.array(counts.values)
+                features.append((np.array(buckets.values), counts / counts.sum()))
+        weights = _descend(labels, features, settings)
+        yield pa.RecordBatch.from_arrays([pa.array([weights], pa.list_(pa.float64()))], ["weights"])
 
-    The caller bounds the rows. The weight of a bucket is what its vector adds to
-    the log-odds of label 1; the last entry is the constant part. Rows without a
-    label or without any text are skipped. With no rows every text scores 0.5.
-    """
-    rows = labelled.filter("label in (0, 1)").select("text", F.col("label").cast("int").alias("label")).mapInArrow(
-        _counter(settings), "label int, buckets array<int>, counts array<float>").toArrow()
-    labels = rows["label"].to_numpy()
-    features = [
-        (np.asarray(b.values), np.asarray(c.values) / np.asarray(c.values).sum())
-        for b, c in zip(rows["buckets"], rows["counts"])
-    ]
+    return learn
+
+
+def _descend(labels: list[int], features: list[tuple[np.ndarray, np.ndarray]], settings: Settings) -> np.ndarray:
     random = np.random.default_rng(settings.seed)
     vectors = random.uniform(-1, 1, (settings.buckets, settings.dimensions)).astype(np.float32) / settings.dimensions
     heads = np.zeros((2, settings.dimensions), dtype=np.float32)
@@ -109,6 +111,22 @@ def train(labelled: DataFrame, settings: Settings = Settings()) -> np.ndarray:
     return np.append(vectors @ (heads[1] - heads[0]), bias[1] - bias[0]).astype(np.float64)
 
 
+def train(labelled: DataFrame, settings: Settings = Settings()) -> np.ndarray:
+    """Learn from ``labelled`` (``text``, ``label``: 0 or 1) and return a weight per bucket.
+
+    The caller bounds the rows, as one task learns from all of them; only the
+    weights come back. The weight of a bucket is what its vector adds to the
+    log-odds of label 1; the last entry is the constant part. Rows without a
+    label or without any text are skipped, and a row that occurs twice counts
+    twice. With no rows every text scores 0.5.
+    """
+    learned = (
+        labelled.filter("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
+        .coalesce(1).mapInArrow(_learner(settings), "weights array<double>").toArrow()["weights"].combine_chunks()
+    )
+    return learned.values.to_numpy() if len(learned) else np.zeros(settings.buckets + 1)
+
+
 def quality_score(weights: np.ndarray, settings: Settings = Settings()):
     """A function that turns a text column into its score from 0 to 1.
 
@@ -151,7 +169,10 @@ def held_out(doc_id):
 
 
 def learned_score(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()):
-    """Train on the labelled ones of ``docs`` and return the scoring function."""
+    """Train on the labelled ones of ``docs`` and return the scoring function.
+
+    Identical documents get the same score. Other columns of ``docs`` are ignored.
+    """
     return quality_score(train(labelled_sample(docs, labels, settings), settings), settings)
 
 
