@@ -92,15 +92,25 @@ def log_ratio(string: str, ratios: np.ndarray) -> float:
     return float(ratios[codes[:-1], codes[1:]].sum())
 
 
+def _outside(strings: list[re.Match], known: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """Those of ``strings`` that overlap none of the ``known`` spans; both are in order of their start."""
+    reach, at = 0, 0
+    for string in strings:
+        while at < len(known) and known[at][0] < string.end():
+            reach = max(reach, known[at][2])
+            at += 1
+        if reach <= string.start():
+            yield string
+
+
 def _judge(ratios: np.ndarray, least: float):
     def spans(text: str) -> list[tuple[int, int, int]]:
-        known, others = known_secrets(text), []
-        for match in LONG_STRING.finditer(text):  # every long hexadecimal string lies in one of these
-            known += [(match.start() + m.start(), 2, match.start() + m.end()) for m in HEX_STRING.finditer(match[0])]
-            others.append(match)
+        known, strings = known_secrets(text), list(LONG_STRING.finditer(text))
+        for string in strings:  # every long hexadecimal string lies in one of these
+            known += [(string.start() + m.start(), 2, string.start() + m.end()) for m in HEX_STRING.finditer(string[0])]
+        known.sort()
         return sorted(known + [
-            (m.start(), 3, m.end()) for m in others
-            if not any(a < m.end() and m.start() < b for a, _, b in known) and log_ratio(m[0], ratios) >= least])
+            (m.start(), 3, m.end()) for m in _outside(strings, known) if log_ratio(m[0], ratios) >= least])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
