@@ -1,7 +1,7 @@
 """Preparing text corpora for language-model training.
 
 Each module holds one operator on DataFrames and the job that applies it to the
-stored tables (``documents``, ``pages``, ``embeddings``):
+stored tables (``documents``, ``pages``, ``embeddings``, ``labels``):
 
 * ``quality``            quality scores from learned word and character n-gram vectors
 * ``secrets``            credentials found by patterns and by character statistics
@@ -13,6 +13,9 @@ stored tables (``documents``, ``pages``, ``embeddings``):
 * ``repeated_lines``     lines that many documents repeat
 * ``licenses``           texts and notices of known licences
 * ``pieces``             SentencePiece ids and back
+* ``whitening``          vectors with uncorrelated components
+* ``filter_audit``       what each filter removes, alone and after the others
+* ``language_model``     log-probabilities of texts by the words and pairs of the corpus
 
 Nothing else in the library depends on this package.
 """
