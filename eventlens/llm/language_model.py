@@ -27,7 +27,7 @@ from eventlens.sources.tables import read_table
 
 END = np.uint64(0x13198A2E03707344)  # closes every text
 FILLER = np.uint64(0xA4093822299F31D0)  # stands for no word
-COUNTED_TOKENS = 1 << 22
+COUNTED_TOKENS = 1 << 21
 COMMON_WORDS = 1 << 20
 
 
@@ -232,7 +232,7 @@ def _scorer(model: Model, common: np.ndarray, common_counts: np.ndarray):
     values, prior = model.settings.counts(), model.settings.prior
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in batches:  # each with a slice of text, as the marker has cut them
             words, _, starts = _tokens(rows.column("text"))
             levels = np.frombuffer(b"".join(rows.column("levels").to_pylist()), dtype=np.uint8).reshape(-1, 2)
             pair, word = values[levels[:, 0]], values[levels[:, 1]]
@@ -267,10 +267,10 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     which has its end as only token. Other columns are ignored.
     """
     spark = docs.sparkSession
-    columns = "doc_id bigint, text string, levels binary"
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.lit(None).cast("binary").alias("levels"))
-    for i, part in enumerate(model.parts()):
-        texts = (kept(texts) if i else texts).mapInArrow(_marker(spark.sparkContext.broadcast(part)), columns)
+    *earlier, last = (_marker(spark.sparkContext.broadcast(part)) for part in model.parts())
+    for mark in earlier:
+        texts = kept(texts.mapInArrow(mark, "doc_id bigint, text string, levels binary"))
 
     # at most COMMON_WORDS words have such a share of the tokens
     counts = model.cells.select(F.explode(F.arrays_zip("words", "counts")).alias("word")).select("word.*").toDF("word", "count")
@@ -278,8 +278,9 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     common = counts.filter(is_common).toArrow()
     keys = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
+    score = _scorer(model, np.append(keys[order], FILLER), np.append(common["count"].to_numpy()[order], 1))
     scored = kept(texts.mapInArrow(
-        _scorer(model, np.append(keys[order], FILLER), np.append(common["count"].to_numpy()[order], 1)),
+        lambda batches: score(last(batches)),
         "doc_id bigint, n_tokens bigint, n_common bigint, common_score double, score double, rare array<bigint>",
     ).withColumn("row", F.monotonically_increasing_id()))
     log = F.log10(model.single(F.coalesce("count", F.lit(0))))
