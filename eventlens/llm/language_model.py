@@ -229,7 +229,8 @@ def _scorer(model: Model, common: np.ndarray, common_counts: np.ndarray):
     ``common`` holds the sorted keys of common words; the last one is a filler.
     """
     single = _plain(model)
-    values, prior = model.settings.counts(), model.settings.prior
+    # rounding must not lift a count above that of all tokens
+    values, prior = np.minimum(model.settings.counts(), model.tokens), model.settings.prior
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:  # each with a slice of text, as the marker has cut them
