@@ -18,16 +18,16 @@ def _as_col(c: Column | str) -> Column:
 
 
 def plus_ms(ts: Column | str, ms: int | Column) -> Column:
-    """``ts`` shifted by ``ms`` milliseconds (negative moves back)."""
+    """``ts`` shifted by ``ms`` milliseconds (negative moves back); null if no timestamp can hold the result."""
     ms_col = ms if isinstance(ms, Column) else F.lit(int(ms))
-    return F.timestamp_micros(F.unix_micros(_as_col(ts)) + ms_col * F.lit(MICROS_PER_MS))
+    return F.timestamp_micros(F.try_add(F.unix_micros(_as_col(ts)), ms_col * F.lit(MICROS_PER_MS)))
 
 
 def window_start(ts: Column | str, size_ms: int) -> Column:
-    """Start of the epoch-aligned tumbling window of ``size_ms`` holding ``ts``."""
+    """Start of the epoch-aligned tumbling window of ``size_ms`` holding ``ts``; null if no timestamp can hold it."""
     us = F.unix_micros(_as_col(ts))
     size_us = F.lit(int(size_ms) * MICROS_PER_MS)
-    return F.timestamp_micros(us - F.pmod(us, size_us))
+    return F.timestamp_micros(F.try_subtract(us, F.pmod(us, size_us)))
 
 
 def window_end(ts: Column | str, size_ms: int) -> Column:

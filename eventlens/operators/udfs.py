@@ -22,7 +22,7 @@ Every one of them passes whole Arrow batches to pandas, never single rows:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import pandas as pd
@@ -130,6 +130,22 @@ def fold(df: DataFrame, keys: Sequence[str], acc: Accumulator, schema: T.StructT
             .mapInPandas(finish, schema))
 
 
+def fold_partials(df: DataFrame, keys: Sequence[str], acc: Accumulator, earlier: DataFrame | None = None) -> DataFrame:
+    """The merged partial of each key, without ``acc.result``, to be continued later.
+
+    ``earlier`` holds partials of the same keys from a former call; they are merged with those of ``df``.
+    """
+    keys = list(keys)
+    schema = T.StructType([*(df.schema[k] for k in keys), *T.StructType.fromDDL(
+        ", ".join(f"{name} {kind}" for name, kind in acc.state.items()))])
+    unfinished = replace(acc, result=lambda merged: merged)
+    partials = fold(df, keys, unfinished, schema)
+    if earlier is None:
+        return partials
+    return fold(earlier.select(*schema.names).unionByName(partials), keys,
+                replace(unfinished, add=lambda rows, _: rows), schema)
+
+
 def window_apply(df: DataFrame, key: str, clock: str, size_ms: int,
                  fn: Callable[[Any, Any, Any, pd.DataFrame], Any],
                  schema: T.StructType | str) -> DataFrame:

@@ -7,7 +7,7 @@ rows; the tests hold them to it.
 
 from __future__ import annotations
 
-import heapq
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -127,29 +127,30 @@ class SwitchGate:
 
     Rows of one sensor arrive in ``(time, rank)`` order, commands (rank 1)
     before readings (rank 2) at equal times. A timer due at or before a row's
-    time fires first; any expiry closes the gate.
+    time fires first; any expiry closes the gate. So a reading passes if no timer
+    has fired since the last command. The state is the time of the last command, that of the last
+    timer that fired, and the times of those still pending.
     """
 
-    def __init__(self):
-        self.timers: list[int] = []
-        self.open = False
+    NEVER = -1 << 63
+
+    def __init__(self, opened: int = NEVER, closed: int = NEVER, pending: Sequence[int] = ()):
+        self.opened, self.closed, self.pending = opened, closed, np.array(pending, dtype=np.int64)
+
+    def state(self) -> tuple[int, int, list[int]]:
+        return int(self.opened), int(self.closed), self.pending.tolist()
 
     def process(self, rows: pd.DataFrame) -> pd.DataFrame:
+        command = (rows["_rank"] == 1).to_numpy()
         times = rows["_t"].to_numpy()
-        ranks = rows["_rank"].to_numpy()
-        durations = rows["duration_ms"].to_numpy()
-        passed = np.zeros(len(rows), dtype=bool)
-        for i in range(len(rows)):
-            t = int(times[i])
-            while self.timers and self.timers[0] <= t:
-                heapq.heappop(self.timers)
-                self.open = False
-            if ranks[i] == 1:
-                self.open = True
-                heapq.heappush(self.timers, t + int(durations[i]) * MICROS_PER_MS)
-            else:
-                passed[i] = self.open
-        return rows[passed & (ranks == 2)]
+        ends = times[command] + rows["duration_ms"].to_numpy()[command].astype(np.int64) * MICROS_PER_MS
+        opens = np.append(self.opened, times[command])
+        closes = np.append(self.closed, np.sort(np.append(self.pending, ends)))
+        last = lambda events, at: events[np.searchsorted(events, at, "right") - 1]
+        opened, closed = last(opens, times[~command]), last(closes, times[~command])
+        fired = np.searchsorted(closes, times[-1], "right")
+        self.opened, self.closed, self.pending = opens[-1], closes[fired - 1], closes[fired:]
+        return rows[~command][(opened > self.NEVER) & (opened >= closed)]
 
 
 def keyed_process(spark: SparkSession, base_dir: str) -> DataFrame:

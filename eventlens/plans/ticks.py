@@ -91,9 +91,12 @@ SELECT line_id, source, key, ts FROM good WHERE source = 'gw-b'
 
 
 def event_time_followup(spark: SparkSession, base_dir: str, offset_ms: int = 10_000) -> DataFrame:
-    """One follow-up per key and time ``ts + offset``; requests for the same key and time merge."""
+    """One follow-up per key and time ``ts + offset``; requests for the same key and time merge.
+
+    A tick whose follow-up lies beyond the last time that a timestamp can hold gets none.
+    """
     ticks = good_ticks(spark, base_dir)
-    return ticks.select("key", plus_ms("ts", offset_ms).alias("fire_ts")).distinct()
+    return ticks.select("key", plus_ms("ts", offset_ms).alias("fire_ts")).where("fire_ts is not null").distinct()
 
 
 EVENT_TIME_FOLLOWUP_SQL = _GOOD_TICKS_SQL + """
@@ -114,11 +117,15 @@ SELECT DISTINCT key, arrival + INTERVAL 10 SECOND AS fire_ts FROM good
 
 def tick_window_count(spark: SparkSession, base_dir: str, size_ms: int = 5_000,
                       delay_ms: int = 5_000) -> DataFrame:
-    """Ticks per key and event-time window, dropping rows whose window closed under the watermark."""
+    """Ticks per key and event-time window, dropping rows whose window closed under the watermark.
+
+    Windows whose bounds no timestamp can hold are left out.
+    """
     ticks = good_ticks(spark, base_dir)
     wm = watermarks.with_watermark(ticks, "ts", ARRIVAL_ORDER, delay_ms)
     kept = wm.where(~watermarks.window_is_closed("ts", size_ms, "watermark"))
-    return windows.window_aggregate(kept, "key", "ts", size_ms, F.count(F.lit(1)).alias("tick_count"))
+    counts = windows.window_aggregate(kept, "key", "ts", size_ms, F.count(F.lit(1)).alias("tick_count"))
+    return counts.where("window_start is not null and window_end is not null")
 
 
 TICK_WINDOW_COUNT_SQL = _GOOD_TICKS_SQL + """

@@ -22,7 +22,7 @@ from eventlens.functions.time import plus_ms
 from eventlens.operators import watermarks, windows
 from eventlens.operators.scan import Running, ordered_scan
 from eventlens.plans.readings import ARRIVAL_ORDER
-from eventlens.plans.ticks import parse_ticks
+from eventlens.plans.ticks import UNION_WATERMARK_TRACE_SQL, parse_ticks
 from eventlens.sources.sinks import run_folder
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming.io import read_batches, run_to_end, table_stream
@@ -206,7 +206,8 @@ def _followups(spark: SparkSession, base_dir: str, out: str, clock: str, offset_
     state holds those still to come; with ``finish`` they are returned too, as if the input ended now.
     """
     ticks = parse_ticks(table_stream(spark, base_dir, "tick_lines", max_files_per_trigger)).where("good")
-    requests = ticks.select(plus_ms(clock, offset_ms).alias("fire_ts"), "key").dropDuplicates(["key", "fire_ts"])
+    requests = ticks.select(plus_ms(clock, offset_ms).alias("fire_ts"), "key").where("fire_ts is not null").dropDuplicates(
+        ["key", "fire_ts"])
 
     def step(batch: DataFrame, before: DataFrame) -> dict[str, DataFrame]:
         # the row without a key tells how far the clock has come
@@ -237,3 +238,52 @@ def processing_time_followup_stream(spark: SparkSession, base_dir: str, out_dir:
     """Follow-ups ``offset_ms`` after each tick's arrival, fired once the arrival clock reaches them."""
     return _followups(spark, base_dir, out_dir or run_folder(spark, "processing_time_followup_stream"), "arrival",
                       offset_ms, 0, max_files_per_trigger, finish)
+
+
+def gateway_report_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, size_ms: int = 5_000,
+                          gateways: tuple[str, str] = ("gw-a", "gw-b"),
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """On-time lines of two gateways, and late ones of both, per key and event-time window.
+
+    The watermark is the smaller of the gateways' own, so the slower one holds back the windows of
+    both. The state is the latest time of each. Late lines go to a side table; windows whose bounds no timestamp can hold are left out.
+    """
+    out = out_dir or run_folder(spark, "gateway_report_stream")
+    columns = ["line_id", "source", "arrival", "key", "ts"]
+    first, second = (
+        parse_ticks(table_stream(spark, base_dir, "tick_lines", max_files_per_trigger).where(F.col("source") == gateway))
+        .where("good").select(*columns) for gateway in gateways)
+
+    def step(batch: DataFrame, before: DataFrame) -> dict[str, DataFrame]:
+        # the latest lines so far come before all lines of the batch
+        earlier = before.select(F.lit(0).cast("bigint").alias("line_id"), "source", _time(0).alias("arrival"),
+                                F.lit(None).cast("string").alias("key"), "ts")
+        lines = earlier.unionByName(batch)
+        met = windows.with_window(watermarks.with_source_watermarks(
+            lines, "ts", ["arrival", "line_id"], "source", list(gateways)), "ts", size_ms).where("key is not null")
+        judged = met.withColumn("late", watermarks.window_is_closed("ts", size_ms))
+        on_time = lambda gateway: F.count_if(~F.col("late") & (F.col("source") == gateway))
+        return {"late": judged.where("late").select(*columns),
+                "counts": judged.where("window_start is not null and window_end is not null")
+                .groupBy("key", "window_start", "window_end").agg(
+                    on_time(gateways[0]).alias("gw_a_count"), on_time(gateways[1]).alias("gw_b_count"),
+                    F.count_if("late").alias("late_count")),
+                "state": lines.groupBy("source").agg(F.max("ts").alias("ts"))}
+
+    run_carrying(spark, first.unionByName(second), out, "source string, ts timestamp", step)
+    return read_batches(spark, f"{out}/counts").groupBy("key", "window_start", "window_end").agg(
+        *(F.sum(name).alias(name) for name in ("gw_a_count", "gw_b_count", "late_count")))
+
+
+# The same result as gateway_report_stream
+GATEWAY_REPORT_STREAM_SQL = UNION_WATERMARK_TRACE_SQL.replace("SELECT line_id, source, key, ts,", """
+, traced AS (SELECT line_id, source, key, ts,""") + """
+), placed AS (SELECT *, time_bucket(INTERVAL 5 SECOND, ts) AS window_start FROM traced
+), judged AS (
+    SELECT *, coalesce(window_start + INTERVAL 4999 MILLISECOND <= watermark, false) AS late FROM placed
+)
+SELECT key, window_start, window_start + INTERVAL 5 SECOND AS window_end,
+       count(*) FILTER (NOT late AND source = 'gw-a') AS gw_a_count,
+       count(*) FILTER (NOT late AND source = 'gw-b') AS gw_b_count, count(*) FILTER (late) AS late_count
+FROM judged GROUP BY ALL
+"""

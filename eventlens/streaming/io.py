@@ -8,6 +8,7 @@
   sinks fed from one micro-batch stay consistent and no row is written twice.
 * ``run_to_end`` runs a query over everything available and stops it; the
   checkpoint keeps progress, so the next run continues where this one ended.
+* ``run_on`` keeps a query running until it is told to stop.
 * ``run_and_close`` also shows what would follow if the input ended now. A marker
   row with a far-future clock moves the watermark past every real window, but
   only in a copy of the checkpoint, so that later files are still on time.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +122,40 @@ def run_to_end(writer):
     return query
 
 
+def is_idle(query) -> bool:
+    """Whether a running query has taken up everything that has arrived so far."""
+    status = query.status
+    return query.lastProgress is not None and not status["isDataAvailable"] and not status["isTriggerActive"]
+
+
+def run_on(writer, stop: Callable[[Any], bool] = is_idle, every_ms: int = 3_000,
+           report: Callable[[Any], None] | None = None):
+    """Keep ``writer`` running, with a micro-batch and a checkpoint every ``every_ms``, until ``stop(query)``.
+
+    Files that arrive meanwhile are taken up. ``report`` gets the progress of each micro-batch. The
+    query stops between micro-batches, and a later run continues from its checkpoint.
+    """
+    query = writer.trigger(processingTime=f"{int(every_ms)} milliseconds").start()
+    reported = -1
+    try:
+        while query.isActive:
+            for progress in query.recentProgress if report else ():
+                if progress["batchId"] > reported:
+                    reported = progress["batchId"]
+                    report(progress)
+            if stop(query):
+                while query.isActive and query.status["isTriggerActive"]:
+                    query.awaitTermination(0.05)
+                break
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    exc = query.exception()
+    if exc is not None:
+        raise RuntimeError(f"streaming query failed: {exc}")
+    return query
+
+
 def show_stream(df: DataFrame, checkpoint: str, rows: int = 20, truncate: bool = True):
     """Print each micro-batch of a stream to the console for a quick look, over what is available now.
 
@@ -151,25 +187,29 @@ def end_of_input(spark: SparkSession, folder: str, table: str, clock: str) -> No
 
 
 def run_and_close(spark: SparkSession, out: str, build: Callable[[DataFrame], DataFrame], table: str, clock: str,
-                  key: str, finish: bool = True,
-                  marker: Callable[[str], None] | None = None) -> DataFrame:
+                  key: str, finish: bool = True, marker: Callable[[str], None] | None = None,
+                  result: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                  sides: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
     """Run a job over what is available and return its rows, with those still pending if ``finish``.
 
     ``build(markers)`` gives the job's stream; its input includes ``markers``, a
     stream with the schema of ``table``. The lasting checkpoint never sees a
     marker. The pending rows come from a copy of it, whose input ends with a marker row
-    written by ``marker(folder)``, and are worked out anew on every run.
+    written by ``marker(folder)``, and are worked out anew on every run. ``result``
+    picks what to return from the job's rows, and ``sides`` what goes to further tables under ``out``.
     """
-    def run(folder: str, markers: str, checkpoint: str) -> DataFrame:
+    def run(folder: str, markers: str, checkpoint: str, beside: dict | None = None) -> DataFrame:
         rows = build(file_stream(spark, markers, SCHEMAS[table]))
-        write = batch_writer({"out": (folder, lambda b: b.where(F.col(key) != MARKER_KEY))})
-        run_to_end(rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint))
-        return read_batches(spark, folder, rows.schema).drop("batch_id")
+        outputs = {"out": (folder, lambda b: result(b).where(F.col(key) != MARKER_KEY))}
+        outputs |= {name: (f"{out}/{name}", side) for name, side in (beside or {}).items()}
+        run_to_end(rows.writeStream.outputMode("append").foreachBatch(batch_writer(outputs))
+                   .option("checkpointLocation", checkpoint))
+        return read_batches(spark, folder, result(rows).schema).drop("batch_id")
 
     prepare_folder(spark, f"{out}/_markers", SCHEMAS[table])
-    result = run(f"{out}/out", f"{out}/_markers", f"{out}/_checkpoint")
+    written = run(f"{out}/out", f"{out}/_markers", f"{out}/_checkpoint", sides)
     if not finish:
-        return result
+        return written
     closing = f"{out}/_closing/{uuid.uuid4().hex}"
     copy_folder(spark, f"{out}/_checkpoint", f"{closing}/checkpoint")
     if marker:
@@ -177,4 +217,4 @@ def run_and_close(spark: SparkSession, out: str, build: Callable[[DataFrame], Da
     else:
         end_of_input(spark, f"{closing}/markers", table, clock)
     run(f"{closing}/out", f"{closing}/markers", f"{closing}/checkpoint")
-    return result.unionByName(run(f"{closing}/out", f"{closing}/markers", f"{closing}/checkpoint"))
+    return written.unionByName(run(f"{closing}/out", f"{closing}/markers", f"{closing}/checkpoint"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import plus_ms
 from eventlens.operators import windows
 from eventlens.plans.readings import cold_side_output
 from eventlens.plans.text import tokens
@@ -171,7 +172,8 @@ def tick_window_count_stream(spark: SparkSession, base_dir: str, out_dir: str |
     def build(markers: DataFrame) -> DataFrame:
         parsed = parse_ticks(arriving.unionByName(markers))
         marker_ts = F.when(F.col("key") == F.lit(MARKER_KEY), F.to_timestamp(F.lit(END_OF_INPUT)))
-        ticks = parsed.where("good").withColumn("ts", F.coalesce(marker_ts, F.col("ts")))
+        ticks = parsed.where("good").withColumn("ts", F.coalesce(marker_ts, F.col("ts"))).where(
+            plus_ms("ts", size_ms).isNotNull() & plus_ms("ts", -int(size_ms)).isNotNull())
         return (ticks.withWatermark("ts", f"{int(delay_ms)} milliseconds")
                 .groupBy("key", F.window("ts", f"{int(size_ms)} milliseconds"))
                 .agg(F.count(F.lit(1)).alias("tick_count"))

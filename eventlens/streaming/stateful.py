@@ -1,24 +1,13 @@
-"""Per-key stateful streaming jobs: timers, gates and event sequences.
-
-Rows reach a stateful processor unsorted and a micro-batch at a time. The
-helper ``ordered_by_key`` (``applyInPandasWithState`` with event-time
-timeouts) keeps each key's rows in its state until the watermark passes them,
-then releases them in ``(ts, ...)`` order into a small per-key machine, and
-lets the machine fire timers once the watermark reaches them. A row that comes
-after rows later than it were released (beyond the watermark delay) is dropped,
-and so is a second delivery of a released row. State per key is the rows
-within the watermark delay plus a few numbers.
-
-Machines implement ``step(rows) -> rows to emit`` for released rows,
-``advance(watermark_us) -> rows to emit`` for timers due by the watermark and
-``wakeup() -> due time in µs or None``.
+"""Per-key streaming jobs: timers, gates and event sequences.
+
+Every job is a ``KeyLogic`` run by ``in_time_order``: Spark keeps its state and timers, and
+readings or events behind their key's progress go to the table ``late`` below ``out_dir``.
+Results equal those of the batch jobs if ``delay_ms`` covers the disorder of the input.
 """
 
 from __future__ import annotations
 
-import math
-import pickle
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,250 +15,151 @@ from pyspark.sql import types as T
 
 from eventlens.functions.time import MICROS_PER_MS
 from eventlens.operators.timers import periodic_chain, rising_chain
+from eventlens.plans.custom import SwitchGate
 from eventlens.sources.sinks import run_folder
 from eventlens.sources.tables import SCHEMAS
-from eventlens.streaming.io import batch_writer, read_batches, run_and_close, run_to_end, table_stream
-
-STATE_SCHEMA = T.StructType([T.StructField("buffer", T.BinaryType()), T.StructField("machine", T.BinaryType()),
-                             T.StructField("last", T.BinaryType())])
-
-
-def ordered_by_key(stream: DataFrame, key: str, ts: str, order: list[str], delay_ms: int,
-                   make_machine, out_schema: T.StructType) -> DataFrame:
-    """Run a per-key machine over each key's rows in ``(ts, *order)`` order as the watermark passes them."""
-    sort_cols = ["_t", *order]
-
-    def run(key_value, pdfs, state):
-        if state.exists:
-            buf_b, mach_b, last_b = state.get
-            buffer, machine, last = pickle.loads(buf_b), pickle.loads(mach_b), pickle.loads(last_b)
-        else:
-            buffer, machine, last = None, make_machine(key_value[0]), None
-        frames = [] if buffer is None else [buffer]
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                if len(pdf):
-                    frames.append(pdf.assign(_t=pd.to_datetime(pdf[ts], utc=True).astype("int64") // 1000))
-        rows = pd.concat(frames, ignore_index=True) if frames else None
-        wm_us = state.getCurrentWatermarkMs() * MICROS_PER_MS
-        out = []
-        if rows is not None and len(rows):
-            rows = rows.drop_duplicates(subset=sort_cols).sort_values(sort_cols, kind="stable")
-            if last is not None:
-                keys = list(zip(*[rows[c] for c in sort_cols]))
-                rows = rows[[k > last for k in keys]]
-            ready = rows["_t"] <= wm_us
-            released, buffer = rows[ready], rows[~ready]
-            if len(released):
-                emitted = machine.step(released)
-                if emitted is not None and len(emitted):
-                    out.append(emitted)
-                tail = released.iloc[-1]
-                last = tuple(tail[c] for c in sort_cols)
-        else:
-            buffer = None
-        fired = machine.advance(wm_us)
-        if fired is not None and len(fired):
-            out.append(fired)
-        wakeups = [w for w in [machine.wakeup(), None if buffer is None or not len(buffer) else int(buffer["_t"].min())]
-                   if w is not None]
-        state.update((pickle.dumps(buffer if buffer is not None and len(buffer) else None),
-                      pickle.dumps(machine), pickle.dumps(last)))
-        if wakeups:
-            state.setTimeoutTimestamp(max(int(math.ceil(min(wakeups) / MICROS_PER_MS)),
-                                          state.getCurrentWatermarkMs() + 1))
-        for frame in out:
-            yield frame[[f.name for f in out_schema.fields]]
-
-    return (stream.withWatermark(ts, f"{int(delay_ms)} milliseconds").groupBy(key)
-            .applyInPandasWithState(run, out_schema, STATE_SCHEMA, "append", "EventTimeTimeout"))
-
-
-def _us_to_ts(values) -> pd.Series:
-    return pd.to_datetime(pd.Series(values, dtype="int64"), unit="us", utc=True)
-
-
-class RisingMachine:
-    """Rising-temperature alerts for one sensor, from the shared timer chain."""
-
-    def __init__(self, key, delay_ms: int, rearm: bool):
-        self.key, self.d, self.rearm = key, int(delay_ms) * MICROS_PER_MS, rearm
-        self.state = (None, None, False)
-
-    def step(self, rows):
-        alerts, self.state = rising_chain(rows["_t"].to_numpy(), rows["temperature"].to_numpy(float),
-                                          self.state, self.d, self.rearm)
-        return self._emit(alerts)
-
-    def advance(self, wm_us):
-        prev, due, marked = self.state
-        if due is not None and due <= wm_us:
-            self.state = (prev, None, marked if not self.rearm else False)
-            return self._emit([due])
-        return None
-
-    def wakeup(self):
-        return self.state[1]
-
-    def _emit(self, dues):
-        if not dues:
-            return None
-        return pd.DataFrame({"sensor_id": [self.key] * len(dues), "alert_ts": _us_to_ts(dues)})
-
-
-class PeriodicMachine:
-    """Periodic counts for one sensor, from the shared timer chain."""
-
-    def __init__(self, key, delay_ms: int):
-        self.key, self.d = key, int(delay_ms) * MICROS_PER_MS
-        self.state = (0, None)
-
-    def step(self, rows):
-        fired, self.state = periodic_chain(rows["_t"].to_numpy(), self.state, self.d)
-        return self._emit(fired)
-
-    def advance(self, wm_us):
-        count, due = self.state
-        if due is not None and due <= wm_us:
-            self.state = (count, None)
-            return self._emit([(due, count)])
-        return None
-
-    def wakeup(self):
-        return self.state[1]
-
-    def _emit(self, fired):
-        if not fired:
-            return None
-        return pd.DataFrame({"sensor_id": [self.key] * len(fired), "fire_ts": _us_to_ts([f[0] for f in fired]),
-                             "reading_count": [int(f[1]) for f in fired]})
-
-
-class TripleFailMachine:
-    """Three adjacent failed logins within ``within_ms``; keeps the last two released events."""
-
-    COLS = ["login_id", "ip", "event_type", "_t"]
-
-    def __init__(self, key, within_ms: int):
-        self.key, self.within = key, int(within_ms) * MICROS_PER_MS
-        self.tail = pd.DataFrame(columns=self.COLS)
-
-    def step(self, rows):
-        seq = pd.concat([self.tail, rows[self.COLS]], ignore_index=True)
-        first, second = seq.shift(2), seq.shift(1)
-        hit = ((seq["event_type"] == "fail") & (second["event_type"] == "fail") & (first["event_type"] == "fail")
-               & ((seq["_t"] - first["_t"]) < self.within))
-        hit &= seq.index >= len(self.tail)
-        self.tail = seq.iloc[-2:].reset_index(drop=True)
-        if not hit.any():
-            return None
-        h = hit.to_numpy()
-        return pd.DataFrame({
-            "user_id": self.key, "first_id": first["login_id"][h].astype("int64").to_numpy(),
-            "second_id": second["login_id"][h].astype("int64").to_numpy(),
-            "third_id": seq["login_id"][h].astype("int64").to_numpy(),
-            "ip1": first["ip"][h].to_numpy(), "ip2": second["ip"][h].to_numpy(), "ip3": seq["ip"][h].to_numpy(),
-            "first_ts": _us_to_ts(first["_t"][h].astype("int64").to_numpy()).to_numpy(),
-            "third_ts": _us_to_ts(seq["_t"][h].astype("int64").to_numpy()).to_numpy()})
-
-    def advance(self, wm_us):
-        return None
-
-    def wakeup(self):
-        return None
+from eventlens.streaming.io import MARKER_KEY, read_batches, run_to_end, table_stream
+from eventlens.streaming.keyed import KeyLogic, in_time_order, run_keyed, window_apply_stream
+
+
+class RisingAlerts(KeyLogic):
+    """An alert once a value has not dropped for ``alert_ms`` after rising."""
+
+    memory = "previous double, due bigint, marked boolean"
+
+    def __init__(self, alert_ms: int, rearm: bool):
+        self.wait, self.rearm = int(alert_ms) * MICROS_PER_MS, rearm
+
+    def rows(self, key, memory, rows):
+        alerts, memory = rising_chain(rows["ts"].to_numpy(), rows["temperature"].to_numpy(float),
+                                      memory or (None, None, False), self.wait, self.rearm)
+        return memory, self._alerts(key, alerts)
+
+    def due(self, memory):
+        return memory[1]
+
+    def timer(self, key, memory, now):
+        previous, due, marked = memory
+        return (previous, None, marked and not self.rearm), self._alerts(key, [due])
+
+    def _alerts(self, key, times):
+        return pd.DataFrame({"sensor_id": key[0], "alert_ts": times})
+
+
+class PeriodicCounts(KeyLogic):
+    """The count of all rows so far, ``period_ms`` after a row that found no timer pending."""
+
+    memory = "count bigint, due bigint"
+
+    def __init__(self, period_ms: int):
+        self.period = int(period_ms) * MICROS_PER_MS
+
+    def rows(self, key, memory, rows):
+        fired, memory = periodic_chain(rows["ts"].to_numpy(), memory or (0, None), self.period)
+        return memory, self._reports(key, fired)
+
+    def due(self, memory):
+        return memory[1]
+
+    def timer(self, key, memory, now):
+        count, due = memory
+        return (count, None), self._reports(key, [(due, count)])
+
+    def _reports(self, key, fired):
+        return pd.DataFrame({"sensor_id": key[0], "fire_ts": [due for due, _ in fired],
+                             "reading_count": [int(count) for _, count in fired]})
+
+
+class FailedTriples(KeyLogic):
+    """Three adjacent failures within ``within_ms``; remembers the last two events."""
 
+    memory = "login_id array<bigint>, ip array<string>, event_type array<string>, ts array<bigint>"
+    names = ["login_id", "ip", "event_type", "ts"]
 
-class OrderAttemptMachine:
-    """Outcome of each create of one order from its very next event, or a timeout by the watermark."""
+    def __init__(self, within_ms: int):
+        self.within = int(within_ms) * MICROS_PER_MS
 
-    def __init__(self, key, within_ms: int):
-        self.key, self.within = key, int(within_ms) * MICROS_PER_MS
-        self.pending = None
-
-    def step(self, rows):
-        out = []
-        for eid, etype, t in zip(rows["event_id"], rows["event_type"], rows["_t"]):
-            if self.pending is not None:
-                cid, ct = self.pending
-                if t >= ct + self.within:
-                    out.append((cid, ct, "timed_out"))
-                else:
-                    out.append((cid, ct, "matched" if etype == "pay" else "broken"))
-                self.pending = None
-            if etype == "create":
-                self.pending = (int(eid), int(t))
-        return self._emit(out)
-
-    def advance(self, wm_us):
-        if self.pending is not None and self.pending[1] + self.within <= wm_us:
-            cid, ct = self.pending
-            self.pending = None
-            return self._emit([(cid, ct, "timed_out")])
-        return None
-
-    def wakeup(self):
-        return None if self.pending is None else self.pending[1] + self.within
-
-    def _emit(self, rows):
-        if not rows:
-            return None
-        return pd.DataFrame({"order_id": self.key, "create_id": [r[0] for r in rows],
-                             "create_ts": _us_to_ts([r[1] for r in rows]).to_numpy(),
-                             "outcome": [r[2] for r in rows]})
-
-
-def _run_keyed(spark, out, stream, key, ts, order, delay_ms, make_machine, out_schema, marker_table, marker_clock,
-               finish=True):
-    def build(markers):
-        both = stream.unionByName(markers.select(*stream.columns))
-        return ordered_by_key(both, key, ts, order, delay_ms, make_machine, out_schema)
-
-    return run_and_close(spark, out, build, marker_table, marker_clock, key, finish)
-
-
-def _readings_stream(spark, base_dir, max_files_per_trigger):
-    return (table_stream(spark, base_dir, "readings", max_files_per_trigger)
-            .where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("temperature").isNotNull()))
+    def rows(self, key, memory, rows):
+        before = dict(zip(self.names, memory)) if memory else {name: [] for name in self.names}
+        events = {name: np.array([*before[name], *rows[name]], dtype=object) for name in self.names}
+        ts, failed = events["ts"].astype("int64"), events["event_type"] == "fail"
+        first = np.flatnonzero(failed[:-2] & failed[1:-1] & failed[2:] & (ts[2:] - ts[:-2] < self.within))
+        found = {"user_id": key[0], "first_ts": ts[first], "third_ts": ts[first + 2]}
+        for i, place in enumerate(("first", "second", "third")):
+            found |= {f"{place}_id": events["login_id"][first + i].astype("int64"), f"ip{i + 1}": events["ip"][first + i]}
+        return tuple(events[name][-2:].tolist() for name in self.names), pd.DataFrame(found)
+
+
+class OrderAttempts(KeyLogic):
+    """The outcome of each create from its next event, or a timeout after ``within_ms``."""
+
+    memory = "create_id bigint, create_ts bigint"
+
+    def __init__(self, within_ms: int):
+        self.within = int(within_ms) * MICROS_PER_MS
+
+    def rows(self, key, memory, rows):
+        pending = [] if memory is None else [(*memory, "create")]
+        ids, times, types = zip(*pending, *rows[["event_id", "ts", "event_type"]].itertuples(index=False, name=None))
+        times, types = np.array(times), np.array(types, dtype=object)
+        create = np.flatnonzero(types[:-1] == "create")
+        outcome = np.where(times[create + 1] - times[create] >= self.within, "timed_out",
+                           np.where(types[create + 1] == "pay", "matched", "broken"))
+        last = (int(ids[-1]), int(times[-1])) if types[-1] == "create" else None
+        return last, self._outcomes(key, np.array(ids)[create], times[create], outcome)
+
+    def due(self, memory):
+        return None if memory is None else memory[1] + self.within
+
+    def timer(self, key, memory, now):
+        return None, self._outcomes(key, [memory[0]], [memory[1]], ["timed_out"])
+
+    def _outcomes(self, key, ids, times, outcomes):
+        return pd.DataFrame({"order_id": key[0], "create_id": ids, "create_ts": times, "outcome": outcomes})
+
+
+def _over_table(spark, out, arriving, condition, key, order, delay_ms, logic, results, table, finish) -> DataFrame:
+    """Run ``logic`` over the rows of one streamed table that meet ``condition``."""
+    def build(markers: DataFrame) -> DataFrame:
+        rows = arriving.unionByName(markers).where(condition)
+        return in_time_order(rows, [key], "ts", [order], delay_ms, logic, results)
+
+    return run_keyed(spark, out, build, table, "ts", key, finish)
 
 
 def rising_alert_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, alert_ms: int = 1_000,
                         delay_ms: int = 600_000, rearm: bool = True,
                         max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """Rising-temperature alerts on a reading stream; timers fire as the watermark reaches them."""
-    out = out_dir or run_folder(spark, "rising_alert_stream")
-    schema = T.StructType([T.StructField("sensor_id", T.StringType()), T.StructField("alert_ts", T.TimestampType())])
-    return _run_keyed(spark, out, _readings_stream(spark, base_dir, max_files_per_trigger), "sensor_id", "ts",
-                      ["reading_id"], delay_ms, lambda k: RisingMachine(k, alert_ms, rearm), schema,
-                      "readings", "ts", finish)
+    return _over_table(
+        spark, out_dir or run_folder(spark, "rising_alert_stream"),
+        table_stream(spark, base_dir, "readings", max_files_per_trigger),
+        "sensor_id is not null and ts is not null and temperature is not null", "sensor_id", "reading_id", delay_ms,
+        RisingAlerts(alert_ms, rearm), "sensor_id string, alert_ts timestamp", "readings", finish)
 
 
 def periodic_reading_count_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                   period_ms: int = 5_000, delay_ms: int = 600_000,
                                   max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """Per-sensor periodic counts on a reading stream, timers fired by the watermark."""
-    out = out_dir or run_folder(spark, "periodic_reading_count_stream")
-    stream = (table_stream(spark, base_dir, "readings", max_files_per_trigger)
-              .where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()))
-    schema = T.StructType([T.StructField("sensor_id", T.StringType()), T.StructField("fire_ts", T.TimestampType()),
-                           T.StructField("reading_count", T.LongType())])
-    return _run_keyed(spark, out, stream, "sensor_id", "ts", ["reading_id"], delay_ms,
-                      lambda k: PeriodicMachine(k, period_ms), schema, "readings", "ts", finish)
+    return _over_table(
+        spark, out_dir or run_folder(spark, "periodic_reading_count_stream"),
+        table_stream(spark, base_dir, "readings", max_files_per_trigger),
+        "sensor_id is not null and ts is not null", "sensor_id", "reading_id", delay_ms,
+        PeriodicCounts(period_ms), "sensor_id string, fire_ts timestamp, reading_count bigint", "readings", finish)
 
 
-TRIPLE_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("first_id", T.LongType()),
-                              T.StructField("second_id", T.LongType()), T.StructField("third_id", T.LongType()),
-                              T.StructField("ip1", T.StringType()), T.StructField("ip2", T.StringType()),
-                              T.StructField("ip3", T.StringType()), T.StructField("first_ts", T.TimestampType()),
-                              T.StructField("third_ts", T.TimestampType())])
+TRIPLES = ("user_id string, first_id bigint, second_id bigint, third_id bigint, ip1 string, ip2 string, ip3 string, "
+           "first_ts timestamp, third_ts timestamp")
 
 
 def failed_login_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, within_ms: int = 5_000,
                         delay_ms: int = 600_000, max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """Three adjacent failed logins within ``within_ms`` on a login-event stream."""
-    out = out_dir or run_folder(spark, "failed_login_stream")
-    stream = table_stream(spark, base_dir, "login_events", max_files_per_trigger)
-    return _run_keyed(spark, out, stream, "user_id", "ts", ["login_id"], delay_ms,
-                      lambda k: TripleFailMachine(k, within_ms), TRIPLE_SCHEMA, "login_events", "ts", finish)
+    return _over_table(
+        spark, out_dir or run_folder(spark, "failed_login_stream"),
+        table_stream(spark, base_dir, "login_events", max_files_per_trigger), "ts is not null", "user_id", "login_id",
+        delay_ms, FailedTriples(within_ms), TRIPLES, "login_events", finish)
 
 
 def failed_login_repeats_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, within_ms: int = 5_000,
@@ -280,10 +170,11 @@ def failed_login_repeats_stream(spark: SparkSession, base_dir: str, out_dir: str
     ``delay_ms`` must cover the disorder of the events. The default takes up to a month, and a user's failures
     stay in the state for as long.
     """
-    out = out_dir or run_folder(spark, "failed_login_repeats_stream")
-    stream = table_stream(spark, base_dir, "login_events", max_files_per_trigger).where("event_type = 'fail'")
-    matches = _run_keyed(spark, out, stream, "user_id", "ts", ["login_id"], delay_ms,
-                         lambda k: TripleFailMachine(k, within_ms), TRIPLE_SCHEMA, "login_events", "ts", finish)
+    matches = _over_table(
+        spark, out_dir or run_folder(spark, "failed_login_repeats_stream"),
+        table_stream(spark, base_dir, "login_events", max_files_per_trigger),
+        f"event_type = 'fail' or user_id = '{MARKER_KEY}'", "user_id", "login_id",
+        delay_ms, FailedTriples(within_ms), TRIPLES, "login_events", finish)
     return matches.select("user_id", "first_id", F.array("first_id", "second_id", "third_id").alias("login_ids"),
                           "first_ts", F.col("third_ts").alias("last_ts"))
 
@@ -291,61 +182,150 @@ def failed_login_repeats_stream(spark: SparkSession, base_dir: str, out_dir: str
 def order_timeout_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, within_ms: int = 5_000,
                          delay_ms: int = 600_000, max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """Every order create classified on a stream; timeouts are fired by event-time timers."""
-    out = out_dir or run_folder(spark, "order_timeout_stream")
-    stream = table_stream(spark, base_dir, "order_events", max_files_per_trigger)
-    schema = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("create_id", T.LongType()),
-                           T.StructField("create_ts", T.TimestampType()), T.StructField("outcome", T.StringType())])
-    return _run_keyed(spark, out, stream, "order_id", "ts", ["event_id"], delay_ms,
-                      lambda k: OrderAttemptMachine(k, within_ms), schema, "order_events", "ts", finish)
+    return _over_table(
+        spark, out_dir or run_folder(spark, "order_timeout_stream"),
+        table_stream(spark, base_dir, "order_events", max_files_per_trigger), "ts is not null", "order_id", "event_id",
+        delay_ms, OrderAttempts(within_ms), "order_id string, create_id bigint, create_ts timestamp, outcome string",
+        "order_events", finish)
 
 
-class GateMachine:
-    """Switch gate for one sensor over released commands (rank 1) and readings (rank 2)."""
+class GateLogic(KeyLogic):
+    """Passes readings (rank 2) while a command (rank 1) has the gate open."""
 
-    COLS = ["reading_id", "sensor_id", "ts", "temperature", "arrival"]
+    memory = "opened bigint, closed bigint, pending array<bigint>"
 
-    def __init__(self, key):
-        from eventlens.plans.custom import SwitchGate
+    def rows(self, key, memory, rows):
+        gate = SwitchGate(*(memory or ()))
+        passed = gate.process(rows.rename(columns={"ts": "_t", "rank": "_rank"})).rename(
+            columns={"_t": "ts", "id": "reading_id"})
+        return gate.state(), passed
 
-        self.gate = SwitchGate()
 
-    def step(self, rows):
-        passed = self.gate.process(rows)
-        return passed[self.COLS] if len(passed) else None
+def commands_and_readings(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None):
+    """Switch commands (rank 1) and readings (rank 2) as one stream; takes the end markers of the readings."""
+    commands = (
+        table_stream(spark, base_dir, "switch_commands", max_files_per_trigger).where("duration_ms > 0")
+        .select("sensor_id", "ts", F.lit(1).alias("rank"), F.col("command_id").alias("id"), "duration_ms",
+                F.lit(None).cast("double").alias("temperature"), F.col("ts").alias("arrival")))
+    arriving = table_stream(spark, base_dir, "readings", max_files_per_trigger)
 
-    def advance(self, wm_us):
-        return None
+    def both(markers: DataFrame) -> DataFrame:
+        readings = arriving.unionByName(markers).where("sensor_id is not null and ts is not null").select(
+            "sensor_id", "ts", F.lit(2).alias("rank"), F.col("reading_id").alias("id"),
+            F.lit(0).cast("bigint").alias("duration_ms"), "temperature", "arrival")
+        return commands.unionByName(readings)
 
-    def wakeup(self):
-        return None
+    return both
 
 
 def sensor_switch_gate_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                               delay_ms: int = 600_000, max_files_per_trigger: int | None = None,
                               finish: bool = True) -> DataFrame:
-    """Gate a reading stream by a second stream of switch commands; expiries close gates.
+    """Gate a reading stream by a second stream of switch commands; expiries close gates."""
+    both = commands_and_readings(spark, base_dir, max_files_per_trigger)
+    return run_keyed(
+        spark, out_dir or run_folder(spark, "sensor_switch_gate_stream"),
+        lambda markers: in_time_order(
+            both(markers), ["sensor_id"], "ts", ["rank", "id"], delay_ms, GateLogic(),
+            "reading_id bigint, sensor_id string, ts timestamp, temperature double, arrival timestamp"),
+        "readings", "ts", "sensor_id", finish)
+
+
+class CommandYields(KeyLogic):
+    """Counts the readings (rank 2) during each command (rank 1) and reports the command when it expires."""
+
+    memory = ("command_id array<bigint>, ts array<bigint>, expires array<bigint>, reading_count array<bigint>, "
+              "first_reading_ts array<bigint>")
+    names = ["command_id", "ts", "expires", "reading_count", "first_reading_ts"]
+
+    def rows(self, key, memory, rows):
+        is_command = rows["rank"] == 1
+        begun, readings = rows[is_command], rows.loc[~is_command, "ts"].to_numpy()
+        commands = pd.concat([self._running(memory), pd.DataFrame({
+            "command_id": begun["id"], "ts": begun["ts"], "expires": begun["ts"] + begun["duration_ms"] * MICROS_PER_MS,
+            "reading_count": 0, "first_reading_ts": None})], ignore_index=True)
+        first, after = (np.searchsorted(readings, commands[name].to_numpy("int64")) for name in ("ts", "expires"))
+        opening = (after > first) & (commands["reading_count"] == 0).to_numpy()
+        commands["reading_count"] += after - first
+        commands.loc[opening, "first_reading_ts"] = readings[first[opening]]
+        return self._kept(commands), None
+
+    def due(self, memory):
+        return min(memory[2]) if memory else None
+
+    def timer(self, key, memory, now):
+        commands = self._running(memory)
+        over = commands["expires"] <= now
+        return self._kept(commands[~over]), commands[over].assign(sensor_id=key[0])
+
+    def _running(self, memory):
+        return pd.DataFrame(dict(zip(self.names, memory or [[]] * len(self.names))), dtype=object).astype(
+            dict.fromkeys(self.names[:4], "int64"))
+
+    def _kept(self, commands):
+        return tuple(commands[name].tolist() for name in self.names) if len(commands) else None
+
+
+def command_yield_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         delay_ms: int = 600_000, max_files_per_trigger: int | None = None,
+                         finish: bool = True) -> DataFrame:
+    """What each switch command's sensor sent until the command expired, reported as the watermark passes that time."""
+    both = commands_and_readings(spark, base_dir, max_files_per_trigger)
+    return run_keyed(
+        spark, out_dir or run_folder(spark, "command_yield_stream"),
+        lambda markers: in_time_order(
+            both(markers), ["sensor_id"], "ts", ["rank", "id"], delay_ms, CommandYields(),
+            "command_id bigint, sensor_id string, ts timestamp, reading_count bigint, first_reading_ts timestamp"),
+        "readings", "ts", "sensor_id", finish)
+
+
+# The same result as command_yield_stream if no row is late
+COMMAND_YIELD_STREAM_SQL = """
+WITH commands AS (SELECT DISTINCT command_id, sensor_id, ts, duration_ms FROM switch_commands WHERE duration_ms > 0),
+     heard AS (SELECT DISTINCT reading_id, sensor_id, ts FROM readings)
+SELECT c.command_id, c.sensor_id, c.ts, count(r.ts) AS reading_count, min(r.ts) AS first_reading_ts
+FROM commands c LEFT JOIN heard r
+  ON r.sensor_id = c.sensor_id AND r.ts >= c.ts AND r.ts < c.ts + to_milliseconds(c.duration_ms)
+GROUP BY ALL
+"""
 
-    Both streams are tagged and unioned, keyed by sensor, and released in
-    ``(ts, commands first, id)`` order once the watermark passes them.
-    """
-    out = out_dir or run_folder(spark, "sensor_switch_gate_stream")
-    commands = (table_stream(spark, base_dir, "switch_commands", max_files_per_trigger)
-                .where(F.col("duration_ms").isNotNull() & (F.col("duration_ms") > 0))
-                .select("sensor_id", "ts", F.lit(1).alias("_rank"), F.col("command_id").alias("_id"), "duration_ms",
-                        F.lit(None).cast("long").alias("reading_id"), F.lit(None).cast("double").alias("temperature"),
-                        F.lit(None).cast("timestamp").alias("arrival")))
-    arriving = table_stream(spark, base_dir, "readings", max_files_per_trigger)
 
-    def build(markers):
-        readings = (
-                arriving.unionByName(markers)
-                .where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
-                .select("sensor_id", "ts", F.lit(2).alias("_rank"), F.col("reading_id").alias("_id"),
-                        F.lit(None).cast("long").alias("duration_ms"), "reading_id", "temperature", "arrival"))
-        return ordered_by_key(commands.unionByName(readings), "sensor_id", "ts", ["_rank", "_id"], delay_ms,
-                              GateMachine, SCHEMAS["readings"])
+def spikes(sensor_id: str, start: int, end: int, readings: pd.DataFrame, threshold: float = 1.0) -> pd.DataFrame:
+    """Readings more than ``threshold`` away from the median of their window."""
+    median = float(readings["temperature"].median())
+    deviation = (readings["temperature"] - median).round(6)
+    return readings.assign(window_start=start, median_temperature=median, deviation=deviation)[deviation.abs() > threshold]
 
-    return run_and_close(spark, out, build, "readings", "ts", "sensor_id", finish)
+
+def temperature_spikes_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, size_ms: int = 5_000,
+                              delay_ms: int = 600_000, max_files_per_trigger: int | None = None,
+                              finish: bool = True, function=spikes) -> DataFrame:
+    """Readings that stand out from the others of their sensor and event-time window, found by a window function."""
+    arriving = table_stream(spark, base_dir, "readings", max_files_per_trigger)
+
+    def build(markers: DataFrame) -> DataFrame:
+        readings = arriving.unionByName(markers).where(
+            "sensor_id is not null and ts is not null and temperature is not null and not isnan(temperature)")
+        return window_apply_stream(
+            readings.drop("arrival"), "sensor_id", "ts", ["reading_id"], size_ms, delay_ms, function,
+            "reading_id bigint, sensor_id string, ts timestamp, temperature double, window_start timestamp, "
+            "median_temperature double, deviation double")
+
+    return run_keyed(spark, out_dir or run_folder(spark, "temperature_spikes_stream"), build, "readings", "ts",
+                     "sensor_id", finish)
+
+
+# The same result as temperature_spikes_stream if no row is late
+TEMPERATURE_SPIKES_STREAM_SQL = """
+WITH heard AS (
+    SELECT DISTINCT reading_id, sensor_id, ts, temperature, time_bucket(INTERVAL 5 SECOND, ts) AS window_start
+    FROM readings WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+), compared AS (
+    SELECT *, median(temperature) OVER (PARTITION BY sensor_id, window_start) AS median_temperature FROM heard
+)
+SELECT *, round(temperature - median_temperature, 6) AS deviation FROM compared
+WHERE abs(round(temperature - median_temperature, 6)) > 1
+"""
 
 
 def smoke_alert_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -6,7 +6,7 @@ import pytest
 
 from eventlens.plans import alerts, logins, orders
 from eventlens.streaming import stateful
-from tests.oracle import assert_same_rows, spark_rows
+from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
 from tests.test_streaming import _stream_twice
 
 CASES = [
@@ -64,3 +64,28 @@ def test_failed_login_repeats_in_any_order_and_after_a_restart(spark, data_root,
     want = logins.failed_login_repeats(spark, base)
     assert want.count() > 0
     assert_same_rows(spark_rows(got), spark_rows(want), "failed_login_repeats_stream")
+
+
+@pytest.mark.parametrize("job,sql,scale", [
+    (stateful.command_yield_stream, stateful.COMMAND_YIELD_STREAM_SQL, "sf0.01"),
+    (stateful.temperature_spikes_stream, stateful.TEMPERATURE_SPIKES_STREAM_SQL, "sf0.001"),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_new_logic_matches_sql(spark, data_root, scratch, job, sql, scale):
+    base = os.path.join(data_root, scale)
+    got = spark_rows(job(spark, base, out_dir=os.path.join(scratch, "out")))
+    assert got[1]
+    assert_same_rows(got, duck_rows(duck(base), sql), job.__name__)
+
+
+def test_every_row_of_a_disordered_stream_is_used_or_late(spark, data_root, scratch):
+    base, got = _stream_twice(spark, data_root, scratch, "order_events", stateful.order_timeout_stream, overlapping=True)
+    late = spark.read.parquet(os.path.join(scratch, "out", "late"))
+    assert 0 < late.count()
+    events = spark.read.parquet(os.path.join(base, "order_events.parquet")).distinct()
+    on_time = os.path.join(scratch, "on_time")
+    # a late copy of an event that was used changes nothing
+    seen = got.select("create_id")
+    late_only = late.select("event_id").distinct().join(seen, late.event_id == seen.create_id, "left_anti")
+    events.join(late_only, "event_id", "left_anti").write.parquet(f"{on_time}/order_events.parquet")
+    want = orders.order_attempt_outcome(spark, on_time, out_dir=os.path.join(scratch, "batch"))
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "order_timeout_stream")

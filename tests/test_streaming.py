@@ -13,7 +13,7 @@ from eventlens.plans import ticks as kplans
 from eventlens.streaming import jobs
 from tests.oracle import assert_same_rows, spark_rows
 
-ORDER = {"readings": "arrival", "text_lines": "line_id", "tick_lines": "arrival", "login_events": "ip"}
+ORDER = {"readings": "arrival", "text_lines": "line_id", "tick_lines": "arrival", "login_events": "ip", "order_events": "event_id"}
 
 
 def _split(spark, src_base, staging, table, parts):
