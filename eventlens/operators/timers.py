@@ -29,6 +29,8 @@ from eventlens.session import checkpoint_dir
 # Column that holds the stored partition of each row while the chains are followed
 PARTITION = "__partition"
 
+ENTRIES = pa.schema([("pid", pa.int32()), ("entering", pa.binary()), ("ends", pa.bool_())])
+
 
 def partition_of(batch: pa.RecordBatch) -> int:
     """Number of the stored partition that a batch comes from.
@@ -287,6 +289,32 @@ class _RisingChain:
         return (summary["v_last"], *table["beyond"])
 
 
+def _entry_states(batches, chain):
+    """The state in which each partition takes over its first key, and whether its last key ends there.
+
+    Rows are sorted by key and partition, and only the state of the current key is held.
+    """
+    key, state, waiting = None, None, None  # waiting: the partition that last handed on the key
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            if row["key"] != key:
+                if waiting is not None:
+                    found.append({"pid": waiting, "entering": None, "ends": True})
+                key, state, waiting = row["key"], None, None
+            elif waiting is not None:
+                found.append({"pid": waiting, "entering": None, "ends": False})
+            if state is not None:
+                found.append({"pid": row["pid"], "entering": pickle.dumps(state), "ends": None})
+            waiting = row["pid"] if row["gives"] else None
+            if row["gives"]:
+                blob = pickle.loads(row["blob"])
+                state = chain.apply(blob, chain.fresh() if state is None else state) if row["single"] else blob
+        yield pa.RecordBatch.from_pylist(found, schema=ENTRIES)
+    if waiting is not None:
+        yield pa.RecordBatch.from_pylist([{"pid": waiting, "entering": None, "ends": True}], schema=ENTRIES)
+
+
 def _keyed_chains(df: DataFrame, key: str, ts: str, id_col: str, value: str | None, chain,
                   out_schema: T.StructType, num_partitions: int | None = None) -> DataFrame:
     """Run a per-key timer chain over rows range-partitioned on ``(key, ts, id)``.
@@ -295,8 +323,8 @@ def _keyed_chains(df: DataFrame, key: str, ts: str, id_col: str, value: str | No
     partition is only known after the partitions before it, but a pending timer
     can only land on one of the partition's first rows (those less than one
     delay after its start). So each partition that holds a single key reports
-    its exit state for each of those few ways in; the driver chains these
-    reports (one per partition) and every partition then runs from its exact
+    its exit state for each of those few ways in. The reports of a key are then chained
+    in order, one at a time, and every partition runs from its exact
     entry state. Partitions holding several keys start their later keys fresh.
     """
     spark = df.sparkSession
@@ -352,28 +380,29 @@ def _keyed_chains(df: DataFrame, key: str, ts: str, id_col: str, value: str | No
                    "blob": pickle.dumps(state)}
         yield pa.RecordBatch.from_pylist([row], schema=to_arrow_schema(summary_schema))
 
-    summary = sorted(ordered.mapInArrow(summarize, summary_schema).collect(), key=lambda r: r["pid"])
-    carries, prev = {}, None
-    for r in summary:
-        if not r["rows"]:
-            continue
-        entering = prev[1] if prev is not None and prev[0] == r["first_key"] else None
-        carries[r["pid"]] = entering
-        blob = pickle.loads(r["blob"])
-        exit_state = chain.apply(blob, entering if entering is not None else chain.fresh()) if r["single"] else blob
-        prev = (r["last_key"], exit_state)
-    filled = [r for r in summary if r["rows"]]
-    continues = {a["pid"]: a["last_key"] == b["first_key"] for a, b in zip(filled, filled[1:])}
+    # a partition takes over its first key and hands on its last one
+    reports = ordered.mapInArrow(summarize, summary_schema).where("rows > 0")
+    links = reports.select(F.col("last_key").alias("key"), "pid", F.lit(True).alias("gives"), "single", "blob").unionByName(
+        reports.where("not single").select(F.col("first_key").alias("key"), "pid", F.lit(False).alias("gives"), "single",
+                                           F.lit(None).cast("binary").alias("blob")))
+    links_in_order = links.repartition("key").sortWithinPartitions("key", "pid")
+    entries = (
+        links_in_order.mapInArrow(lambda batches: _entry_states(batches, chain), "pid int, entering binary, ends boolean")
+        .groupBy("pid").agg(F.max("entering").alias("entering"), F.max("ends").alias("ends")))
+    # one row per partition, so small enough for every task; only a partition's first row carries it
+    is_first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    started = ordered.join(F.broadcast(entries.withColumnRenamed("pid", PARTITION)), PARTITION, "left").select(
+        *cols, F.when(is_first, F.col("entering")).alias("entering"), F.when(is_first, F.col("ends")).alias("ends"))
 
     def run(batches):
-        entering, goes_on = None, False
+        entering, ends = None, True
         current, state, started = None, None, False
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             if current is None:
-                pid = partition_of(batch)
-                entering, goes_on = carries.get(pid), continues.get(pid, False)
+                blob, ends = (batch.column(name)[0].as_py() for name in ("entering", "ends"))
+                entering = pickle.loads(blob) if blob else None
             t_all, v_all = arrays(batch)
             out = []
             for k, s, e in _key_runs(batch, key):
@@ -387,12 +416,12 @@ def _keyed_chains(df: DataFrame, key: str, ts: str, id_col: str, value: str | No
                 out.extend(emitted)
             if out:
                 yield _batch(out, out_schema)
-        if current is not None and not goes_on:
+        if current is not None and ends:
             tail = chain.end(current, state)
             if tail:
                 yield _batch(tail, out_schema)
 
-    return ordered.mapInArrow(run, out_schema)
+    return started.mapInArrow(run, out_schema)
 
 
 def periodic_counts(df: DataFrame, key: str, ts: str, id_col: str, delay_ms: int,
