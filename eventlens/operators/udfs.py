@@ -6,6 +6,7 @@ Every one of them passes whole Arrow batches to pandas, never single rows:
 * ``map_column`` / ``filter_rows``: a vectorised scalar function or predicate
   (``pandas_udf``), usable inside ``select`` and ``where``.
 * ``flat_map``: zero or more output rows per input row (``mapInPandas``).
+* ``register_table_function``: the same for SQL queries, with a lateral join.
 * ``rich_map``: a map with set-up once per task before the first row and
   tear-down once per task after the last row (``mapInPandas`` + ``finally``).
 * ``fold``: an accumulator with add/merge/result per group. Each Arrow batch
@@ -26,7 +27,7 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -59,6 +60,18 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
     return df.mapInPandas(run, schema)
 
 
+def register_table_function(spark: SparkSession, name: str, fn: Callable[..., Iterator[tuple]], schema: str) -> None:
+    """Make ``fn`` callable in SQL as ``FROM table, LATERAL name(column, ...)``; it yields the rows for one input row.
+
+    SQL calls it row by row, so prefer ``flat_map`` for whole tables.
+    """
+    class Rows:
+        def eval(self, *values):
+            yield from fn(*values)
+
+    spark.udtf.register(name, F.udtf(Rows, returnType=schema))
+
+
 def rich_map(df: DataFrame, fn: Callable[[pd.DataFrame, Any], pd.DataFrame],
              schema: T.StructType | str, open_fn: Callable[[], Any] | None = None,
              close_fn: Callable[[Any], None] | None = None) -> DataFrame:

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import plus_ms
 from eventlens.operators import gates, routing, timers
+from eventlens.operators.scan import Running, ordered_scan
 from eventlens.sources.sinks import run_folder, write_and_read
 from eventlens.sources.tables import load
 
@@ -73,6 +75,56 @@ FROM j WHERE level = 'HIGH' AND temperature > 0
 """
 
 
+def smoke_episodes(spark: SparkSession, base_dir: str, out_dir: str | None = None, gap_ms: int = 600_000) -> DataFrame:
+    """High smoke levels at most ``gap_ms`` apart merged into episodes, with the temperature alerts of each.
+
+    An alert belongs to the latest episode that began before it. Returns the report as written.
+    """
+    order = ["ts", "sample_id"]
+    high = smoke_levels(spark, base_dir).where("level = 'HIGH'").select(*order, "smoke")
+    after = ordered_scan(high, order, [Running("max", "ts", "previous", inclusive=False)])
+    opens = F.coalesce(F.col("ts") > plus_ms("previous", gap_ms), F.lit(True))
+    members = ordered_scan(after.withColumn("opening", F.when(opens, F.struct(*order))), order,
+                           [Running("max", "opening", "episode")])
+    episodes = members.groupBy("episode").agg(
+        F.max("ts").alias("last_ts"), F.count("*").alias("high_count"), F.max("smoke").alias("peak_smoke"))
+    raised = smoke_temperature_alert(spark, base_dir).select(
+        "ts", F.lit(1).alias("rank"), F.col("reading_id").alias("id"), "sensor_id", "temperature")
+    begun = episodes.select("episode.ts", F.lit(0).alias("rank"), F.col("episode.sample_id").alias("id"),
+                            F.col("episode").alias("begun"))
+    placed = ordered_scan(begun.unionByName(raised, allowMissingColumns=True), ["ts", "rank", "id"],
+                          [Running("max", "begun", "episode")]).where("rank = 1")
+    alerts = placed.groupBy("episode").agg(
+        F.count("*").alias("alert_count"), F.count_distinct("sensor_id").alias("sensor_count"),
+        F.max("temperature").alias("max_temperature"))
+    none = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    report = episodes.join(alerts, "episode", "left").select(
+        F.col("episode.sample_id").alias("first_sample_id"), F.col("episode.ts").alias("first_ts"), "last_ts",
+        "high_count", "peak_smoke", none("alert_count"), none("sensor_count"), "max_temperature")
+    return write_and_read(report, f"{out_dir or run_folder(spark, 'smoke_episodes')}/report")
+
+
+SMOKE_EPISODES_SQL = "WITH alerts AS (" + SMOKE_TEMPERATURE_ALERT_SQL + """
+), high AS (
+  SELECT DISTINCT sample_id, ts, smoke FROM smoke_samples WHERE smoke > 0.8
+), opened AS (
+  SELECT *, coalesce(ts > lag(ts) OVER w + INTERVAL 10 MINUTE, true) AS opens FROM high WINDOW w AS (ORDER BY ts, sample_id)
+), numbered AS (
+  SELECT *, count(*) FILTER (opens) OVER (ORDER BY ts, sample_id ROWS UNBOUNDED PRECEDING) AS episode FROM opened
+), episodes AS (
+  SELECT episode, arg_min(sample_id, (ts, sample_id)) AS first_sample_id, min(ts) AS first_ts, max(ts) AS last_ts,
+         count(*) AS high_count, max(smoke) AS peak_smoke
+  FROM numbered GROUP BY episode
+), raised AS (
+  SELECT episode, count(*) AS alert_count, count(DISTINCT sensor_id) AS sensor_count, max(temperature) AS max_temperature
+  FROM alerts ASOF JOIN episodes ON alerts.ts >= episodes.first_ts GROUP BY episode
+)
+SELECT first_sample_id, first_ts, last_ts, high_count, peak_smoke, coalesce(alert_count, 0) AS alert_count,
+       coalesce(sensor_count, 0) AS sensor_count, max_temperature
+FROM episodes LEFT JOIN raised USING (episode)
+"""
+
+
 def _commands(spark, base_dir):
     return load(spark, base_dir, "switch_commands").where(
         F.col("duration_ms").isNotNull() & (F.col("duration_ms") > 0))

@@ -7,7 +7,7 @@ rows; the tests hold them to it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -55,6 +55,11 @@ def funnel_stages(pdf: pd.DataFrame) -> pd.DataFrame:
     return out[["action_id", "user_id", "ts", "stage"]]
 
 
+def stages_of(action: str) -> Iterator[tuple[str]]:
+    """The funnel stages of one action, for use in SQL."""
+    return ((stage,) for stage in FUNNEL.get(action.strip().lower(), []))
+
+
 def udtf_flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each web action expanded into the funnel stages it implies (browse, click, cart)."""
     df = load(spark, base_dir, "user_actions")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventlens.functions.time import plus_ms
-from eventlens.operators import watermarks, windows
+from eventlens.operators import joins, watermarks, windows
 from eventlens.operators.scan import Running, ordered_scan
 from eventlens.plans.readings import ARRIVAL_ORDER
 from eventlens.plans.ticks import UNION_WATERMARK_TRACE_SQL, parse_ticks
@@ -240,6 +240,55 @@ def processing_time_followup_stream(spark: SparkSession, base_dir: str, out_dir:
                       offset_ms, 0, max_files_per_trigger, finish)
 
 
+def _click_browse_pairs(spark: SparkSession, base_dir: str, out: str, reach_ms: int, delay_ms: int,
+                        max_files_per_trigger: int | None, join: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Write the pairs that ``join(clicks, browses)`` finds, each once, whichever side arrives last.
+
+    The state holds the actions that one still to come may be paired with, for which the two lie at most ``reach_ms``
+    apart. Actions more than ``delay_ms`` behind the latest one of earlier micro-batches go to the table ``late``.
+    """
+    actions = (table_stream(spark, base_dir, "user_actions", max_files_per_trigger)
+               .where("action in ('click', 'browse')").dropDuplicates(["action_id"])
+               .select("ts", "action_id", "user_id", "action"))
+
+    def side(rows: DataFrame, action: str) -> DataFrame:
+        return rows.where(F.col("action") == action).select(
+            "user_id", *(F.col(name).alias(f"{action}_{short}") for name, short in
+                         (("action_id", "id"), ("ts", "ts"), ("is_new", "is_new"))))
+
+    def step(batch: DataFrame, before: DataFrame) -> dict[str, DataFrame]:
+        reached = plus_ms(_time(_latest(before)), -int(delay_ms))
+        is_late = F.coalesce(F.col("ts") < reached, F.lit(False))
+        known = batch.where(~is_late).withColumn("is_new", F.lit(True)).unionByName(
+            before.withColumn("is_new", F.lit(False)))
+        pairs = join(side(known, "click"), side(known, "browse")).where("click_is_new or browse_is_new")
+        still_open = plus_ms("ts", int(reach_ms) + int(delay_ms)) >= _time(_latest(before, batch))
+        return {"pairs": pairs.drop("click_is_new", "browse_is_new"), "late": batch.where(is_late),
+                "state": known.where(still_open).drop("is_new")}
+
+    run_carrying(spark, actions, out, "ts timestamp, action_id bigint, user_id string, action string", step)
+
+
+def interval_join_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         lookback_ms: int = 600_000, delay_ms: int = 60_000,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pair each click with the same user's browses in the ``lookback_ms`` up to it, on an action stream."""
+    out = out_dir or run_folder(spark, "interval_join_stream")
+    _click_browse_pairs(spark, base_dir, out, lookback_ms, delay_ms, max_files_per_trigger, lambda clicks, browses:
+                        joins.interval_join(clicks, browses, "user_id", "click_ts", "browse_ts", -int(lookback_ms), 0))
+    return read_batches(spark, f"{out}/pairs").select("click_id", "browse_id", "user_id", "click_ts", "browse_ts")
+
+
+def window_join_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, size_ms: int = 5_000,
+                       delay_ms: int = 60_000, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Click-browse pairs per user and tumbling event-time window on an action stream."""
+    out = out_dir or run_folder(spark, "window_join_stream")
+    _click_browse_pairs(spark, base_dir, out, size_ms, delay_ms, max_files_per_trigger, lambda clicks, browses:
+                        joins.window_join(clicks, browses, "user_id", "click_ts", "browse_ts", size_ms))
+    return read_batches(spark, f"{out}/pairs").select(
+        "user_id", "window_start", "window_end", "click_id", "browse_id", "click_ts", "browse_ts")
+
+
 def gateway_report_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, size_ms: int = 5_000,
                           gateways: tuple[str, str] = ("gw-a", "gw-b"),
                           max_files_per_trigger: int | None = None) -> DataFrame:

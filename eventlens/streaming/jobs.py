@@ -188,57 +188,3 @@ def _tick_marker(spark, folder):
     row = spark.createDataFrame([(-1, "marker", None, f"{MARKER_KEY} 0")], SCHEMAS["tick_lines"])
     row = row.withColumn("arrival", F.to_timestamp(F.lit(END_OF_INPUT)))
     row.write.mode("append").parquet(folder)
-
-
-def _action_streams(spark, base_dir, max_files_per_trigger, delay_ms):
-    acts = (table_stream(spark, base_dir, "user_actions", max_files_per_trigger)
-            .withWatermark("ts", f"{int(delay_ms)} milliseconds")
-            .dropDuplicates(["action_id", "ts"]))
-    clicks = acts.where(F.col("action") == "click").select(
-        F.col("action_id").alias("click_id"), F.col("user_id").alias("click_user"), F.col("ts").alias("click_ts"))
-    browses = acts.where(F.col("action") == "browse").select(
-        F.col("action_id").alias("browse_id"), F.col("user_id").alias("browse_user"), F.col("ts").alias("browse_ts"))
-    return clicks, browses
-
-
-def interval_join_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                         lookback_ms: int = 600_000, delay_ms: int = 60_000,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Click-to-browse interval join on an action stream; watermarks bound the join state.
-
-    A pair is emitted as soon as both sides have arrived. Each side keeps rows
-    only while a partner can still arrive within the watermark delay.
-    """
-    out = _folder(spark, "interval_join_stream", out_dir)
-    clicks, browses = _action_streams(spark, base_dir, max_files_per_trigger, delay_ms)
-    cond = ((F.col("click_user") == F.col("browse_user"))
-            & (F.col("browse_ts") >= F.col("click_ts") - F.expr(f"INTERVAL {int(lookback_ms)} MILLISECONDS"))
-            & (F.col("browse_ts") <= F.col("click_ts")))
-    pairs = clicks.join(browses, cond).select("click_id", "browse_id", F.col("click_user").alias("user_id"),
-                                              "click_ts", "browse_ts")
-    writer = (pairs.writeStream.outputMode("append")
-              .foreachBatch(batch_writer({"pairs": (f"{out}/pairs", lambda b: b)}))
-              .option("checkpointLocation", f"{out}/_checkpoint"))
-    run_to_end(writer)
-    return read_batches(spark, f"{out}/pairs").select("click_id", "browse_id", "user_id", "click_ts", "browse_ts")
-
-
-def window_join_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, size_ms: int = 5_000,
-                       delay_ms: int = 60_000, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Click-browse pairs per user and tumbling event-time window on an action stream."""
-    out = _folder(spark, "window_join_stream", out_dir)
-    clicks, browses = _action_streams(spark, base_dir, max_files_per_trigger, delay_ms)
-    size = f"{int(size_ms)} milliseconds"
-    # The window is the only event-time column of each side; the times travel as plain copies.
-    cw = clicks.select(F.window("click_ts", size).alias("cwin"), "click_id", "click_user",
-                       F.timestamp_micros(F.unix_micros("click_ts")).alias("click_ts"))
-    bw = browses.select(F.window("browse_ts", size).alias("bwin"), "browse_id", "browse_user",
-                        F.timestamp_micros(F.unix_micros("browse_ts")).alias("browse_ts"))
-    pairs = cw.join(bw, (F.col("click_user") == F.col("browse_user")) & (F.col("cwin") == F.col("bwin")))
-    result = pairs.select(F.col("click_user").alias("user_id"), F.col("cwin.start").alias("window_start"),
-                          F.col("cwin.end").alias("window_end"), "click_id", "browse_id", "click_ts", "browse_ts")
-    writer = (result.writeStream.outputMode("append")
-              .foreachBatch(batch_writer({"pairs": (f"{out}/pairs", lambda b: b)}))
-              .option("checkpointLocation", f"{out}/_checkpoint"))
-    run_to_end(writer)
-    return read_batches(spark, f"{out}/pairs").drop("batch_id")

@@ -15,6 +15,7 @@ without any state counts as taken up to the watermark.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pandas as pd
@@ -27,6 +28,7 @@ from eventlens.functions.time import MICROS_PER_MS, bucket_of, window_end
 from eventlens.streaming.io import run_and_close
 
 WINDOWS_TOGETHER = 1_000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 Answer = tuple[tuple | None, pd.DataFrame | None]
 
@@ -181,6 +183,17 @@ def window_apply_stream(stream: DataFrame, key: str, ts: str, order: Sequence[st
                          _EachWindow(function, int(size_ms) * MICROS_PER_MS), results, waits_for="closes")
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start queries with the RocksDB state store, the only one that keeps lists and timers."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def run_keyed(spark: SparkSession, out: str, build: Callable[[DataFrame], DataFrame], table: str, clock: str,
               key: str, finish: bool = True) -> DataFrame:
     """Run a stream of ``in_time_order`` over what is available and return its results.
@@ -194,4 +207,5 @@ def run_keyed(spark: SparkSession, out: str, build: Callable[[DataFrame], DataFr
         names = rows.columns[rows.columns.index("is_late") + 1:]
         return rows.where("is_late").select(*(F.col(name).alias(name.removeprefix("late_")) for name in names))
 
-    return run_and_close(spark, out, build, table, clock, key, finish, result=on_time, sides={"late": late})
+    with _state_on_disk(spark):
+        return run_and_close(spark, out, build, table, clock, key, finish, result=on_time, sides={"late": late})

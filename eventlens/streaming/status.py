@@ -68,7 +68,13 @@ READING_STATISTICS = Accumulator(
     state={"n": "bigint", "mean": "double", "squares": "double", "last_us": "bigint", "last_id": "bigint",
            "last_temperature": "double"},
     merge=_merged,
-    result=lambda merged: merged.assign(stddev=np.sqrt(merged["squares"] / merged["n"])))
+    result=lambda merged: pd.DataFrame({
+        "sensor_id": merged["sensor_id"], "reading_count": merged["n"], "last_us": merged["last_us"],
+        "last_temperature": merged["last_temperature"], "mean_temperature": merged["mean"],
+        "stddev_temperature": np.sqrt(merged["squares"] / merged["n"])}))
+
+READING_RESULTS = ("sensor_id string, reading_count bigint, last_us bigint, last_temperature double, "
+                   "mean_temperature double, stddev_temperature double")
 
 
 def sensor_status_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -79,7 +85,7 @@ def sensor_status_stream(spark: SparkSession, base_dir: str, out_dir: str | None
 
     Runs until ``stop(query)``, by default until all readings at hand are in. No reading is too late, and one that
     comes after newer ones does not replace them. A caller's ``accumulator`` gets ``sensor_id``, ``us``,
-    ``reading_id`` and ``temperature`` and must keep the columns of ``READING_STATISTICS``.
+    ``reading_id`` and ``temperature``, and its result has the columns of ``READING_RESULTS``.
     """
     out = out_dir or run_folder(spark, "sensor_status_stream")
     sensors = load(spark, base_dir, "sensors", ["sensor_id", "site"])
@@ -89,12 +95,12 @@ def sensor_status_stream(spark: SparkSession, base_dir: str, out_dir: str | None
         .join(sensors.select("sensor_id"), "sensor_id", "left_semi")
         .select("sensor_id", F.unix_micros("ts").alias("us"), "reading_id", "temperature"))
     states = keep_current(spark, readings, ["sensor_id"], accumulator, out, stop=stop, every_ms=every_ms, report=report)
-    if states is None:  # nothing has arrived yet
-        states = spark.createDataFrame([], "sensor_id string, " + ", ".join(f"{k} {v}" for k, v in accumulator.state.items()))
-    return sensors.join(states, "sensor_id", "left").select(
-        "sensor_id", "site", F.coalesce("n", F.lit(0)).cast("bigint").alias("reading_count"),
-        F.timestamp_micros("last_us").alias("last_ts"), "last_temperature", F.col("mean").alias("mean_temperature"),
-        F.sqrt(F.col("squares") / F.col("n")).alias("stddev_temperature"))
+    finished = (
+        spark.createDataFrame([], READING_RESULTS) if states is None  # nothing has arrived yet
+        else states.mapInPandas(lambda frames: map(accumulator.result, frames), READING_RESULTS))
+    return sensors.join(finished, "sensor_id", "left").select(
+        "sensor_id", "site", F.coalesce("reading_count", F.lit(0)).alias("reading_count"),
+        F.timestamp_micros("last_us").alias("last_ts"), "last_temperature", "mean_temperature", "stddev_temperature")
 
 
 # The same result as sensor_status_stream

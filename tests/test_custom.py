@@ -6,8 +6,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators import udfs
 from eventlens.operators.udfs import Accumulator, fold
 from eventlens.plans import actions, alerts, custom, readings
+from eventlens.sources.tables import load
 from tests.oracle import assert_same_rows, spark_rows
 
 
@@ -103,3 +105,11 @@ def test_rich_map_runs_set_up_and_tear_down_once_per_task(spark):
     out = rich_map(df, lambda pdf, ctx: pdf.assign(v=pdf["v"] + 1), "v long", open_fn, close_fn)
     assert sorted(r.v for r in out.collect()) == list(range(1, 1001))
     assert opened.value == 5 and closed.value == 5
+
+
+def test_table_function_in_sql_equals_flat_map(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    udfs.register_table_function(spark, "funnel_stages", custom.stages_of, "stage string")
+    load(spark, base, "user_actions").createOrReplaceTempView("web_actions")
+    got = spark.sql("SELECT action_id, user_id, ts, stage FROM web_actions, LATERAL funnel_stages(action)")
+    assert_same_rows(spark_rows(got), spark_rows(custom.udtf_flat_map(spark, base)), "funnel_stages")

@@ -10,10 +10,11 @@ import pytest
 from eventlens.plans import readings as rplans
 from eventlens.plans import text as tplans
 from eventlens.plans import ticks as kplans
-from eventlens.streaming import jobs
+from eventlens.streaming import carried, jobs
 from tests.oracle import assert_same_rows, spark_rows
 
-ORDER = {"readings": "arrival", "text_lines": "line_id", "tick_lines": "arrival", "login_events": "ip", "order_events": "event_id"}
+ORDER = {"readings": "arrival", "text_lines": "line_id", "tick_lines": "arrival", "login_events": "ip", "order_events": "event_id",
+         "user_actions": "ts"}
 
 
 def _split(spark, src_base, staging, table, parts):
@@ -96,7 +97,7 @@ def test_interval_join_stream_equals_batch(spark, data_root, scratch):
     from eventlens.plans import actions
 
     base = os.path.join(data_root, "sf0.001")
-    got = jobs.interval_join_stream(spark, base, out_dir=os.path.join(scratch, "out"))
+    got = carried.interval_join_stream(spark, base, out_dir=os.path.join(scratch, "out"))
     want = actions.click_browse_interval_join(spark, base)
     assert_same_rows(spark_rows(got), spark_rows(want), "interval_join_stream")
 
@@ -105,7 +106,7 @@ def test_window_join_stream_equals_batch(spark, data_root, scratch):
     from eventlens.plans import actions
 
     base = os.path.join(data_root, "sf0.001")
-    got = jobs.window_join_stream(spark, base, out_dir=os.path.join(scratch, "out"))
+    got = carried.window_join_stream(spark, base, out_dir=os.path.join(scratch, "out"))
     want = actions.action_window_join(spark, base)
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "window_join_stream")
 
@@ -151,3 +152,17 @@ def test_tick_windows_survive_a_second_run(spark, data_root, scratch):
     want = kplans.good_ticks(spark, base)
     assert got.groupBy().sum("tick_count").first()[0] == want.count()
     assert got.count() == got.select("key", "window_start").distinct().count()
+
+
+@pytest.mark.parametrize("stream_job,batch_job", [
+    (carried.interval_join_stream, "click_browse_interval_join"), (carried.window_join_stream, "action_window_join")])
+def test_joins_of_a_disordered_stream_miss_only_late_actions(spark, data_root, scratch, stream_job, batch_job):
+    from eventlens.plans import actions
+
+    base, got = _stream_twice(spark, data_root, scratch, "user_actions", stream_job, overlapping=True)
+    late = spark.read.parquet(os.path.join(scratch, "out", "late"))
+    assert late.count() > 0
+    spark.read.parquet(f"{base}/user_actions.parquet").join(late.select("action_id"), "action_id", "left_anti") \
+        .write.parquet(f"{scratch}/on_time/user_actions.parquet")
+    want = getattr(actions, batch_job)(spark, f"{scratch}/on_time")
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), batch_job)
