@@ -21,6 +21,7 @@ from eventlens.sources.sinks import run_folder
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming.io import (END_OF_INPUT, MARKER_KEY, batch_writer, read_batches, run_and_close, run_to_end,
                                     table_stream)
+from eventlens.streaming.latest import latest_rows, latest_writer
 
 READING_COLUMNS = ["reading_id", "sensor_id", "ts", "temperature", "arrival"]
 
@@ -71,25 +72,18 @@ def tick_parse_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def word_count_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running word totals over text lines arriving as files, kept in a sink of updates.
+                      max_files_per_trigger: int | None = None, fold_every: int = 20) -> DataFrame:
+    """Running word totals over text lines arriving as files.
 
-    Each micro-batch writes the words whose totals changed (update mode); the
-    latest total of a word is the one from its highest batch id.
+    Each micro-batch stores the words whose totals changed, and every
+    ``fold_every`` of them are folded into a table with one row per word.
     """
     out = _folder(spark, "word_count_stream", out_dir)
     counts = (tokens(table_stream(spark, base_dir, "text_lines", max_files_per_trigger))
               .groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count")))
-    writer = batch_writer({"updates": (f"{out}/updates", lambda b: b)})
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(writer)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(latest_writer(out, ["word"], fold_every))
                .option("checkpointLocation", f"{out}/_checkpoint"))
-    return latest_totals(spark, f"{out}/updates")
-
-
-def latest_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Current total per word from an update log written by ``word_count_stream``."""
-    updates = spark.read.parquet(path)
-    return updates.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    return latest_rows(spark, out, ["word"])
 
 
 def cold_reading_side_output_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,

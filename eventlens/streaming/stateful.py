@@ -11,14 +11,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.functions.time import MICROS_PER_MS
 from eventlens.operators.timers import periodic_chain, rising_chain
 from eventlens.plans.custom import SwitchGate
 from eventlens.sources.sinks import run_folder
-from eventlens.sources.tables import SCHEMAS
-from eventlens.streaming.io import MARKER_KEY, read_batches, run_to_end, table_stream
+from eventlens.streaming.io import MARKER_KEY, table_stream
 from eventlens.streaming.keyed import KeyLogic, in_time_order, run_keyed, window_apply_stream
 
 
@@ -326,70 +324,3 @@ WITH heard AS (
 SELECT *, round(temperature - median_temperature, 6) AS deviation FROM compared
 WHERE abs(round(temperature - median_temperature, 6)) > 1
 """
-
-
-def smoke_alert_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Smoke-level temperature alerts with the level as keyless control state from a second stream.
-
-    Samples and readings may arrive in any order and any cut. A micro-batch
-    stores what it brings, then judges its own readings and again those that
-    its samples may change, which are the ones at or after its earliest sample.
-    The result takes the last decision on each reading.
-    """
-    from eventlens.operators import gates, routing
-
-    out = out_dir or run_folder(spark, "smoke_alert_stream")
-    samples = (table_stream(spark, base_dir, "smoke_samples", max_files_per_trigger)
-               .where(F.col("smoke").isNotNull())
-               .select(F.lit("sample").alias("_kind"), F.col("sample_id").alias("_id"), "ts", "smoke",
-                       F.lit(None).cast("string").alias("sensor_id"), F.lit(None).cast("double").alias("temperature")))
-    readings = (table_stream(spark, base_dir, "readings", max_files_per_trigger)
-                .where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("temperature").isNotNull())
-                .select(F.lit("reading").alias("_kind"), F.col("reading_id").alias("_id"), "ts",
-                        F.lit(None).cast("double").alias("smoke"), "sensor_id", "temperature"))
-
-    def stored(batch: DataFrame, name: str, batch_id: int) -> DataFrame:
-        """Add the batch to what earlier ones stored under ``name`` and return all of it."""
-        batch.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
-        return read_batches(spark, f"{out}/{name}", batch.schema).where(F.col("batch_id") <= batch_id)
-
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            levels = stored(
-                batch.where(F.col("_kind") == "sample")
-                .select(F.col("_id").alias("sample_id"), "ts", routing.level_of("smoke", 0.8).alias("level")),
-                "samples", batch_id)
-            warm = stored(
-                batch.where((F.col("_kind") == "reading") & (F.col("temperature") > 0))
-                .select(F.col("_id").alias("reading_id"), "sensor_id", "ts", "temperature"),
-                "readings", batch_id)
-        finally:
-            batch.unpersist()
-        is_new = F.col("batch_id") == batch_id
-        changed_from = levels.where(is_new).agg(F.min("ts")).first()[0]
-        open_again = F.lit(False) if changed_from is None else F.col("ts") >= F.lit(changed_from)
-        affected = warm.where(is_new | open_again).drop("batch_id").distinct()
-        earliest = affected.agg(F.min("ts")).first()[0]
-        if earliest is None:
-            return
-        levels = levels.drop("batch_id").distinct()
-        before = levels.where(F.col("ts") < F.lit(earliest)).orderBy(F.desc("ts"), F.desc("sample_id")).limit(1)
-        episodes = gates.level_episodes(
-            levels.where(F.col("ts") >= F.lit(earliest)).unionByName(before), "ts", "sample_id", "level")
-        smoky = gates.rows_inside(affected, episodes, "ts").select("reading_id", F.lit(True).alias("alert"))
-        affected.join(smoky, "reading_id", "left").write.mode("overwrite").parquet(
-            f"{out}/decisions/batch_id={batch_id}")
-
-    run_to_end(samples.unionByName(readings).writeStream.foreachBatch(judge)
-               .option("checkpointLocation", f"{out}/_checkpoint"))
-    decisions = read_batches(spark, f"{out}/decisions", T.StructType(
-        [T.StructField("reading_id", T.LongType()), *(f for f in SCHEMAS["readings"]
-                                                      if f.name in ("sensor_id", "ts", "temperature")),
-         T.StructField("alert", T.BooleanType())]))
-    last = decisions.groupBy("reading_id").agg(
-        F.max(F.struct("batch_id", "alert", "sensor_id", "ts", "temperature")).alias("last"))
-    return last.where("last.alert").select(
-        "reading_id", "last.sensor_id", "last.ts", "last.temperature",
-        F.concat(F.lit("smoke is high at sensor "), F.col("last.sensor_id")).alias("message"))

@@ -3,9 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import Row
 
 from eventlens.plans import alerts, logins, orders
-from eventlens.streaming import stateful
+from eventlens.streaming import control, stateful
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
 from tests.test_streaming import _stream_twice
 
@@ -53,12 +54,24 @@ def test_smoke_alerts_do_not_depend_on_the_files(spark, data_root, scratch, file
     for table in ("readings", "smoke_samples"):
         spark.read.parquet(os.path.join(data_root, "sf0.01", f"{table}.parquet")).repartition(files) \
             .write.parquet(os.path.join(scratch, f"{table}.parquet"))
-    got = stateful.smoke_alert_stream(spark, scratch, out_dir=os.path.join(scratch, "out"), max_files_per_trigger=1)
+    got = control.smoke_alert_stream(spark, scratch, out_dir=os.path.join(scratch, "out"), max_files_per_trigger=1)
     want = alerts.smoke_temperature_alert(spark, scratch)
     assert want.count() > 0
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "smoke_alert_stream")
 
 
+def test_a_late_level_opens_only_the_hours_it_changes():
+    def hour(number, level=None, readings=True, new_levels=False, new_readings=False):
+        return Row(hour=number, last=level and Row(level=level), has_readings=readings, new_levels=new_levels,
+                   new_readings=new_readings)
+
+    outline = [hour(9, "HIGH"), hour(1, "LOW"), hour(2, "HIGH", new_levels=True), hour(3), hour(4, readings=False), hour(5, "LOW"),
+               hour(6), hour(7, new_readings=True)]
+    changes = control.find_changes(outline)
+    assert (changes.again, changes.new, changes.levels) == ([2, 3, 5], [7], [2, 5])
+    assert changes.before == [(2, "LOW"), (3, "HIGH"), (5, "HIGH"), (7, "LOW")]
+
+
 def test_failed_login_repeats_in_any_order_and_after_a_restart(spark, data_root, scratch):
     base, got = _stream_twice(spark, data_root, scratch, "login_events", stateful.failed_login_repeats_stream)
     want = logins.failed_login_repeats(spark, base)

@@ -10,7 +10,7 @@ import pytest
 from eventlens.plans import readings as rplans
 from eventlens.plans import text as tplans
 from eventlens.plans import ticks as kplans
-from eventlens.streaming import carried, jobs
+from eventlens.streaming import carried, jobs, latest
 from tests.oracle import assert_same_rows, spark_rows
 
 ORDER = {"readings": "arrival", "text_lines": "line_id", "tick_lines": "arrival", "login_events": "ip", "order_events": "event_id",
@@ -67,8 +67,12 @@ def test_tick_parse_stream_restart(spark, data_root, scratch):
     assert_same_rows(spark_rows(got), spark_rows(want.select(*got.columns)), "tick_parse_stream")
 
 
-def test_word_count_stream_restart(spark, data_root, scratch):
-    base, got = _stream_twice(spark, data_root, scratch, "text_lines", jobs.word_count_stream)
+@pytest.mark.parametrize("fold_every", [1, 2, 3, 20])
+def test_word_count_stream_restart(spark, data_root, scratch, fold_every):
+    base, got = _stream_twice(spark, data_root, scratch, "text_lines", jobs.word_count_stream,
+                              first={"fold_every": fold_every}, second={"fold_every": fold_every})
+    # what is read is one folded table and the changes since
+    assert len(latest.stored_parts(spark, os.path.join(scratch, "out"))) <= fold_every
     want = tplans.count_words(spark.read.parquet(os.path.join(base, "text_lines.parquet")))
     assert_same_rows(spark_rows(got.select("word", "count")), spark_rows(want), "word_count_stream")
 
