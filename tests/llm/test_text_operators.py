@@ -11,6 +11,8 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from pyspark.sql import functions as F
+
 from eventlens.llm import exact_copies, licenses, mixing, pieces, quality, repeated_lines, secrets
 from eventlens.llm.columns import LOWER, UPPER
 from eventlens.llm.license_texts import TEXTS
@@ -104,6 +106,18 @@ def test_exact_copies_with_small_buckets(spark):
     assert exact_copies.exact_copies(documents(spark, ["x"]).limit(0)).collect() == []
 
 
+def test_texts_with_colliding_hashes_are_told_apart(spark):
+    texts = [f"t{i % 40}" for i in range(200)] + ["hot"] * 100
+    by_length = lambda text: F.char_length(text).cast("bigint")
+    rows = {r.doc_id: r for r in exact_copies.exact_copies(documents(spark, texts), 4, by_length).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        ids = [j for j, other in enumerate(texts) if other == text]
+        assert tuple(rows[i]) == (i, max(ids), len(ids), i == max(ids), sha(text))
+    chains = exact_copies.copy_index(documents(spark, texts), 4, by_length).groupBy("hash").count().collect()
+    assert {r.hash: r["count"] for r in chains} == {2: 10, 3: 31}
+
+
 def test_directory_doubles_until_buckets_fit():
     sizes = {0: 5, 1: 5, 8: 3, 15: 100}
     assert exact_copies.split_buckets(sizes, 1000, 4) == dict.fromkeys(sizes, 0)
