@@ -68,10 +68,10 @@ NAMES = {
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
-    "GPL-2.0": ["GNU General Public License, Version 2", "GNU GPL v2", "GPLv2"],
-    "GPL-3.0": ["GNU General Public License, Version 3", "GNU GPL v3", "GPLv3"],
-    "LGPL-3.0": ["GNU Lesser General Public License, Version 3", "GNU LGPL v3", "LGPLv3"],
-    "AGPL-3.0": ["GNU Affero General Public License, Version 3", "GNU AGPL v3", "AGPLv3"],
+    "GPL-2.0": ["GNU General Public License, Version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, Version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3"],
+    "LGPL-3.0": ["GNU Lesser General Public License, Version 3", "GNU Lesser General Public License v3.0", "GNU LGPL v3", "LGPLv3"],
+    "AGPL-3.0": ["GNU Affero General Public License, Version 3", "GNU Affero General Public License v3.0", "GNU AGPL v3", "AGPLv3"],
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
     **{
         f"CC-{kind}-{version}": [f"CC {kind} {version}"]
@@ -87,12 +87,28 @@ NOTICES = [
 SUBJECTS = ["", "This work is ", "This software is ", "This project is ", "This file is ", "This text is "]
 
 
+LICENSE_FILES = ["LICENSE", "the LICENSE file", "the [LICENSE](LICENSE) file", "the LICENSE.md file", "the [LICENSE.md](LICENSE.md) file",
+                 "the LICENSE.txt file"]
+# What can follow the name of a licence in a notice
+ENDINGS = ["", ' (the "License")', ' (the "License"); you may not use this file except in compliance with the License'] + [
+    f" - see {file}{purpose}" for file in LICENSE_FILES for purpose in ("", " for details")
+]
+
+
+def identifiers() -> list[tuple[str, str]]:
+    """Every licence with the identifiers that source files name it by."""
+    known = {*NAMES, *DIGESTS, *TEXTS}
+    return [(license, license + suffix) for license in sorted(known)
+            for suffix in (("", "-only", "-or-later", "+") if "GPL" in license or "GFDL" in license else ("",))]
+
+
 def known_wordings() -> list[tuple[str, str]]:
     """Licence and wording, for every whole text and every notice."""
     return [*TEXTS.items()] + [
-        (license, subject + notice.format(name))
-        for license, names in NAMES.items() for name in names for notice in NOTICES for subject in SUBJECTS
-    ]
+        (license, subject + notice.format(name) + ending)
+        for license, names in NAMES.items() for name in names for notice in NOTICES for subject in SUBJECTS for ending in ENDINGS
+    ] + [(license, f"SPDX-License-Identifier: {identifier}") for license, identifier in identifiers()]
+
 
 # Digests of the canonical words of longer licences: whole, and for some also without what follows their terms
 DIGESTS = {

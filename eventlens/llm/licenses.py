@@ -22,6 +22,17 @@ GNU_DETAILS = (
     r"\bcopyright\s+c\s+(?:(?:\d{4}\s+){1,9}free\s+software\s+foundation\s+inc\b(?:\s+http\s+fsf\s+org\b)?"
     r"|(?:year|19yy|yyyy)\s+(?:name\s+of\s+author|your\s+name)\b)"
     r"|\b(?:51\s+franklin|59\s+temple|675\s+mass)\s[\w\s]{1,60}?\susa\b")
+# BSD licences name their owner in several places and number their conditions or not. Each pattern has the wording that
+# stands for it
+WORDS = r"(?:\S+\s+){1,20}?"
+BSD_MARK = r"redistribution\s+and\s+use\s+in\s+source\b"
+BSD_DETAILS = {
+    r"\b(?:[1-4]|[a-d]|i{1,3}|o)\s+(?=(?:redistributions\s+(?:of|in)|neither\s+the\s+names?|the\s+names?\s+of)\b)": "",
+    rf"\bneither\s+the\s+names?\s+of\s+{WORDS}nor\s+the\s+names\s+of\s+(?:\S+\s+){{0,3}}?contributors\s+may\b": "no owner may",
+    rf"\bthe\s+names?\s+of\s+{WORDS}may\s+not\b": "no owner may",
+    rf"\bprovided\s+by\s+{WORDS}as\s+is\b": "provided as is",
+    rf"\bin\s+no\s+event\s+shall\s+{WORDS}be\s+liable\b": "no owner is liable",
+}
 # Spellings that mean the same, each with the one that stands for it. Words are split rather than joined,
 # because a line can end at a hyphen
 SPELLINGS = {
@@ -48,11 +59,14 @@ def canonical(text: Column) -> Column:
 
 
 def body(wording: Column) -> Column:
-    """A canonical text without its title and statements of copyright, however its lines are broken."""
+    """A canonical text without its title, statements of copyright and names of owners, however its lines are broken."""
     text = F.regexp_replace(wording, OPENING_LINE, "")
     for pattern in (GNU_DETAILS, STATEMENT):
         text = F.regexp_replace(text, pattern, "")
-    return text
+    alike = text
+    for pattern, wording in BSD_DETAILS.items():
+        alike = F.regexp_replace(alike, pattern, wording)
+    return F.when(text.contains("redistribution") & text.rlike(BSD_MARK), alike).otherwise(text)
 
 
 def _digest(passage: Column) -> Column:

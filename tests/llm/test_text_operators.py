@@ -10,7 +10,6 @@ from pathlib import Path
 import numpy as np
 import pytest
 import sentencepiece
-
 from pyspark.sql import functions as F
 
 from eventlens.llm import exact_copies, licenses, mixing, pieces, quality, repeated_lines, secrets
@@ -174,6 +173,34 @@ def test_whole_licences_match_at_any_width_and_under_a_title(spark):
     assert {r.doc_id: r.license for r in found} == {i: name for i, (name, _) in enumerate(cases)}
 
 
+@pytest.mark.parametrize("line,license", [
+    ('# Licensed under the Apache License, Version 2.0 (the "License");', "Apache-2.0"),
+    ("// SPDX-License-Identifier: MIT", "MIT"),
+    ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+    ("This project is licensed under the MIT License - see the LICENSE file", "MIT"),
+    ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.", "MIT"),
+    ("Licensed under the GNU General Public License v3.0", "GPL-3.0"),
+    ("We talked about the MIT License and the LICENSE file", None),
+    ("SPDX-License-Identifier: LicenseRef-Own", None),
+])
+def test_notices_in_source_files_and_readmes(spark, line, license):
+    found = licenses.find_licenses(documents(spark, [f"some code\n{line}\nmore code"])).collect()
+    assert [(r.line, r.license) for r in found] == ([(2, license)] if license else [])
+
+
+def test_bsd_texts_with_names_and_bullets(spark):
+    three, two = TEXTS["BSD-3-Clause"], TEXTS["BSD-2-Clause"]
+    # made-up owners
+    owner = lambda text: (
+        text.replace("name of the copyright holder", "name of the University of Nowhere, Inc.")
+        .replace("THE COPYRIGHT HOLDERS AND", "THE REGENTS AND").replace("THE COPYRIGHT HOLDER OR", "THE REGENTS OR"))
+    bullets = lambda text: re.sub(r"(?m)^\d\. ", "  * ", text)
+    author = re.sub(r"Neither the name.*?contributors may", "The name of the author may not", three, flags=re.S)
+    texts = [owner(three), bullets(three), bullets(owner(three)), owner(two), bullets(two), author, three.replace("may be used", "must be used")]
+    found = {r.doc_id: r.license for r in licenses.find_licenses(documents(spark, texts)).collect()}
+    assert found == {0: "BSD-3-Clause", 1: "BSD-3-Clause", 2: "BSD-3-Clause", 3: "BSD-2-Clause", 4: "BSD-2-Clause", 5: "BSD-3-Clause"}
+
+
 LICENSE_FILES = Path("/usr/share/common-licenses")
 
 
