@@ -64,9 +64,10 @@ def body(wording: Column) -> Column:
     for pattern in (GNU_DETAILS, STATEMENT):
         text = F.regexp_replace(text, pattern, "")
     alike = text
-    for pattern, wording in BSD_DETAILS.items():
-        alike = F.regexp_replace(alike, pattern, wording)
-    return F.when(text.contains("redistribution") & text.rlike(BSD_MARK), alike).otherwise(text)
+    for pattern, common in BSD_DETAILS.items():
+        alike = F.regexp_replace(alike, pattern, common)
+    # looks at the given text, so that the changed one is worked out only once
+    return F.when(wording.contains("redistribution") & wording.rlike(BSD_MARK), alike).otherwise(text)
 
 
 def _digest(passage: Column) -> Column:
