@@ -1,14 +1,15 @@
 """Lines that many documents repeat.
 
-Hashes of the lines are range-partitioned and sorted by document and position,
-so that one very common line is shared by many tasks. Each document's copies of
-a line then stand together, and a small table tells which document keeps it.
+Every line is hashed once. The hashes are range-partitioned and sorted by document
+and position, so that one pass over a range meets the first occurrence of a line, the
+one to keep, before all others. The few lines that make up a large share of the corpus
+would fill a task each; they stay where they are and are judged by a small table.
 What goes back to the documents is a bitmap of the lines to keep, not text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.columns import ascii_lower
@@ -16,6 +17,34 @@ from eventlens.llm.storage import kept
 from eventlens.sources.tables import read_table
 
 STRIPPED = " \t\n\x0b\x0c\r"
+# A line that makes up more than this share of all lines is common; there can't be more than 1 / COMMON_SHARE
+COMMON_SHARE = 0.001
+
+
+def _in_sorted_ranges(hashes: DataFrame, min_documents: int) -> DataFrame:
+    """Occurrences to drop, found in one pass over ranges sorted by line, document and position."""
+    line = Window.partitionBy("hash_a", "hash_b")
+    return (
+        hashes.repartitionByRange("hash_a", "hash_b")
+        .sortWithinPartitions("hash_a", "hash_b", F.desc("doc_id"), "position")
+        .withColumn("place", F.dense_rank().over(line.orderBy(F.desc("doc_id"))))
+        .withColumn("documents", F.max("place").over(line))
+        .filter((F.col("place") > 1) & (F.col("documents") >= min_documents))
+        .select("doc_id", "position")
+    )
+
+
+def _by_table(hashes: DataFrame, min_documents: int) -> DataFrame:
+    """Occurrences to drop of common lines, which are too few to make a large table."""
+    keepers = (
+        hashes.groupBy("hash_a", "hash_b")
+        .agg(F.max("doc_id").alias("keeper"), F.count_distinct("doc_id").alias("documents"))
+        .filter(F.col("documents") >= min_documents)
+    )
+    return (
+        hashes.join(F.broadcast(keepers), ["hash_a", "hash_b"]).filter("doc_id < keeper")
+        .select("doc_id", "position")
+    )
 
 
 def line_bitmaps(docs: DataFrame, *, min_length: int = 20, min_documents: int = 3) -> DataFrame:
@@ -28,26 +57,18 @@ def line_bitmaps(docs: DataFrame, *, min_length: int = 20, min_documents: int =
     entry p / 64 tells whether the line at position p stays; lines past the end
     of the array stay) and ``n_dropped``. Rows without a ``doc_id`` take no part.
     """
-    lines = (
+    hashes = kept(
         docs.filter("doc_id is not null")
         .select("doc_id", F.posexplode(F.split(ascii_lower(F.col("text")), "\n", -1)).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(STRIPPED)))
         .filter(F.char_length("line") >= min_length)
         .select(F.xxhash64("line").alias("hash_a"), F.xxhash64(F.lit(1), "line").alias("hash_b"), "doc_id", "position")
     )
-    held = kept(
-        lines.repartitionByRange("hash_a", "hash_b", "doc_id")
-        .sortWithinPartitions("hash_a", "hash_b", "doc_id", "position")
-        .groupBy("hash_a", "hash_b", "doc_id").agg(F.collect_list("position").alias("positions"))
-    )
-    # stored, so that the join below shuffles both sides itself and can split a very common line
-    keepers = kept(
-        held.groupBy("hash_a", "hash_b").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-        .filter(F.col("documents") >= min_documents).drop("documents")
-    )
+    # at most 1 / COMMON_SHARE numbers; no line above that share is missed
+    common = F.col("hash_a").isin(hashes.stat.freqItems(["hash_a"], COMMON_SHARE).first()[0])
     dropped = (
-        held.join(keepers, ["hash_a", "hash_b"]).filter("doc_id < keeper")
-        .select("doc_id", F.explode("positions").alias("position"))
+        _in_sorted_ranges(hashes.filter(~common), min_documents)
+        .unionByName(_by_table(hashes.filter(common), min_documents))
         .groupBy("doc_id", F.shiftright("position", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, position & 63)")).alias("bits"))
         .groupBy("doc_id").agg(

@@ -155,6 +155,16 @@ def test_repeated_lines_leave_all_but_the_last_document(spark):
     assert repeated_lines.without_repeated_lines(documents(spark, ["x"]).limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("share", [0.5, 0.001])
+def test_common_and_rare_lines_follow_the_same_rule(spark, monkeypatch, share):
+    monkeypatch.setattr(repeated_lines, "COMMON_SHARE", share)
+    rnd = random.Random(5)
+    lines = [f"this is line number {i} of the corpus" for i in range(60)]
+    texts = ["\n".join(rnd.choices(lines, weights=[500, *range(1, 60)], k=rnd.randint(0, 9))) for _ in range(200)]
+    rows = repeated_lines.without_repeated_lines(documents(spark, texts)).collect()
+    assert {r.doc.doc_id: (r.text, r.n_lines, r.n_dropped) for r in rows} == expected_lines(texts)
+
+
 # licences
 
 def test_licences_match_whatever_their_layout(spark):
