@@ -1,7 +1,7 @@
 """Sampling documents towards target shares of their tokens.
 
 Iterative proportional fitting scales the sampling probability of every
-combination of source, language and form until the expected tokens meet the
+combination of source, language and topic until the expected tokens meet the
 target share of each. Each document is then kept or left out by a hash of its id,
 so that a second run takes the same ones.
 """
@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.storage import kept
+from eventlens.llm.topics import topic_finder
 from eventlens.session import checkpoint_dir
 from eventlens.sources.tables import read_table
 
-DIMENSIONS = ("source", "lang", "form")
-TEMPER = {"source": 0.5, "lang": 0.7, "form": 0.8}
+DIMENSIONS = ("source", "lang", "topic")
+TEMPER = {"source": 0.5, "lang": 0.7, "topic": 0.8}
 KEPT_TOKENS = 0.7
 # More cells than this are fitted by Spark jobs, which take longer but have no limit
 CELLS_IN_MEMORY = 100_000
@@ -30,11 +31,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("bigint")
 
 
-def form(tokens: Column) -> Column:
-    """What kind of text a document is, by its length; documents carry no topic of their own."""
-    return F.when(tokens < 100, "note").when(tokens < 1000, "article").otherwise("long read")
-
-
 def rake(tokens: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], share: float,
          rounds: int = 200, tolerance: float = 1e-6) -> np.ndarray:
     """Sampling probability of each cell.
@@ -118,18 +114,20 @@ def fitted_in_tables(cells: DataFrame, temper: Mapping[str, float], share: float
 
 
 def sampling_chances(docs: DataFrame, temper: Mapping[str, float] = TEMPER, share: float = KEPT_TOKENS) -> DataFrame:
-    """One row per document: ``doc`` (all its columns), ``form``, ``tokens``, ``chance`` and ``kept``.
+    """One row per document: ``doc`` (all its columns), ``topic``, ``tokens``, ``chance`` and ``kept``.
 
     The target share of a value is its present share to the power ``temper``,
     which lifts rare values and lowers common ones. Every source and language has
-    a target of its own, however rare; null counts as a value. A text without words
+    a target of its own, however rare; null counts as a value. Topics are learned
+    from the words of ``docs`` and numbered as text. A text without words
     has no tokens and is sampled as its cell is. Rows without an id have a
     chance but are left out. Repeated rows are decided alike; ``docs`` may have
     columns of any other name.
     """
     counted = docs.select(
         F.struct("*").alias("doc"), "doc_id", "source", "lang", word_count(F.col("text")).alias("tokens"),
-    ).withColumn("form", form(F.col("tokens")))
+        topic_finder(docs)(F.col("text")).cast("string").alias("topic"),
+    )
     cells = kept(counted.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
     if cells.count() <= CELLS_IN_MEMORY:
         table = F.broadcast(_fitted_here(cells, temper, share))
@@ -139,11 +137,11 @@ def sampling_chances(docs: DataFrame, temper: Mapping[str, float] = TEMPER, shar
     same = [F.col(d).eqNullSafe(F.col(f"{d}_cell")) for d in DIMENSIONS]
     number = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) / float(1 << 53)
     return counted.join(table, same).select(
-        "doc", "form", "tokens", "chance",
+        "doc", "topic", "tokens", "chance",
         (F.col("doc_id").isNotNull() & (number < F.col("chance"))).alias("kept"))
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sampling chance and decision for every document."""
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text", "source", "lang"])
-    return sampling_chances(docs).select("doc.doc_id", "doc.source", "doc.lang", "form", "tokens", "chance", "kept")
+    return sampling_chances(docs).select("doc.doc_id", "doc.source", "doc.lang", "topic", "tokens", "chance", "kept")

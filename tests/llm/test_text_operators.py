@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from eventlens.llm import exact_copies, licenses, mixing, pieces, quality, repeated_lines, secrets
+from eventlens.llm import exact_copies, licenses, mixing, pieces, quality, repeated_lines, secrets, topics
 from eventlens.llm.columns import LOWER, UPPER
 from eventlens.llm.license_texts import TEXTS
 
@@ -251,6 +251,21 @@ def test_every_source_has_its_own_target(spark):
     assert min(chances.values()) > 0.99
 
 
+def test_rare_topics_are_lifted(spark):
+    rnd = random.Random(9)
+    # made-up words, so that each topic has a vocabulary of its own
+    words = {topic: [f"{topic}{i}" for i in range(80)] for topic in ("sea", "law", "tax")}
+    about = ["sea"] * 400 + ["law"] * 60 + ["tax"] * 40
+    docs = documents(spark, [" ".join(["the", "of"] * 10 + rnd.choices(words[topic], k=60)) for topic in about] + [None, " "])
+    finder = topics.topic_finder(docs, 3)
+    found = dict(docs.select("doc_id", finder(docs.text)).collect())
+    first = min(found)
+    assert len({(topic, found[first + i]) for i, topic in enumerate(about)}) == 3
+    assert found[first + 500] is None and found[first + 501] is None
+    chances = {r.doc.doc_id - first: r.chance for r in mixing.sampling_chances(docs).collect()}
+    assert np.mean([chances[i] for i in range(400)]) < np.mean([chances[i] for i in range(460, 500)])
+
+
 def test_fitting_in_tables_equals_fitting_in_memory(spark, monkeypatch):
     rnd = random.Random(3)
     rows = [(i, "word " * rnd.choice((20, 200, 1500)), rnd.choice(("en", "en", "de", None)), rnd.choice("aaab") + rnd.choice(("", "c")))
