@@ -36,7 +36,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def balanced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample towards the target shares of sources, languages and forms."""
+    """Sample towards the target shares of sources, languages and topics."""
     return mixing.sampling_chances(docs).filter("kept").select("doc.*")
 
 
