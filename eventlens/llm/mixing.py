@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.storage import kept
-from eventlens.llm.topics import topic_finder
+from eventlens.llm.topics import learn_topics
 from eventlens.session import checkpoint_dir
 from eventlens.sources.tables import read_table
 
@@ -124,11 +124,12 @@ def sampling_chances(docs: DataFrame, temper: Mapping[str, float] = TEMPER, shar
     chance but are left out. Repeated rows are decided alike; ``docs`` may have
     columns of any other name.
     """
+    tokens = word_count(F.col("text")).alias("tokens")
+    marked, topic_of = learn_topics(docs.select("text", "source", "lang", tokens))
+    cells = kept(marked.withColumn("topic", F.col("topic").cast("string")).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
     counted = docs.select(
-        F.struct("*").alias("doc"), "doc_id", "source", "lang", word_count(F.col("text")).alias("tokens"),
-        topic_finder(docs)(F.col("text")).cast("string").alias("topic"),
-    )
-    cells = kept(counted.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
+        F.struct("*").alias("doc"), "doc_id", "source", "lang", tokens,
+        topic_of(F.col("text")).cast("string").alias("topic"))
     if cells.count() <= CELLS_IN_MEMORY:
         table = F.broadcast(_fitted_here(cells, temper, share))
     else:

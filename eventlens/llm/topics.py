@@ -24,6 +24,8 @@ WORD_CELLS = 1 << 16
 COLUMNS = 64
 TOPICS = 16
 SEED = 11
+# Vectors have this length and whole numbers as entries, so that distances are exact and a text has one topic wherever it is read
+LENGTH = 4096
 
 
 def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,46 +56,54 @@ def word_weights(texts: DataFrame) -> np.ndarray:
 
 
 def text_vectors(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """A row of length one for each text, or of zeros for a text without words that tell it from others."""
+    """A row for each text; zeros for a text without words that tell it from others."""
     owner, cell = _cells(texts)
     spread = mix(cell.astype(np.uint64) + np.uint64(1))
     column = (spread % np.uint64(COLUMNS)).astype(np.int64)
     sign = np.where(spread >> np.uint64(63), 1.0, -1.0)
     sums = np.bincount(owner * COLUMNS + column, sign * weights[cell], len(texts) * COLUMNS).reshape(-1, COLUMNS)
     length = np.linalg.norm(sums, axis=1, keepdims=True)
-    return np.divide(sums, length, out=np.zeros_like(sums), where=length > 0)
+    return np.rint(np.divide(sums * LENGTH, length, out=np.zeros_like(sums), where=length > 0))
 
 
-def topic_finder(docs: DataFrame, topics: int = TOPICS) -> Callable[[Column], Column]:
-    """Learn up to ``topics`` topics from all of ``docs.text``; returns what gives a text's topic (int).
+def learn_topics(docs: DataFrame, topics: int = TOPICS) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """Learn up to ``topics`` topics from every ``text`` of ``docs``.
 
-    Texts without words, and null texts, have no topic (null). Equal texts have the same one.
+    Returns ``docs`` with a ``topic`` (int) in place of the text, and a function that
+    gives the topic of a text column. Texts without words, and null texts, have no
+    topic (null). Equal texts have the same one.
     """
-    texts = docs.select("text")
-    weights = word_weights(texts)
+    weights = word_weights(docs.select("text"))
+    others = [name for name in docs.columns if name != "text"]
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                rows = text_vectors(part.column("text"), weights)
-                rows = rows[rows.any(axis=1)].astype(np.float32)
+                rows = text_vectors(part.column("text"), weights).astype(np.float32)
                 ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * COLUMNS)
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))], ["vector"])
-
-    points = kept(texts.mapInArrow(vectors, "vector array<float>"))
-    if points.isEmpty():
-        return lambda text: F.lit(None).cast("int")
-    model = KMeans(k=topics, seed=SEED, maxIter=10, featuresCol="features").fit(
-        points.select(array_to_vector("vector").alias("features")))
-    centres = np.array(model.clusterCenters())
+                yield pa.RecordBatch.from_arrays(
+                    [*map(part.column, others), pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))], [*others, "vector"])
+
+    points = kept(docs.mapInArrow(vectors, docs.select(*others, F.lit(None).cast("array<float>").alias("vector")).schema))
+    worded = points.filter(F.exists("vector", lambda x: x != 0))
+    centres = np.zeros((1, COLUMNS))
+    if not worded.isEmpty():
+        model = KMeans(k=topics, seed=SEED, maxIter=10, featuresCol="features").fit(
+            worded.select(array_to_vector("vector").alias("features")))
+        centres = np.rint(model.clusterCenters())
     half_norms = (centres ** 2).sum(axis=1) / 2
 
+    def nearest(rows: np.ndarray) -> pa.Array:
+        return pa.array((rows @ centres.T - half_norms).argmax(axis=1), pa.int32(), mask=~rows.any(axis=1))
+
+    @F.arrow_udf("int")
+    def of_vector(vectors: pa.Array) -> pa.Array:
+        return nearest(vectors.flatten().to_numpy().astype(np.float64).reshape(-1, COLUMNS))
+
     @F.arrow_udf("int")
-    def nearest(texts: pa.Array) -> pa.Array:
-        found = [pa.array([], pa.int32())]
-        for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-            rows = text_vectors(part.column("text"), weights)
-            found.append(pa.array((rows @ centres.T - half_norms).argmax(axis=1), pa.int32(), mask=~rows.any(axis=1)))
-        return pa.concat_arrays(found)
-
-    return nearest
+    def of_text(texts: pa.Array) -> pa.Array:
+        parts = text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+        return pa.concat_arrays(
+            [pa.array([], pa.int32()), *(nearest(text_vectors(part.column("text"), weights)) for part in parts)])
+
+    return points.select(*others, of_vector("vector").alias("topic")), of_text

@@ -257,8 +257,9 @@ def test_rare_topics_are_lifted(spark):
     words = {topic: [f"{topic}{i}" for i in range(80)] for topic in ("sea", "law", "tax")}
     about = ["sea"] * 400 + ["law"] * 60 + ["tax"] * 40
     docs = documents(spark, [" ".join(["the", "of"] * 10 + rnd.choices(words[topic], k=60)) for topic in about] + [None, " "])
-    finder = topics.topic_finder(docs, 3)
-    found = dict(docs.select("doc_id", finder(docs.text)).collect())
+    marked, topic_of = topics.learn_topics(docs.select("doc_id", "text"), 3)
+    found = dict(docs.select("doc_id", topic_of(docs.text)).collect())
+    assert found == dict(marked.collect())
     first = min(found)
     assert len({(topic, found[first + i]) for i, topic in enumerate(about)}) == 3
     assert found[first + 500] is None and found[first + 501] is None
