@@ -1,23 +1,26 @@
 """Per-key logic of the caller on streams, with state and timers kept by Spark.
 
-``in_time_order`` runs a ``KeyLogic`` over the rows of each key. Spark's
-``transformWithState`` holds what the logic remembers in a typed value state, and the
-rows that still wait in a list state to which new ones are only appended. Its
-event-time timers wake a key when the watermark passes its next row or deadline.
+``in_time_order`` runs a ``KeyLogic`` over the rows of each key. Keys are dealt by hash
+into ``KEY_GROUPS`` groups, and each group is one key of Spark's ``transformWithState``, as
+every call to its state costs far more than the few rows of most keys. A typed value state
+holds what the logic remembers of the group's keys, and a list state the rows that still
+wait, to which new ones are only appended. Spark's event-time timers wake a group when the
+watermark passes the next row or deadline of one of its keys.
 
 Two inputs are handled as one: tag their rows, union them, and put the tag in ``order``.
 
-No row is lost without a trace. A row that comes after its key has been taken past its
-time leaves with ``is_late`` set, and ``run_keyed`` writes it to a table ``late``. A key
+No row is lost without a trace. A row that comes after its group has been taken past its
+time leaves with ``is_late`` set, and ``run_keyed`` writes it to a table ``late``. A group
 without any state counts as taken up to the watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,44 +31,52 @@ from eventlens.functions.time import MICROS_PER_MS, bucket_of, window_end
 from eventlens.streaming.io import run_and_close
 
 WINDOWS_TOGETHER = 1_000
+KEY_GROUPS = 512  # a checkpoint only fits the number it was begun with
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-Answer = tuple[tuple | None, pd.DataFrame | None]
+Columns = Mapping[str, Sequence]
+Answer = tuple[tuple | None, Columns | None]
 
 
 class KeyLogic:
     """What to do with one key's rows; all times are epoch microseconds.
 
+    Rows are given and returned as columns: arrays, or a data frame, by name. Those returned
+    always have the same columns; the key's own are added to them.
+
     ``memory`` declares, as columns, what is kept between calls. It is None at first, and
-    a key whose memory is None and that has no waiting rows leaves no state behind.
+    a key whose memory is None leaves no state behind.
     """
 
     memory = "nothing boolean"
 
-    def rows(self, key: tuple, memory: tuple | None, rows: pd.DataFrame) -> Answer:
+    def rows(self, key: tuple, memory: tuple | None, rows: dict[str, np.ndarray]) -> Answer:
         """Take rows in order of time; return the new memory and the rows to emit."""
         raise NotImplementedError
 
-    def due(self, memory: tuple | None) -> int | None:
+    def due(self, memory: tuple) -> int | None:
         """When ``timer`` must be called if no row comes before."""
         return None
 
-    def timer(self, key: tuple, memory: tuple | None, now: int) -> Answer:
+    def timer(self, key: tuple, memory: tuple, now: int) -> Answer:
         """The watermark has reached ``now``, which is at or after ``due``."""
         return memory, None
 
 
 class _InOrder(StatefulProcessor):
-    def __init__(self, logic: KeyLogic, columns: T.StructType, order: list[str], waits: str, results: list[str]):
-        self.logic, self.order, self.waits, self.results = logic, order, waits, results
+    def __init__(self, logic: KeyLogic, columns: T.StructType, keys: list[str], order: list[str], waits: str,
+                 results: list[str]):
+        self.logic, self.keys, self.order, self.waits, self.results = logic, keys, order, waits, results
         self.names = columns.names
-        self.forgotten = [None] * len(T.StructType.fromDDL(logic.memory))
-        self.block = ", ".join(f"{f.name} array<{f.dataType.simpleString()}>" for f in columns)
+        arrays = lambda fields, prefix="": [f"{prefix}{f.name} array<{f.dataType.simpleString()}>" for f in fields]
+        self.block = ", ".join(arrays(columns))
+        remembered = [*arrays((columns[key] for key in keys), "key_"), *arrays(T.StructType.fromDDL(logic.memory))]
+        self.memories, self.nothing = ", ".join(["done bigint", *remembered]), [()] * len(remembered)
 
     def init(self, handle) -> None:
         self.handle = handle
         self.waiting = handle.getListState("waiting", self.block)
-        self.kept = handle.getValueState("kept", f"done bigint, known boolean, {self.logic.memory}")
+        self.kept = handle.getValueState("kept", self.memories)
 
     def _wake(self, micros: int) -> None:
         self.handle.registerTimer(-(-int(micros) // MICROS_PER_MS))
@@ -75,57 +86,96 @@ class _InOrder(StatefulProcessor):
         return rows.assign(**absent | {"is_late": is_late})[self.results]
 
     def _hold(self, rows: pd.DataFrame) -> None:
-        self._wake(rows[self.waits].min())
+        self.waiting.appendValue(tuple(rows[name].tolist() for name in self.names))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         kept = self.kept.get()
         done = kept[0] if kept else timerValues.getCurrentWatermarkInMs() * MICROS_PER_MS
+        first = None
         for frame in rows:
             is_late = frame[self.waits] <= done
             if is_late.any():
                 yield self._answer(frame[is_late].add_prefix("late_"), True)
-            fresh = frame[~is_late]
-            if len(fresh):
-                self.waiting.appendValue(tuple(fresh[name].tolist() for name in self.names))
-                self._hold(fresh)
+                frame = frame[~is_late]
+            if len(frame):
+                self._hold(frame)
+                earliest = frame[self.waits].min()
+                first = earliest if first is None else min(first, earliest)
+        if first is not None:
+            self._wake(first)
+
+    def _release(self, now: int) -> tuple[pd.DataFrame | None, bool]:
+        """Take the rows up to ``now`` out of the state; also tells whether others still wait."""
+        blocks = [pd.DataFrame(dict(zip(self.names, block))) for block in self.waiting.get()]
+        if not blocks:
+            return None, False
+        rows = pd.concat(blocks, ignore_index=True)
+        ready = rows[self.waits] <= now
+        waiting = rows[~ready]
+        if ready.any():
+            self.waiting.clear()
+            if len(waiting):
+                self._hold(waiting)
+        if len(waiting):
+            self._wake(waiting[self.waits].min())
+        return rows[ready], len(waiting) > 0
+
+    def _by_key(self, rows: pd.DataFrame) -> Iterator[tuple[tuple, dict[str, np.ndarray]]]:
+        """Each key with its rows in order, copies left out."""
+        numbers = rows.groupby(self.keys, sort=False, dropna=False).ngroup().to_numpy()
+        places = [numbers, *(rows[name].to_numpy() for name in self.order)]
+        sort = np.lexsort(places[::-1])
+        changes = [np.append(True, place[sort][1:] != place[sort][:-1]) for place in places]
+        is_first = np.logical_or.reduce(changes)
+        columns = {name: rows[name].to_numpy()[sort][is_first] for name in self.names}
+        starts = np.flatnonzero(changes[0][is_first]).tolist()
+        for start, end in zip(starts, [*starts[1:], int(is_first.sum())]):
+            yield (tuple(columns[key][start] for key in self.keys),
+                   {name: column[start:end] for name, column in columns.items()})
+
+    def _emitted(self, found: list[tuple[tuple, Columns]]) -> pd.DataFrame:
+        lengths = [len(rows[next(iter(rows))]) for _, rows in found]
+        columns = {name: np.concatenate([rows[name] for _, rows in found]) for name in found[0][1]}
+        for name, values in zip(self.keys, zip(*(key for key, _ in found))):
+            columns[name] = np.repeat(np.array(values, dtype=object), lengths)
+        return self._answer(pd.DataFrame(columns), False)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         now = timerValues.getCurrentWatermarkInMs() * MICROS_PER_MS
         kept = self.kept.get()
         if kept and kept[0] >= now:
-            return  # another timer has brought the key this far
-        memory = tuple(kept[2:]) if kept and kept[1] else None
-        blocks = [pd.DataFrame(dict(zip(self.names, block))) for block in self.waiting.get()]
-        out = []
-        if blocks:
-            rows = pd.concat(blocks, ignore_index=True)
-            ready = rows[self.waits] <= now
-            if ready.any():
-                released = rows[ready].drop_duplicates(self.order).sort_values(self.order, kind="stable")
-                memory, emitted = self.logic.rows(key, memory, released)
-                out.append(emitted)
-                rows = rows[~ready]
-                self.waiting.clear()
-                if len(rows):
-                    self.waiting.appendValue(tuple(rows[name].tolist() for name in self.names))
-            if len(rows):
-                self._hold(rows)
-        else:
-            rows = ()
-        due = self.logic.due(memory)
-        if due is not None and due <= now:
-            memory, emitted = self.logic.timer(key, memory, now)
-            out.append(emitted)
+            return  # another timer has brought the group this far
+        parts = len(self.keys) + 1
+        memories = dict(zip(zip(*kept[1:parts]), zip(*kept[parts:]))) if kept else {}
+        found = []
+
+        def take(key: tuple, answer: Answer) -> None:
+            memory, emitted = answer
+            if memory is None:
+                memories.pop(key, None)
+            else:
+                memories[key] = memory
+            if emitted is not None and len(emitted[next(iter(emitted))]):
+                found.append((key, emitted))
+
+        rows, others_wait = self._release(now)
+        if rows is not None and len(rows):
+            for key, part in self._by_key(rows):
+                take(key, self.logic.rows(key, memories.get(key), part))
+        for key, memory in list(memories.items()):
             due = self.logic.due(memory)
-        if due is not None:
-            self._wake(due)
-        if memory is None and not len(rows):
-            self.kept.clear()
+            if due is not None and due <= now:
+                take(key, self.logic.timer(key, memory, now))
+        deadlines = [due for due in map(self.logic.due, memories.values()) if due is not None]
+        if deadlines:
+            self._wake(min(deadlines))
+        if memories or others_wait:
+            columns = zip(*((*key, *memory) for key, memory in memories.items())) if memories else self.nothing
+            self.kept.update((now, *map(list, columns)))
         else:
-            self.kept.update((now, memory is not None, *(memory or self.forgotten)))
-        for emitted in out:
-            if emitted is not None and len(emitted):
-                yield self._answer(emitted, False)
+            self.kept.clear()
+        if found:
+            yield self._emitted(found)
 
     def close(self) -> None:
         pass
@@ -152,29 +202,39 @@ def in_time_order(stream: DataFrame, keys: Sequence[str], ts: str, order: Sequen
     # as plain numbers the times no longer count as event time, so Spark passes late rows on
     micros = lambda f: F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
     times = lambda f: F.timestamp_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
-    processor = _InOrder(logic, _plain(columns), [ts, *order], waits_for or ts, everything.names)
+    processor = _InOrder(logic, _plain(columns), list(keys), [ts, *order], waits_for or ts, everything.names)
+    group = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS)).alias("key_group")
     return (
-        stream.withWatermark(ts, f"{int(delay_ms)} milliseconds").select(*map(micros, columns)).groupBy(*keys)
+        stream.withWatermark(ts, f"{int(delay_ms)} milliseconds").select(*map(micros, columns), group).groupBy("key_group")
         .transformWithStateInPandas(processor, _plain(everything), "append", "EventTime").select(*map(times, everything))
     )
 
 
+WindowFunction = Callable[[Any, int, int, dict[str, np.ndarray]], Columns | None]
+
+
 class _EachWindow(KeyLogic):
-    def __init__(self, function: Callable[[Any, int, int, pd.DataFrame], pd.DataFrame | None], size: int):
+    def __init__(self, function: WindowFunction, size: int):
         self.function, self.size = function, size
 
     def rows(self, key, memory, rows):
-        found = [self.function(key[0], int(end) - self.size, int(end), part) for end, part in rows.groupby("closes")]
-        found = [part for part in found if part is not None and len(part)]
-        return None, pd.concat(found, ignore_index=True) if found else None
+        closes = rows["closes"]
+        starts = [0, *(np.flatnonzero(closes[1:] != closes[:-1]) + 1).tolist(), len(closes)]
+        found = []
+        for start, end in zip(starts, starts[1:]):
+            closed = int(closes[start])
+            part = self.function(key[0], closed - self.size, closed, {name: rows[name][start:end] for name in rows})
+            if part is not None and len(part[next(iter(part))]):
+                found.append(part)
+        return None, {name: np.concatenate([part[name] for part in found]) for name in found[0]} if found else None
 
 
 def window_apply_stream(stream: DataFrame, key: str, ts: str, order: Sequence[str], size_ms: int, delay_ms: int,
-                        function: Callable[[Any, int, int, pd.DataFrame], pd.DataFrame | None],
-                        results: str) -> DataFrame:
+                        function: WindowFunction, results: str) -> DataFrame:
     """Call ``function(key, start, end, rows)`` once for each key and tumbling window, when the watermark closes it.
 
-    ``function`` returns rows with the columns of ``results``; all times are epoch microseconds. The rest is as in ``in_time_order``.
+    ``function`` gets and returns rows as columns, as a ``KeyLogic`` does; all times are epoch microseconds. The rest is
+    as in ``in_time_order``.
     A key's rows are kept apart by stretches of ``WINDOWS_TOGETHER`` windows, so a hot key is shared by many tasks.
     """
     windows = stream.withColumn("closes", window_end(ts, size_ms)).withColumn(

@@ -29,19 +29,16 @@ class RisingAlerts(KeyLogic):
         self.wait, self.rearm = int(alert_ms) * MICROS_PER_MS, rearm
 
     def rows(self, key, memory, rows):
-        alerts, memory = rising_chain(rows["ts"].to_numpy(), rows["temperature"].to_numpy(float),
-                                      memory or (None, None, False), self.wait, self.rearm)
-        return memory, self._alerts(key, alerts)
+        alerts, memory = rising_chain(rows["ts"], rows["temperature"].astype(float), memory or (None, None, False),
+                                      self.wait, self.rearm)
+        return memory, {"alert_ts": alerts}
 
     def due(self, memory):
         return memory[1]
 
     def timer(self, key, memory, now):
         previous, due, marked = memory
-        return (previous, None, marked and not self.rearm), self._alerts(key, [due])
-
-    def _alerts(self, key, times):
-        return pd.DataFrame({"sensor_id": key[0], "alert_ts": times})
+        return (previous, None, marked and not self.rearm), {"alert_ts": [due]}
 
 
 class PeriodicCounts(KeyLogic):
@@ -53,19 +50,18 @@ class PeriodicCounts(KeyLogic):
         self.period = int(period_ms) * MICROS_PER_MS
 
     def rows(self, key, memory, rows):
-        fired, memory = periodic_chain(rows["ts"].to_numpy(), memory or (0, None), self.period)
-        return memory, self._reports(key, fired)
+        fired, memory = periodic_chain(rows["ts"], memory or (0, None), self.period)
+        return memory, self._reports(fired)
 
     def due(self, memory):
         return memory[1]
 
     def timer(self, key, memory, now):
         count, due = memory
-        return (count, None), self._reports(key, [(due, count)])
+        return (count, None), self._reports([(due, count)])
 
-    def _reports(self, key, fired):
-        return pd.DataFrame({"sensor_id": key[0], "fire_ts": [due for due, _ in fired],
-                             "reading_count": [int(count) for _, count in fired]})
+    def _reports(self, fired):
+        return {"fire_ts": [due for due, _ in fired], "reading_count": [int(count) for _, count in fired]}
 
 
 class FailedTriples(KeyLogic):
@@ -79,13 +75,13 @@ class FailedTriples(KeyLogic):
 
     def rows(self, key, memory, rows):
         before = dict(zip(self.names, memory)) if memory else {name: [] for name in self.names}
-        events = {name: np.array([*before[name], *rows[name]], dtype=object) for name in self.names}
+        events = {name: np.array([*before[name], *rows[name].tolist()], dtype=object) for name in self.names}
         ts, failed = events["ts"].astype("int64"), events["event_type"] == "fail"
         first = np.flatnonzero(failed[:-2] & failed[1:-1] & failed[2:] & (ts[2:] - ts[:-2] < self.within))
-        found = {"user_id": key[0], "first_ts": ts[first], "third_ts": ts[first + 2]}
+        found = {"first_ts": ts[first], "third_ts": ts[first + 2]}
         for i, place in enumerate(("first", "second", "third")):
             found |= {f"{place}_id": events["login_id"][first + i].astype("int64"), f"ip{i + 1}": events["ip"][first + i]}
-        return tuple(events[name][-2:].tolist() for name in self.names), pd.DataFrame(found)
+        return tuple(events[name][-2:].tolist() for name in self.names), found
 
 
 class OrderAttempts(KeyLogic):
@@ -97,23 +93,24 @@ class OrderAttempts(KeyLogic):
         self.within = int(within_ms) * MICROS_PER_MS
 
     def rows(self, key, memory, rows):
-        pending = [] if memory is None else [(*memory, "create")]
-        ids, times, types = zip(*pending, *rows[["event_id", "ts", "event_type"]].itertuples(index=False, name=None))
-        times, types = np.array(times), np.array(types, dtype=object)
+        ids, times, types = rows["event_id"], rows["ts"], rows["event_type"]
+        if memory:
+            ids, times = np.append(memory[0], ids), np.append(memory[1], times)
+            types = np.append(np.array(["create"], dtype=object), types)
         create = np.flatnonzero(types[:-1] == "create")
         outcome = np.where(times[create + 1] - times[create] >= self.within, "timed_out",
                            np.where(types[create + 1] == "pay", "matched", "broken"))
         last = (int(ids[-1]), int(times[-1])) if types[-1] == "create" else None
-        return last, self._outcomes(key, np.array(ids)[create], times[create], outcome)
+        return last, self._outcomes(ids[create], times[create], outcome)
 
     def due(self, memory):
-        return None if memory is None else memory[1] + self.within
+        return memory[1] + self.within
 
     def timer(self, key, memory, now):
-        return None, self._outcomes(key, [memory[0]], [memory[1]], ["timed_out"])
+        return None, self._outcomes([memory[0]], [memory[1]], ["timed_out"])
 
-    def _outcomes(self, key, ids, times, outcomes):
-        return pd.DataFrame({"order_id": key[0], "create_id": ids, "create_ts": times, "outcome": outcomes})
+    def _outcomes(self, ids, times, outcomes):
+        return {"create_id": ids, "create_ts": times, "outcome": outcomes}
 
 
 def _over_table(spark, out, arriving, condition, key, order, delay_ms, logic, results, table, finish) -> DataFrame:
@@ -194,7 +191,7 @@ class GateLogic(KeyLogic):
 
     def rows(self, key, memory, rows):
         gate = SwitchGate(*(memory or ()))
-        passed = gate.process(rows.rename(columns={"ts": "_t", "rank": "_rank"})).rename(
+        passed = gate.process(pd.DataFrame(rows).rename(columns={"ts": "_t", "rank": "_rank"})).rename(
             columns={"_t": "ts", "id": "reading_id"})
         return gate.state(), passed
 
@@ -238,7 +235,10 @@ class CommandYields(KeyLogic):
 
     def rows(self, key, memory, rows):
         is_command = rows["rank"] == 1
-        begun, readings = rows[is_command], rows.loc[~is_command, "ts"].to_numpy()
+        readings = rows["ts"][~is_command]
+        if memory is None and not is_command.any():
+            return None, None
+        begun = pd.DataFrame(rows)[is_command]
         commands = pd.concat([self._running(memory), pd.DataFrame({
             "command_id": begun["id"], "ts": begun["ts"], "expires": begun["ts"] + begun["duration_ms"] * MICROS_PER_MS,
             "reading_count": 0, "first_reading_ts": None})], ignore_index=True)
@@ -249,12 +249,12 @@ class CommandYields(KeyLogic):
         return self._kept(commands), None
 
     def due(self, memory):
-        return min(memory[2]) if memory else None
+        return min(memory[2])
 
     def timer(self, key, memory, now):
         commands = self._running(memory)
         over = commands["expires"] <= now
-        return self._kept(commands[~over]), commands[over].assign(sensor_id=key[0])
+        return self._kept(commands[~over]), commands[over]
 
     def _running(self, memory):
         return pd.DataFrame(dict(zip(self.names, memory or [[]] * len(self.names))), dtype=object).astype(
@@ -288,11 +288,18 @@ GROUP BY ALL
 """
 
 
-def spikes(sensor_id: str, start: int, end: int, readings: pd.DataFrame, threshold: float = 1.0) -> pd.DataFrame:
+def spikes(sensor_id: str, start: int, end: int, readings: dict[str, np.ndarray], threshold: float = 1.0) -> dict | None:
     """Readings more than ``threshold`` away from the median of their window."""
-    median = float(readings["temperature"].median())
-    deviation = (readings["temperature"] - median).round(6)
-    return readings.assign(window_start=start, median_temperature=median, deviation=deviation)[deviation.abs() > threshold]
+    temperatures = readings["temperature"]
+    ranked, middle = np.sort(temperatures), len(temperatures) // 2
+    median = ranked[middle] if len(ranked) % 2 else (ranked[middle - 1] + ranked[middle]) / 2
+    deviation = np.round(temperatures - median, 6)
+    found = np.abs(deviation) > threshold
+    if not found.any():
+        return None
+    return {name: readings[name][found] for name in ("reading_id", "ts", "temperature")} | {
+        "window_start": np.full(found.sum(), start), "median_temperature": np.full(found.sum(), median),
+        "deviation": deviation[found]}
 
 
 def temperature_spikes_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, size_ms: int = 5_000,
