@@ -16,6 +16,7 @@ COMMANDS = """select id as command_id, concat('s', id) as sensor_id, timestamp_m
 @pytest.mark.parametrize("job,tables,count", [
     (stateful.command_yield_stream, {"readings": READINGS, "switch_commands": COMMANDS}, 3000),
     (stateful.order_timeout_stream, {"order_events": ORDERS}, 3000),
+    (stateful.periodic_reading_count_stream, {"readings": READINGS}, 3000),
     (stateful.temperature_spikes_stream, {"readings": READINGS}, 4000),
     (stateful.rising_alert_stream, {"readings": READINGS}, 3000),
 ])
