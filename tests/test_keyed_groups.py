@@ -19,6 +19,7 @@ COMMANDS = """select id as command_id, concat('s', id) as sensor_id, timestamp_m
     (stateful.periodic_reading_count_stream, {"readings": READINGS}, 3000),
     (stateful.temperature_spikes_stream, {"readings": READINGS}, 4000),
     (stateful.rising_alert_stream, {"readings": READINGS}, 3000),
+    (stateful.sensor_switch_gate_stream, {"readings": READINGS, "switch_commands": COMMANDS}, 6000),
 ])
 def test_many_keys_share_few_states(spark, scratch, job, tables, count):
     """Each call to the state is slow, so their number must not grow with that of the keys."""
