@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,11 +161,13 @@ def fold_partials(df: DataFrame, keys: Sequence[str], acc: Accumulator, earlier:
 
 
 def window_apply(df: DataFrame, key: str, clock: str, size_ms: int,
-                 fn: Callable[[Any, Any, Any, pd.DataFrame], Any],
+                 fn: Callable[[Any, Any, Any, dict[str, np.ndarray]], Any],
                  schema: T.StructType | str) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` once per key and tumbling window.
 
-    ``fn`` returns a dict (one output row), a list of dicts, or ``None``. Rows
+    ``fn`` gets the rows as one array per column, as a data frame for each of many
+    small windows would cost more than the function. It returns a dict (one output
+    row), a list of dicts, or ``None``. Rows
     are partitioned and sorted by (key, window) and each task slices its own
     batches into windows, so there is no Arrow round trip per window.
     """
@@ -182,6 +185,16 @@ def window_apply(df: DataFrame, key: str, clock: str, size_ms: int,
         else:
             out.extend(res)
 
+    def apply(pdf: pd.DataFrame, starts: list[int]) -> Iterator[pd.DataFrame]:
+        """Call ``fn`` for the windows between ``starts``."""
+        out: list = []
+        columns = {name: pdf[name].to_numpy() for name in pdf.columns}
+        bounds = (pdf[name].iloc[starts[:-1]] for name in (key, "window_start", "window_end"))
+        for s, e, *window in zip(starts, starts[1:], *bounds):
+            emit(out, fn(*window, {name: column[s:e] for name, column in columns.items()}))
+        if out:
+            yield pd.DataFrame(out, columns=names)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for pdf in batches:
@@ -190,20 +203,11 @@ def window_apply(df: DataFrame, key: str, clock: str, size_ms: int,
             if held is not None:
                 pdf = pd.concat([held, pdf], ignore_index=True)
             ks, ws = pdf[key], pdf["window_start"]
-            change = ((ks != ks.shift()) | (ws != ws.shift())).to_numpy()
-            starts = change.nonzero()[0].tolist() + [len(pdf)]
-            out: list = []
-            for s, e in zip(starts[:-2], starts[1:-1]):
-                part = pdf.iloc[s:e]
-                emit(out, fn(part[key].iat[0], part["window_start"].iat[0], part["window_end"].iat[0], part))
-            held = pdf.iloc[starts[-2]:].reset_index(drop=True)
-            if out:
-                yield pd.DataFrame(out, columns=names)
-        if held is not None and len(held):
-            out = []
-            emit(out, fn(held[key].iat[0], held["window_start"].iat[0], held["window_end"].iat[0], held))
-            if out:
-                yield pd.DataFrame(out, columns=names)
+            starts = ((ks != ks.shift()) | (ws != ws.shift())).to_numpy().nonzero()[0].tolist()
+            yield from apply(pdf, starts)
+            held = pdf.iloc[starts[-1]:].reset_index(drop=True)
+        if held is not None:
+            yield from apply(held, [0, len(held)])
 
     return ordered.mapInPandas(run, schema)
 

@@ -108,10 +108,10 @@ def udaf_fold(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataF
 # Function over all rows of a window
 
 
-def extremes(key, start, end, rows: pd.DataFrame) -> dict:
+def extremes(key, start, end, rows: dict[str, np.ndarray]) -> dict:
     t = rows["temperature"]
     return {"sensor_id": key, "window_start": start, "window_end": end,
-            "min_temperature": t.min(), "max_temperature": t.max()}
+            "min_temperature": np.fmin.reduce(t), "max_temperature": np.fmax.reduce(t)}
 
 
 def window_apply(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,15 @@ def test_table_function_in_sql_equals_flat_map(spark, data_root):
     load(spark, base, "user_actions").createOrReplaceTempView("web_actions")
     got = spark.sql("SELECT action_id, user_id, ts, stage FROM web_actions, LATERAL funnel_stages(action)")
     assert_same_rows(spark_rows(got), spark_rows(custom.udtf_flat_map(spark, base)), "funnel_stages")
+
+
+def test_window_function_gets_arrays(spark):
+    """A data frame for each small window would cost more than the function itself."""
+    rows = spark.sql("select 's' as sensor_id, timestamp_seconds(1750000000 + id) as ts, id as n from range(12)")
+
+    def spread(key, start, end, part):
+        assert all(isinstance(column, np.ndarray) for column in part.values())
+        return {"sensor_id": key, "seconds": int((end - start).total_seconds()), "total": int(part["n"].sum())}
+
+    found = udfs.window_apply(rows, "sensor_id", "ts", 5_000, spread, "sensor_id string, seconds int, total bigint")
+    assert sorted(map(tuple, found.collect())) == [("s", 5, 10), ("s", 5, 21), ("s", 5, 35)]
