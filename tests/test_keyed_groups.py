@@ -12,6 +12,9 @@ READINGS = """select id as reading_id, concat('s', id % 3000) as sensor_id, time
 COMMANDS = """select id as command_id, concat('s', id) as sensor_id, timestamp_millis(1750000000000 + id) as ts,
     60000L as duration_ms from range(3000)"""
 
+LOGINS = """select id as login_id, concat('u', id % 3000) as user_id, '192.0.2.1' as ip, 'fail' as event_type,
+    timestamp_millis(1750000000000 + id div 10) as ts from range(9000)"""
+
 
 @pytest.mark.parametrize("job,tables,count", [
     (stateful.command_yield_stream, {"readings": READINGS, "switch_commands": COMMANDS}, 3000),
@@ -20,6 +23,7 @@ COMMANDS = """select id as command_id, concat('s', id) as sensor_id, timestamp_m
     (stateful.temperature_spikes_stream, {"readings": READINGS}, 4000),
     (stateful.rising_alert_stream, {"readings": READINGS}, 3000),
     (stateful.sensor_switch_gate_stream, {"readings": READINGS, "switch_commands": COMMANDS}, 6000),
+    (stateful.failed_login_stream, {"login_events": LOGINS}, 3000),
 ])
 def test_many_keys_share_few_states(spark, scratch, job, tables, count):
     """Each call to the state is slow, so their number must not grow with that of the keys."""
