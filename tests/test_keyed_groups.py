@@ -24,6 +24,7 @@ LOGINS = """select id as login_id, concat('u', id % 3000) as user_id, '192.0.2.1
     (stateful.rising_alert_stream, {"readings": READINGS}, 3000),
     (stateful.sensor_switch_gate_stream, {"readings": READINGS, "switch_commands": COMMANDS}, 6000),
     (stateful.failed_login_stream, {"login_events": LOGINS}, 3000),
+    (stateful.failed_login_repeats_stream, {"login_events": LOGINS}, 3000),
 ])
 def test_many_keys_share_few_states(spark, scratch, job, tables, count):
     """Each call to the state is slow, so their number must not grow with that of the keys."""
