@@ -3,9 +3,11 @@
 ``in_time_order`` runs a ``KeyLogic`` over the rows of each key. Keys are dealt by hash
 into ``KEY_GROUPS`` groups, and each group is one key of Spark's ``transformWithState``, as
 every call to its state costs far more than the few rows of most keys. A typed value state
-holds what the logic remembers of the group's keys, and a list state the rows that still
-wait, to which new ones are only appended. Spark's event-time timers wake a group when the
-watermark passes the next row or deadline of one of its keys.
+holds what the logic remembers of the group's keys, and a map state the rows that still
+wait. They are packed into blocks of consecutive times before they reach the state, as handing
+them over one by one takes far longer than all other work on them. Spark's event-time timers wake
+a group when the watermark passes the next row or deadline of one of its keys. It then reads its
+blocks in order of time, so that only a part of a large group is in memory.
 
 Two inputs are handled as one: tag their rows, union them, and put the tag in ``order``.
 
@@ -22,6 +24,8 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +36,8 @@ from eventlens.streaming.io import run_and_close
 
 WINDOWS_TOGETHER = 1_000
 KEY_GROUPS = 512  # a checkpoint only fits the number it was begun with
+BLOCK_ROWS = 2_000
+ROWS_TOGETHER = 400_000  # rows that are packed or read in one go
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 Columns = Mapping[str, Sequence]
@@ -63,19 +69,53 @@ class KeyLogic:
         return memory, None
 
 
+def _packed(rows: pa.Table) -> bytes:
+    block = pa.BufferOutputStream()
+    with pa.ipc.new_stream(block, rows.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+        writer.write_table(rows)
+    return block.getvalue().to_pybytes()
+
+
+def _unpacked(block: bytes) -> pa.Table:
+    return pa.ipc.open_stream(block).read_all()
+
+
+def _in_blocks(waits: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pack rows into blocks of one group, each with the time of its first row."""
+    def blocks(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(batches).sort_by([("key_group", "ascending"), (waits, "ascending")])
+        groups, times, rows = rows["key_group"].to_numpy(), rows[waits].to_numpy(), rows.drop_columns("key_group")
+        begins = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])).tolist()
+        starts = [start for begin, end in zip(begins, [*begins[1:], len(groups)]) for start in range(begin, end, BLOCK_ROWS)]
+        packed = [_packed(rows[start:end]) for start, end in zip(starts, [*starts[1:], len(groups)])]
+        return pa.RecordBatch.from_pydict({"key_group": groups[starts], "first": times[starts], "block": packed})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += len(batch)
+            if count >= ROWS_TOGETHER:
+                yield blocks(held)
+                held, count = [], 0
+        if count:
+            yield blocks(held)
+
+    return pack
+
+
 class _InOrder(StatefulProcessor):
     def __init__(self, logic: KeyLogic, columns: T.StructType, keys: list[str], order: list[str], waits: str,
                  results: list[str]):
         self.logic, self.keys, self.order, self.waits, self.results = logic, keys, order, waits, results
         self.names = columns.names
         arrays = lambda fields, prefix="": [f"{prefix}{f.name} array<{f.dataType.simpleString()}>" for f in fields]
-        self.block = ", ".join(arrays(columns))
         remembered = [*arrays((columns[key] for key in keys), "key_"), *arrays(T.StructType.fromDDL(logic.memory))]
         self.memories, self.nothing = ", ".join(["done bigint", *remembered]), [()] * len(remembered)
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", self.block)
+        self.waiting = handle.getMapState("waiting", "first bigint, number bigint", "block binary")
         self.kept = handle.getValueState("kept", self.memories)
 
     def _wake(self, micros: int) -> None:
@@ -85,40 +125,53 @@ class _InOrder(StatefulProcessor):
         absent = dict.fromkeys(name for name in self.results if name not in rows)
         return rows.assign(**absent | {"is_late": is_late})[self.results]
 
-    def _hold(self, rows: pd.DataFrame) -> None:
-        self.waiting.appendValue(tuple(rows[name].tolist() for name in self.names))
+    def _hold(self, blocks: list[tuple[int, bytes]]) -> None:
+        """Store blocks, each with its first time, and wake the group at the earliest."""
+        number = max((number for _, number in self.waiting.keys()), default=0)
+        for number, (first, block) in enumerate(blocks, number + 1):
+            self.waiting.updateValue((first, number), (block,))
+        self._wake(min(first for first, _ in blocks))
+
+    def _block(self, rows: pa.Table) -> tuple[int, bytes]:
+        return pc.min(rows[self.waits]).as_py(), _packed(rows)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         kept = self.kept.get()
         done = kept[0] if kept else timerValues.getCurrentWatermarkInMs() * MICROS_PER_MS
-        first = None
         for frame in rows:
-            is_late = frame[self.waits] <= done
-            if is_late.any():
-                yield self._answer(frame[is_late].add_prefix("late_"), True)
-                frame = frame[~is_late]
-            if len(frame):
-                self._hold(frame)
-                earliest = frame[self.waits].min()
-                first = earliest if first is None else min(first, earliest)
-        if first is not None:
-            self._wake(first)
-
-    def _release(self, now: int) -> tuple[pd.DataFrame | None, bool]:
-        """Take the rows up to ``now`` out of the state; also tells whether others still wait."""
-        blocks = [pd.DataFrame(dict(zip(self.names, block))) for block in self.waiting.get()]
-        if not blocks:
-            return None, False
-        rows = pd.concat(blocks, ignore_index=True)
-        ready = rows[self.waits] <= now
-        waiting = rows[~ready]
-        if ready.any():
-            self.waiting.clear()
-            if len(waiting):
-                self._hold(waiting)
-        if len(waiting):
-            self._wake(waiting[self.waits].min())
-        return rows[ready], len(waiting) > 0
+            blocks = []
+            for first, block in zip(frame["first"].tolist(), frame["block"]):
+                if first > done:
+                    blocks.append((first, block))
+                    continue
+                arrived = _unpacked(block)
+                is_late = pc.less_equal(arrived[self.waits], done)
+                yield self._answer(arrived.filter(is_late).to_pandas().add_prefix("late_"), True)
+                in_time = arrived.filter(pc.invert(is_late))
+                if len(in_time):
+                    blocks.append(self._block(in_time))
+            if blocks:
+                self._hold(blocks)
+
+    def _release(self, now: int) -> Iterator[pd.DataFrame]:
+        """Take the rows up to ``now`` out of the state, in parts that follow each other in time."""
+        blocks = sorted(self.waiting.keys())
+        ready = [block for block in blocks if block[0] <= now]
+        read, fresh = [], 0
+        for block, (following, _) in zip(ready, [*ready[1:], (now + 1, 0)]):
+            read.append(_unpacked(self.waiting.getValue(block)[0]))
+            self.waiting.removeKey(block)
+            fresh += len(read[-1])
+            if fresh >= ROWS_TOGETHER or block == ready[-1]:
+                rows = pa.concat_tables(read)
+                is_ready = pc.less(rows[self.waits], following)
+                read, fresh = [rows.filter(pc.invert(is_ready))], 0
+                if len(read[0]) < len(rows):
+                    yield rows.filter(is_ready).to_pandas()
+        if len(blocks) > len(ready):
+            self._wake(blocks[len(ready)][0])
+        if read and len(read[0]):
+            self._hold([self._block(read[0])])
 
     def _by_key(self, rows: pd.DataFrame) -> Iterator[tuple[tuple, dict[str, np.ndarray]]]:
         """Each key with its rows in order, copies left out."""
@@ -147,7 +200,7 @@ class _InOrder(StatefulProcessor):
             return  # another timer has brought the group this far
         parts = len(self.keys) + 1
         memories = dict(zip(zip(*kept[1:parts]), zip(*kept[parts:]))) if kept else {}
-        found = []
+        found: list[tuple[tuple, Columns]] = []
 
         def take(key: tuple, answer: Answer) -> None:
             memory, emitted = answer
@@ -158,10 +211,12 @@ class _InOrder(StatefulProcessor):
             if emitted is not None and len(emitted[next(iter(emitted))]):
                 found.append((key, emitted))
 
-        rows, others_wait = self._release(now)
-        if rows is not None and len(rows):
+        for rows in self._release(now):
             for key, part in self._by_key(rows):
                 take(key, self.logic.rows(key, memories.get(key), part))
+            if found:
+                yield self._emitted(found)
+                found.clear()
         for key, memory in list(memories.items()):
             due = self.logic.due(memory)
             if due is not None and due <= now:
@@ -169,7 +224,7 @@ class _InOrder(StatefulProcessor):
         deadlines = [due for due in map(self.logic.due, memories.values()) if due is not None]
         if deadlines:
             self._wake(min(deadlines))
-        if memories or others_wait:
+        if memories or self.waiting.exists():
             columns = zip(*((*key, *memory) for key, memory in memories.items())) if memories else self.nothing
             self.kept.update((now, *map(list, columns)))
         else:
@@ -205,7 +260,8 @@ def in_time_order(stream: DataFrame, keys: Sequence[str], ts: str, order: Sequen
     processor = _InOrder(logic, _plain(columns), list(keys), [ts, *order], waits_for or ts, everything.names)
     group = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS)).alias("key_group")
     return (
-        stream.withWatermark(ts, f"{int(delay_ms)} milliseconds").select(*map(micros, columns), group).groupBy("key_group")
+        stream.withWatermark(ts, f"{int(delay_ms)} milliseconds").select(*map(micros, columns), group)
+        .mapInArrow(_in_blocks(waits_for or ts), "key_group bigint, first bigint, block binary").groupBy("key_group")
         .transformWithStateInPandas(processor, _plain(everything), "append", "EventTime").select(*map(times, everything))
     )
 
