@@ -18,7 +18,7 @@ from eventlens.functions.time import plus_ms
 from eventlens.operators import gates, routing, timers
 from eventlens.operators.scan import Running, ordered_scan
 from eventlens.sources.sinks import run_folder, write_and_read
-from eventlens.sources.tables import load
+from eventlens.sources.tables import distinct_rows, load
 
 HIGH_ABOVE = 0.8
 ALERT_ABOVE = 0.0
@@ -133,11 +133,14 @@ def _commands(spark, base_dir):
 def sensor_switch_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings that arrive while their sensor's switch is open; any command's expiry closes it."""
     intervals = gates.gate_open_intervals(_commands(spark, base_dir), "sensor_id", "ts", "duration_ms", "command_id")
-    return gates.rows_inside(_readings_with_ts(spark, base_dir), intervals, "ts", key="sensor_id")
+    return _readings_inside(spark, base_dir, intervals)
 
 
-def _readings_with_ts(spark, base_dir):
-    return load(spark, base_dir, "readings").where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
+def _readings_inside(spark, base_dir, intervals):
+    """Readings in an interval of their sensor; copies are removed last, when few rows are left to shuffle."""
+    readings = load(spark, base_dir, "readings", dedup=False).where(
+        F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
+    return distinct_rows(gates.rows_inside(readings, intervals, "ts", key="sensor_id"), "reading_id")
 
 
 _GATE_BASE_SQL = """
@@ -168,7 +171,7 @@ FROM r JOIN st ON r.reading_id = st.reading_id WHERE st.rnk = 2 AND st.state = 1
 def sensor_switch_gate_extended(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings inside the union of their sensor's command intervals ``[ts, ts + duration)``."""
     intervals = gates.merged_intervals(_commands(spark, base_dir), "sensor_id", "ts", "duration_ms", "command_id")
-    return gates.rows_inside(_readings_with_ts(spark, base_dir), intervals, "ts", key="sensor_id")
+    return _readings_inside(spark, base_dir, intervals)
 
 
 SENSOR_SWITCH_GATE_EXTENDED_SQL = _GATE_BASE_SQL + """

@@ -54,3 +54,17 @@ def test_filters_and_columns_reach_the_scan(spark, base):
     assert "PushedFilters: [IsNotNull(sensor_id), EqualTo(sensor_id,sn-hub-0001)]" in plan
     projected = readings.sensor_id_projection(spark, base)
     assert "ReadSchema: struct<reading_id:bigint,sensor_id:string>" in _plan(projected)
+
+
+@pytest.mark.parametrize("job", [
+    alerts.sensor_switch_gate,
+], ids=lambda f: f.__name__)
+def test_gates_remove_copies_only_from_readings_that_pass(spark, base, job):
+    """With many commands the readings are joined by a shuffle, and should not be shuffled whole before it."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.startswith("Aggregate") and "Aggregate [reading_id" not in plan[plan.index("Join LeftSemi"):], plan
