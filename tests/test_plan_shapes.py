@@ -58,6 +58,7 @@ def test_filters_and_columns_reach_the_scan(spark, base):
 
 @pytest.mark.parametrize("job", [
     alerts.sensor_switch_gate,
+    alerts.sensor_switch_gate_extended,
 ], ids=lambda f: f.__name__)
 def test_gates_remove_copies_only_from_readings_that_pass(spark, base, job):
     """With many commands the readings are joined by a shuffle, and should not be shuffled whole before it."""
