@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from eventlens.plans import actions, alerts, logins, orders, readings, text, ticks
+from eventlens.plans import actions, alerts, custom, logins, orders, readings, text, ticks
 
 COLUMN_ONLY = [
     readings.sensor_id_projection, readings.positive_temperature_filter, readings.single_sensor_filter,
@@ -69,3 +69,8 @@ def test_gates_remove_copies_only_from_readings_that_pass(spark, base, job):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.startswith("Aggregate") and "Aggregate [reading_id" not in plan[plan.index("Join LeftSemi"):], plan
+
+
+def test_ordered_folds_hand_over_many_keys_at_once(spark, base):
+    plan = _plan(custom.smoothed_temperature(spark, base))
+    assert "FlatMapGroupsInPandas [sensor_id" not in plan and plan.count("FlatMapGroupsInPandas [_keys") >= 3, plan
