@@ -11,10 +11,13 @@ from eventlens.streaming import keyed, stateful
 
 ORDERS = """select id as event_id, 'o' as order_id, 'create' as event_type,
     timestamp_millis(1750000000000 + id) as ts from range(5000)"""
+READINGS = """select id as reading_id, 's' as sensor_id, timestamp_millis(1750000000000 + id) as ts,
+    id / 100 as temperature, timestamp_millis(1750000000000 + id) as arrival from range(5000)"""
 
 
 @pytest.mark.parametrize("job,tables", [
     (stateful.order_timeout_stream, {"order_events": ORDERS}),
+    (stateful.periodic_reading_count_stream, {"readings": READINGS}),
 ])
 def test_a_key_with_many_rows_waits_in_blocks(spark, scratch, job, tables):
     for name, sql in tables.items():  # rows made up for the test
