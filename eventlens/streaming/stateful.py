@@ -291,6 +291,8 @@ GROUP BY ALL
 def spikes(sensor_id: str, start: int, end: int, readings: dict[str, np.ndarray], threshold: float = 1.0) -> dict | None:
     """Readings more than ``threshold`` away from the median of their window."""
     temperatures = readings["temperature"]
+    if len(temperatures) == 1:
+        return None
     ranked, middle = np.sort(temperatures), len(temperatures) // 2
     median = ranked[middle] if len(ranked) % 2 else (ranked[middle - 1] + ranked[middle]) / 2
     deviation = np.round(temperatures - median, 6)
