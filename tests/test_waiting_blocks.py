@@ -19,6 +19,7 @@ READINGS = """select id as reading_id, 's' as sensor_id, timestamp_millis(175000
     (stateful.order_timeout_stream, {"order_events": ORDERS}),
     (stateful.periodic_reading_count_stream, {"readings": READINGS}),
     (stateful.temperature_spikes_stream, {"readings": READINGS}),
+    (stateful.rising_alert_stream, {"readings": READINGS}),
 ])
 def test_a_key_with_many_rows_waits_in_blocks(spark, scratch, job, tables):
     for name, sql in tables.items():  # rows made up for the test
