@@ -13,6 +13,8 @@ ORDERS = """select id as event_id, 'o' as order_id, 'create' as event_type,
     timestamp_millis(1750000000000 + id) as ts from range(5000)"""
 READINGS = """select id as reading_id, 's' as sensor_id, timestamp_millis(1750000000000 + id) as ts,
     id / 100 as temperature, timestamp_millis(1750000000000 + id) as arrival from range(5000)"""
+COMMANDS = """select id as command_id, 't' as sensor_id, timestamp_millis(1750000000000 + id) as ts,
+    60000L as duration_ms from range(0)"""
 
 
 @pytest.mark.parametrize("job,tables", [
@@ -20,6 +22,7 @@ READINGS = """select id as reading_id, 's' as sensor_id, timestamp_millis(175000
     (stateful.periodic_reading_count_stream, {"readings": READINGS}),
     (stateful.temperature_spikes_stream, {"readings": READINGS}),
     (stateful.rising_alert_stream, {"readings": READINGS}),
+    (stateful.sensor_switch_gate_stream, {"readings": READINGS, "switch_commands": COMMANDS}),
 ])
 def test_a_key_with_many_rows_waits_in_blocks(spark, scratch, job, tables):
     for name, sql in tables.items():  # rows made up for the test
