@@ -15,6 +15,8 @@ READINGS = """select id as reading_id, 's' as sensor_id, timestamp_millis(175000
     id / 100 as temperature, timestamp_millis(1750000000000 + id) as arrival from range(5000)"""
 COMMANDS = """select id as command_id, 't' as sensor_id, timestamp_millis(1750000000000 + id) as ts,
     60000L as duration_ms from range(0)"""
+LOGINS = """select id as login_id, 'u' as user_id, '192.0.2.1' as ip, 'fail' as event_type,
+    timestamp_millis(1750000000000 + id) as ts from range(5000)"""
 
 
 @pytest.mark.parametrize("job,tables", [
@@ -23,6 +25,7 @@ COMMANDS = """select id as command_id, 't' as sensor_id, timestamp_millis(175000
     (stateful.temperature_spikes_stream, {"readings": READINGS}),
     (stateful.rising_alert_stream, {"readings": READINGS}),
     (stateful.sensor_switch_gate_stream, {"readings": READINGS, "switch_commands": COMMANDS}),
+    (stateful.failed_login_stream, {"login_events": LOGINS}),
 ])
 def test_a_key_with_many_rows_waits_in_blocks(spark, scratch, job, tables):
     for name, sql in tables.items():  # rows made up for the test
