@@ -26,6 +26,7 @@ LOGINS = """select id as login_id, 'u' as user_id, '192.0.2.1' as ip, 'fail' as
     (stateful.rising_alert_stream, {"readings": READINGS}),
     (stateful.sensor_switch_gate_stream, {"readings": READINGS, "switch_commands": COMMANDS}),
     (stateful.failed_login_stream, {"login_events": LOGINS}),
+    (stateful.failed_login_repeats_stream, {"login_events": LOGINS}),
 ])
 def test_a_key_with_many_rows_waits_in_blocks(spark, scratch, job, tables):
     for name, sql in tables.items():  # rows made up for the test
