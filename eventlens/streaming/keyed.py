@@ -39,6 +39,8 @@ KEY_GROUPS = 512  # a checkpoint only fits the number it was begun with
 BLOCK_ROWS = 2_000
 ROWS_TOGETHER = 400_000  # rows that are packed or read in one go
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+TASKS_PER_CORE, FEWEST_TASKS = 3, 32
 
 Columns = Mapping[str, Sequence]
 Answer = tuple[tuple | None, Columns | None]
@@ -300,14 +302,23 @@ def window_apply_stream(stream: DataFrame, key: str, ts: str, order: Sequence[st
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with the RocksDB state store, the only one that keeps lists and timers."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+def _keyed_settings(spark: SparkSession) -> Iterator[None]:
+    """Start queries with the RocksDB state store, the only one that keeps lists and timers, and few partitions.
+
+    In every micro-batch each partition opens a state store and a Python worker's connection to it, which takes longer
+    than the work on a small share of the groups. A checkpoint keeps the number it was begun with.
+    """
+    tasks = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, FEWEST_TASKS)
+    settings = {STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                SHUFFLE_PARTITIONS: str(min(tasks, int(spark.conf.get(SHUFFLE_PARTITIONS))))}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def run_keyed(spark: SparkSession, out: str, build: Callable[[DataFrame], DataFrame], table: str, clock: str,
@@ -323,5 +334,5 @@ def run_keyed(spark: SparkSession, out: str, build: Callable[[DataFrame], DataFr
         names = rows.columns[rows.columns.index("is_late") + 1:]
         return rows.where("is_late").select(*(F.col(name).alias(name.removeprefix("late_")) for name in names))
 
-    with _state_on_disk(spark):
+    with _keyed_settings(spark):
         return run_and_close(spark, out, build, table, clock, key, finish, result=on_time, sides={"late": late})
