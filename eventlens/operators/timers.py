@@ -71,13 +71,13 @@ def periodic_chain(t: np.ndarray, state, d: int):
     if due is None:
         i = 0 if n else None
     else:
-        f = int(np.searchsorted(t, due, "left"))
+        f = int(t.searchsorted(due))
         if f < n:
             fired.append((due, count + f))
             i = f
     while i is not None:
         due = int(t[i]) + d
-        f = int(np.searchsorted(t, due, "left"))
+        f = int(t.searchsorted(due))
         if f < n:
             fired.append((due, count + f))
             i = f

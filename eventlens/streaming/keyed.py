@@ -37,7 +37,8 @@ from eventlens.streaming.io import run_and_close
 WINDOWS_TOGETHER = 1_000
 KEY_GROUPS = 512  # a checkpoint only fits the number it was begun with
 BLOCK_ROWS = 2_000
-ROWS_TOGETHER = 400_000  # rows that are packed or read in one go
+ROWS_PACKED = 1_000_000  # rows that are packed in one go; fewer leave a group with more and smaller blocks
+ROWS_TOGETHER = 400_000  # rows of a group that are read in one go
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TASKS_PER_CORE, FEWEST_TASKS = 3, 32
@@ -97,7 +98,7 @@ def _in_blocks(waits: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         for batch in batches:
             held.append(batch)
             count += len(batch)
-            if count >= ROWS_TOGETHER:
+            if count >= ROWS_PACKED:
                 yield blocks(held)
                 held, count = [], 0
         if count:

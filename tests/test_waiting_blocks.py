@@ -45,6 +45,7 @@ class _States(dict):
 
 def test_a_large_group_is_read_in_parts_that_follow_each_other(monkeypatch):
     monkeypatch.setattr(keyed, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(keyed, "ROWS_PACKED", 100)
     monkeypatch.setattr(keyed, "ROWS_TOGETHER", 100)
     rows = pd.DataFrame({"key": "a", "ts": np.random.default_rng(1).permutation(1000), "key_group": 7})
     batches = keyed.pa.Table.from_pandas(rows).to_batches(max_chunksize=50)
@@ -58,3 +59,9 @@ def test_a_large_group_is_read_in_parts_that_follow_each_other(monkeypatch):
     assert len(parts) > 3 and max(map(len, parts)) <= 300
     assert sum(parts, []) == list(range(900))
     assert woken[-1] == 900 and sum(len(keyed._unpacked(block)) for block, in processor.waiting.values()) == 100
+
+
+def test_many_groups_wait_in_few_blocks():
+    rows = keyed.pa.table({"ts": np.arange(900_000), "key_group": np.arange(900_000) % 512})
+    packed = list(keyed._in_blocks("ts")(iter(rows.to_batches(max_chunksize=10_000))))
+    assert sum(map(len, packed)) == 512
