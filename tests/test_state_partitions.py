@@ -10,12 +10,15 @@ LOGINS = """select id as login_id, concat('u', id % 50) as user_id, '192.0.2.1'
     timestamp_millis(1750000000000 + id) as ts from range(500)"""
 READINGS = """select id as reading_id, concat('s', id % 50) as sensor_id, timestamp_millis(1750000000000 + id) as ts,
     id / 100 as temperature, timestamp_millis(1750000000000 + id) as arrival from range(500)"""
+COMMANDS = """select id as command_id, concat('s', id) as sensor_id, timestamp_millis(1750000000000 + id) as ts,
+    60000L as duration_ms from range(50)"""
 
 
 @pytest.mark.parametrize("job,tables", [
     (stateful.failed_login_stream, {"login_events": LOGINS}),
     (stateful.periodic_reading_count_stream, {"readings": READINGS}),
     (stateful.rising_alert_stream, {"readings": READINGS}),
+    (stateful.sensor_switch_gate_stream, {"readings": READINGS, "switch_commands": COMMANDS}),
 ])
 def test_state_has_few_partitions(spark, scratch, monkeypatch, job, tables):
     monkeypatch.setattr(keyed, "FEWEST_TASKS", 1)
