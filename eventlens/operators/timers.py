@@ -86,8 +86,8 @@ def periodic_chain(t: np.ndarray, state, d: int):
     return fired, (count + n, due)
 
 
-def _rising_plan(t: np.ndarray, v: np.ndarray, prev):
-    """Per-row arrays of a rising chain: drops, eligible setters and the next of each."""
+def _rising_plan(t: np.ndarray, v: np.ndarray, prev, d: int):
+    """Per-row arrays of a rising chain: eligible setters, the next drop and setter, and where a timer set here fires."""
     n = len(t)
     before = np.empty(n)
     before[0] = np.nan if prev is None else prev
@@ -98,7 +98,7 @@ def _rising_plan(t: np.ndarray, v: np.ndarray, prev):
     idx = np.arange(n)
     next_drop = np.r_[np.minimum.accumulate(np.where(drop, idx, n)[::-1])[::-1], n]
     next_elig = np.r_[np.minimum.accumulate(np.where(elig, idx, n)[::-1])[::-1], n]
-    return elig, next_drop, next_elig
+    return elig, next_drop, next_elig, t.searchsorted(t + d)
 
 
 def rising_chain(t: np.ndarray, v: np.ndarray, state, d: int, rearm: bool, plan=None,
@@ -110,14 +110,14 @@ def rising_chain(t: np.ndarray, v: np.ndarray, state, d: int, rearm: bool, plan=
     the chain's state depends on ``s`` alone, so ``visited`` collects the rows
     where timers were set and ``stop_at`` ends the run (new state ``None``) on
     reaching one of them. ``plan`` reuses ``_rising_plan`` arrays for this
-    ``t``, ``v`` and previous value.
+    ``t``, ``v``, previous value and ``d``.
     """
     prev, due, marked = state
     n = len(t)
     alerts = []
     if n == 0:
         return alerts, state
-    elig, next_drop, next_elig = plan if plan is not None else _rising_plan(t, v, prev)
+    elig, next_drop, next_elig, fires = plan if plan is not None else _rising_plan(t, v, prev, d)
 
     def after_drop(j):
         return int(next_elig[j + 1]) if j < n else n
@@ -155,7 +155,7 @@ def rising_chain(t: np.ndarray, v: np.ndarray, state, d: int, rearm: bool, plan=
             visited.append(setter)
         due = int(t[setter]) + d
         marked = not rearm
-        f = int(np.searchsorted(t, due, "left"))
+        f = int(fires[setter])
         kd = int(next_drop[setter + 1])
         if f < n and f <= kd:
             alerts.append(due)
@@ -250,7 +250,7 @@ class _RisingChain:
         tables = {}
         for drop0 in (False, True):
             prev = float(v[0]) + (1.0 if drop0 else 0.0)
-            plan = _rising_plan(t, v, prev)
+            plan = _rising_plan(t, v, prev, self.d)
             visited = []
             _, ref = rising_chain(t, v, (prev, None, False), self.d, self.rearm, plan=plan, visited=visited)
             ref_exit, ref_rows = (ref[1], ref[2]), set(visited)

@@ -4,10 +4,11 @@ import os
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import types as T
 
-from eventlens.operators.timers import periodic_counts, rising_alerts
+from eventlens.operators.timers import periodic_counts, rising_alerts, rising_chain
 
 SCHEMA = T.StructType([
     T.StructField("sensor_id", T.StringType()),
@@ -148,3 +149,13 @@ def test_chains_do_not_depend_on_the_running_task(spark, data_root):
     assert sorted(map(tuple, rising.limit(0).union(rising).collect())) == want
     twice = sorted(map(tuple, rising.union(rising).collect()))
     assert twice == sorted(want + want)
+
+
+def test_rising_chain_looks_up_all_deadlines_at_once(monkeypatch):
+    """A search per timer takes longer than all other work on a key."""
+    searches = []
+    search = np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *args: searches.append(args) or search(*args))
+    times = np.arange(0, 1_000, 10)
+    alerts, _ = rising_chain(times, times.astype(float), (None, None, False), 15, True)
+    assert len(alerts) == 49 and not searches
