@@ -7,12 +7,15 @@ Within a micro-batch, rows are judged one by one in order of arrival. The result
 therefore equal those of the batch jobs for any cut of the input in which
 earlier micro-batches hold the earlier arrivals.
 
-Copies of a reading are recognised by its id across micro-batches; the ids seen stay in the state store.
+Copies of a reading are recognised by its id across micro-batches. The ids seen are kept as a table, as a state store
+takes far longer to look up every row and holds all ids in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,24 +33,45 @@ from eventlens.streaming.io import read_batches, run_to_end, table_stream
 Step = Callable[[DataFrame, DataFrame], dict[str, DataFrame]]
 
 
-def run_carrying(spark: SparkSession, stream: DataFrame, out: str, state_schema: str, step: Step) -> None:
+def run_carrying(spark: SparkSession, stream: DataFrame, out: str, state_schema: str, step: Step,
+                 once: Sequence[str] = ()) -> None:
     """Run ``step(batch, state)`` over each micro-batch of what is available.
 
     ``step`` returns the tables to write under ``out``; the one named ``state`` goes to the next micro-batch.
+    Rows that agree in the columns ``once`` are copies and reach ``step`` once, also if they come in several micro-batches.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         before = (spark.read.schema(state_schema).parquet(f"{out}/state/batch_id={batch_id - 1}") if batch_id
                   else spark.createDataFrame([], state_schema))
-        batch.persist()
+        rows = _first_seen(spark, batch, batch_id, f"{out}/seen", once) if once else batch
+        rows.persist()
         try:
-            for name, table in step(batch, before).items():
+            for name, table in step(rows, before).items():
                 table.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+            if once:
+                rows.select(*once).write.mode("overwrite").parquet(f"{out}/seen/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoint"))
 
 
+def _first_seen(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, once: Sequence[str]) -> DataFrame:
+    """The rows of a micro-batch without copies of each other or of rows in earlier ones.
+
+    Of the table of what was seen, only the part in the range of this micro-batch is read.
+    """
+    rows = batch.distinct()
+    if not batch_id:
+        return rows
+    first = F.col(once[0])
+    lowest, highest = batch.agg(F.min(first), F.max(first)).first()
+    seen = read_batches(spark, folder).where((F.col("batch_id") < batch_id) & (
+        first.isNull() | first.between(F.lit(lowest), F.lit(highest)))).select(*(F.col(c).alias(f"seen_{c}") for c in once))
+    is_copy = reduce(and_, (F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in once))
+    return rows.join(seen, is_copy, "left_anti")
+
+
 def last_state(spark: SparkSession, out: str) -> DataFrame:
     """The state after the last micro-batch, which must hold at least one row."""
     states = spark.read.parquet(f"{out}/state")
@@ -66,7 +90,7 @@ def _time(micros: int | None) -> Column:
 
 def _readings(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None, *required: str) -> DataFrame:
     stream = table_stream(spark, base_dir, "readings", max_files_per_trigger)
-    return stream.dropna(subset=list(required)).dropDuplicates(["reading_id"])
+    return stream.dropna(subset=list(required))
 
 
 def _with_watermark(batch: DataFrame, latest: int | None, delay_ms: int = 0) -> DataFrame:
@@ -103,7 +127,7 @@ def running_temperature_stream(spark: SparkSession, base_dir: str, out_dir: str
 
     run_carrying(spark, _readings(spark, base_dir, max_files_per_trigger, "sensor_id", "ts", "temperature"), out,
                  "sensor_id string, reading_count bigint, first_ts timestamp, max_temperature double, "
-                 "max_reading_id bigint", step)
+                 "max_reading_id bigint", step, ["reading_id"])
     return read_batches(spark, f"{out}/results").drop("batch_id")
 
 
@@ -118,7 +142,8 @@ def late_row_split_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
         return {"main": rows.where("not late").drop("late"), "late": rows.where("late").drop("late"),
                 "state": spark.range(1).select(_time(_latest(before, batch.select("ts"))).alias("latest"))}
 
-    run_carrying(spark, _readings(spark, base_dir, max_files_per_trigger, "ts"), out, "latest timestamp", step)
+    run_carrying(spark, _readings(spark, base_dir, max_files_per_trigger, "ts"), out, "latest timestamp", step,
+                 ["reading_id"])
     main, late = (read_batches(spark, f"{out}/{name}", SCHEMAS["readings"]).withColumn("late", F.lit(name == "late"))
                   for name in ("main", "late"))
     return main.unionByName(late).select("reading_id", "sensor_id", "ts", "arrival", "late")
@@ -138,7 +163,7 @@ def late_window_split_stream(spark: SparkSession, base_dir: str, out_dir: str |
                 "state": spark.range(1).select(_time(_latest(before, batch.select("ts"))).alias("latest"))}
 
     run_carrying(spark, _readings(spark, base_dir, max_files_per_trigger, "sensor_id", "ts"), out,
-                 "latest timestamp", step)
+                 "latest timestamp", step, ["reading_id"])
     return read_batches(spark, f"{out}/counts").groupBy("sensor_id", "window_start", "window_end").agg(
         F.sum("reading_count").alias("reading_count"))
 
@@ -189,7 +214,7 @@ def late_window_updates_stream(spark: SparkSession, base_dir: str, out_dir: str
 
     run_carrying(spark, _readings(spark, base_dir, max_files_per_trigger, "sensor_id", "ts"), out,
                  "latest timestamp, sensor_id string, window_start timestamp, window_end timestamp, "
-                 "on_time bigint, readings bigint", step)
+                 "on_time bigint, readings bigint", step, ["reading_id"])
     fired = read_batches(spark, f"{out}/firings").drop("batch_id")
     if not finish:
         return fired
@@ -206,8 +231,7 @@ def _followups(spark: SparkSession, base_dir: str, out: str, clock: str, offset_
     state holds those still to come; with ``finish`` they are returned too, as if the input ended now.
     """
     ticks = parse_ticks(table_stream(spark, base_dir, "tick_lines", max_files_per_trigger)).where("good")
-    requests = ticks.select(plus_ms(clock, offset_ms).alias("fire_ts"), "key").where("fire_ts is not null").dropDuplicates(
-        ["key", "fire_ts"])
+    requests = ticks.select(plus_ms(clock, offset_ms).alias("fire_ts"), "key").where("fire_ts is not null")
 
     def step(batch: DataFrame, before: DataFrame) -> dict[str, DataFrame]:
         # the row without a key tells how far the clock has come
@@ -219,7 +243,7 @@ def _followups(spark: SparkSession, base_dir: str, out: str, clock: str, offset_
         return {"followups": waiting.where(due).select("key", "fire_ts"),
                 "state": waiting.where(~due).unionByName(clock_row)}
 
-    run_carrying(spark, requests, out, "fire_ts timestamp, key string", step)
+    run_carrying(spark, requests, out, "fire_ts timestamp, key string", step, ["key", "fire_ts"])
     fired = read_batches(spark, f"{out}/followups").drop("batch_id")
     return fired.unionByName(last_state(spark, out).where("key is not null")) if finish else fired
 
@@ -248,7 +272,7 @@ def _click_browse_pairs(spark: SparkSession, base_dir: str, out: str, reach_ms:
     apart. Actions more than ``delay_ms`` behind the latest one of earlier micro-batches go to the table ``late``.
     """
     actions = (table_stream(spark, base_dir, "user_actions", max_files_per_trigger)
-               .where("action in ('click', 'browse')").dropDuplicates(["action_id"])
+               .where("action in ('click', 'browse')")
                .select("ts", "action_id", "user_id", "action"))
 
     def side(rows: DataFrame, action: str) -> DataFrame:
@@ -266,7 +290,8 @@ def _click_browse_pairs(spark: SparkSession, base_dir: str, out: str, reach_ms:
         return {"pairs": pairs.drop("click_is_new", "browse_is_new"), "late": batch.where(is_late),
                 "state": known.where(still_open).drop("is_new")}
 
-    run_carrying(spark, actions, out, "ts timestamp, action_id bigint, user_id string, action string", step)
+    run_carrying(spark, actions, out, "ts timestamp, action_id bigint, user_id string, action string", step,
+                 ["action_id"])
 
 
 def interval_join_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,

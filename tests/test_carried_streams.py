@@ -1,5 +1,6 @@
 """Streams that carry state equal their batch forms across micro-batches, a stop and a restart."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -48,3 +49,15 @@ def test_a_window_fires_when_it_closes(spark, scratch):
         counts.append(sorted((r["window_start"].second, r["firing"], r["reading_count"]) for r in fired.collect()))
     closed, updated = (0, 1, 2), (0, 2, 3)
     assert counts == [[], [], [closed], [closed, updated], [closed, updated, (10, 1, 1)], [closed, updated, (10, 1, 1)]]
+
+
+@pytest.mark.parametrize("job", [carried.late_window_updates_stream])
+def test_copies_are_found_without_a_state_store(spark, scratch, job):
+    """A store of all ids would fill the memory; a copy in a later micro-batch must still not count."""
+    start, out = datetime(2025, 6, 2), f"{scratch}/out"
+    for ids in ([0, 1, 1], [1, 2], [0]):  # readings made up for the test
+        spark.createDataFrame([(i, "s", start + timedelta(milliseconds=i), 20.0, start + timedelta(seconds=i)) for i in ids],
+                              SCHEMAS["readings"]).coalesce(1).write.mode("append").parquet(f"{scratch}/readings.parquet")
+        results = job(spark, scratch, out)
+    assert results.agg(F.max("reading_count")).first()[0] == 3
+    assert not os.path.exists(f"{out}/_checkpoint/state")
