@@ -51,7 +51,7 @@ def test_a_window_fires_when_it_closes(spark, scratch):
     assert counts == [[], [], [closed], [closed, updated], [closed, updated, (10, 1, 1)], [closed, updated, (10, 1, 1)]]
 
 
-@pytest.mark.parametrize("job", [carried.late_window_updates_stream])
+@pytest.mark.parametrize("job", [carried.late_window_updates_stream, carried.running_temperature_stream])
 def test_copies_are_found_without_a_state_store(spark, scratch, job):
     """A store of all ids would fill the memory; a copy in a later micro-batch must still not count."""
     start, out = datetime(2025, 6, 2), f"{scratch}/out"
