@@ -61,7 +61,10 @@ def _first_seen(spark: SparkSession, batch: DataFrame, batch_id: int, folder: st
 
     Of the table of what was seen, only the part in the range of this micro-batch is read.
     """
-    rows = batch.distinct()
+    # grouping by fractions would turn -0.0 into 0.0
+    fractions = [name for name, kind in batch.dtypes if kind == "double"]
+    rows = batch.groupBy(*(name for name in batch.columns if name not in fractions)).agg(
+        F.count("*"), *(F.first(name).alias(name) for name in fractions)).select(*batch.columns)
     if not batch_id:
         return rows
     first = F.col(once[0])

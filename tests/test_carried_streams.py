@@ -61,3 +61,9 @@ def test_copies_are_found_without_a_state_store(spark, scratch, job):
         results = job(spark, scratch, out)
     assert results.agg(F.max("reading_count")).first()[0] == 3
     assert not os.path.exists(f"{out}/_checkpoint/state")
+
+
+def test_removing_copies_leaves_values_alone(spark, scratch):
+    batch = spark.createDataFrame([(1, -0.0), (1, -0.0), (2, 0.5)], "reading_id long, temperature double")
+    rows = carried._first_seen(spark, batch, 0, f"{scratch}/seen", ["reading_id"]).collect()
+    assert sorted((row.reading_id, str(row.temperature)) for row in rows) == [(1, "-0.0"), (2, "0.5")]
